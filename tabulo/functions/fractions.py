@@ -36,7 +36,7 @@ def gcd(a: str | Column, b: str | Column) -> Column:
     x, y = F.abs(col(a).cast("bigint")), F.abs(col(b).cast("bigint"))
     small = F.least(x, y).cast("double")
     steps = F.least(F.lit(_MAX_STEPS),
-                    (F.ceil(F.log(F.lit(_PHI), small * math.sqrt(5) + 1)) + 2).cast("int"))
+                    (F.ceil(F.log(_PHI, small * math.sqrt(5) + 1)) + 2).cast("int"))
     start = F.struct(x.alias("x"), y.alias("y"))
     folded = F.aggregate(
         F.sequence(F.lit(1), F.greatest(steps, F.lit(1))),

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from tabulo.functions.numeric import all_present, present
 from tabulo.operators import distributions as dist
+from tabulo.session import ship_package
 
 INTERCEPT = "(Intercept)"
 _ALIAS_TOL = 1e-7
@@ -321,6 +322,7 @@ def fit_ols_by(df: DataFrame, label: str, features: list[str], by: list[str]) ->
                                 "estimate": e})
             yield pd.DataFrame(out, columns=[*by, "term", "n", "estimate"])
 
+    ship_package(df.sparkSession)
     return moments.mapInPandas(solve, out_schema)
 
 

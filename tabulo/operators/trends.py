@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tabulo.functions.numeric import clean
 from tabulo.operators import distributions as dist
+from tabulo.session import ship_package
 
 
 def _pairs(df: DataFrame, x: str, y: str, by: str | Column, by_name: str) -> DataFrame:
@@ -46,6 +47,7 @@ def _with_t_quantile(stats: DataFrame, df_col: str, level: float, out_col: str)
             pdf[out_col] = [dist.t_quantile(p, float(v)) if v and v > 0 else None for v in pdf[df_col]]
             yield pdf
 
+    ship_package(stats.sparkSession)
     return stats.mapInPandas(add, schema)
 
 
@@ -87,7 +89,7 @@ def _poisson_cdf(kmax: int = 12) -> list[float]:
 
 def poisson_weight(seed: int, replicate: Column, key: Column) -> Column:
     """A Poisson(1) bootstrap weight that depends only on (seed, replicate, key)."""
-    u = (F.xxhash64(F.lit(seed), replicate, key) & F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
+    u = F.xxhash64(F.lit(seed), replicate, key).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
     expr = None
     for k, c in enumerate(_poisson_cdf()):
         expr = F.when(u < c, F.lit(k)) if expr is None else expr.when(u < c, F.lit(k))
