@@ -8,28 +8,29 @@ from pyspark.sql import functions as F
 from tabulo.functions.numeric import present
 from tabulo.operators.dedupe import distinct_by
 
-# Checks of a usable mileage run, in order; the reason names the first that fails.
-RUN_CHECKS = (
-    ("mpg_missing", ~present("mpg")),
-    ("wt_missing", ~present("wt")),
-    ("hp_missing", ~present("hp")),
-    ("am_missing", ~present("am")),
-    ("mpg_not_positive", F.col("mpg") <= 0),
-    ("wt_not_positive", F.col("wt") <= 0),
-    ("hp_not_positive", F.col("hp") <= 0),
-    ("am_not_binary", ~F.col("am").isin(0.0, 1.0)),
-)
-
-
-def first_failed(checks=RUN_CHECKS) -> Column:
+def run_checks() -> list[tuple[str, Column]]:
+    """Checks of a usable mileage run, in order; the reason names the first that fails."""
+    return [
+        ("mpg_missing", ~present("mpg")),
+        ("wt_missing", ~present("wt")),
+        ("hp_missing", ~present("hp")),
+        ("am_missing", ~present("am")),
+        ("mpg_not_positive", F.col("mpg") <= 0),
+        ("wt_not_positive", F.col("wt") <= 0),
+        ("hp_not_positive", F.col("hp") <= 0),
+        ("am_not_binary", ~F.col("am").isin(0.0, 1.0)),
+    ]
+
+
+def first_failed(checks: list[tuple[str, Column]] | None = None) -> Column:
     """Name of the first failing check, NULL when all pass."""
     expr = None
-    for name, failed in checks:
+    for name, failed in checks or run_checks():
         expr = F.when(failed, F.lit(name)) if expr is None else expr.when(failed, F.lit(name))
     return expr
 
 
-def flag_runs(runs: DataFrame, checks=RUN_CHECKS) -> DataFrame:
+def flag_runs(runs: DataFrame, checks: list[tuple[str, Column]] | None = None) -> DataFrame:
     """Add ``reason`` (first failed check or NULL)."""
     return runs.withColumn("reason", first_failed(checks))
 

@@ -36,6 +36,11 @@ def car_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "car_runs")
 
 
+def car_runs_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row of ``car_runs`` unchanged, with the declared column names and types."""
+    return car_runs(spark, base_dir)
+
+
 def distinct_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per distinct ``run_id``."""
     return distinct_by(car_runs(spark, base_dir), "run_id")
@@ -357,3 +362,173 @@ def car_holdout_r2_bootstrap(spark: SparkSession, base_dir: str, replicates: int
     # Both sides hold exactly one row.
     return (point.select("n", "r2_corr", F.lit(1).alias("_j"))
                  .join(interval.withColumn("_j", F.lit(1)), "_j").drop("_j"))
+
+
+# ------------------------------------------------------------ reference SQL
+# Independent statements of what some jobs return, in DuckDB SQL over the raw tables
+# registered as views under their own names. Tests compare the jobs with them.
+
+_DISTINCT_RUNS = "SELECT DISTINCT ON (run_id) * FROM car_runs"
+
+ROW_COUNT_SQL = "SELECT count(*) AS n_rows, count(DISTINCT run_id) AS n_runs FROM car_runs"
+
+DEDUPE_SQL = """
+SELECT run_id, first(model) AS model, first(lab) AS lab, first(mpg) AS mpg, first(cyl) AS cyl,
+       first(disp) AS disp, first(hp) AS hp, first(drat) AS drat, first(wt) AS wt, first(qsec) AS qsec,
+       first(vs) AS vs, first(am) AS am, first(gear) AS gear, first(carb) AS carb,
+       first(tested_at) AS tested_at, first(loaded_at) AS loaded_at, first(notes) AS notes,
+       count(*) AS copies
+FROM car_runs GROUP BY run_id
+"""
+
+_RANKED_RUNS = f"""
+WITH runs AS ({_DISTINCT_RUNS}),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY md5('42:' || CAST(run_id AS VARCHAR)), run_id) AS rn,
+         count(*) OVER () AS n_all
+  FROM runs)
+"""
+
+SAMPLE_EXACT_SQL = _RANKED_RUNS + """
+SELECT * EXCLUDE (rn, n_all) FROM ranked WHERE rn <= floor(CAST(0.7 AS DOUBLE) * n_all)
+"""
+
+HOLDOUT_COMPLEMENT_SQL = _RANKED_RUNS + """
+SELECT * EXCLUDE (rn, n_all) FROM ranked WHERE rn > floor(CAST(0.7 AS DOUBLE) * n_all)
+"""
+
+SELECT_FILTER_SQL = f"""
+SELECT run_id, model, mpg, wt, hp,
+       CASE WHEN hp IS NULL OR wt IS NULL OR isnan(hp) OR isnan(wt) OR wt = 0 THEN NULL ELSE hp / wt END
+         AS hp_per_wt
+FROM ({_DISTINCT_RUNS}) WHERE am = 1 AND cyl = 4
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT CAST(date_trunc('month', timezone('UTC', tested_at)) AS DATE) AS month,
+       count(*) AS runs,
+       count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(tested_at) > 7 * 86400000000) AS late_runs,
+       CAST(max(floor((epoch_us(loaded_at) - epoch_us(tested_at)) / 86400000000)) AS BIGINT) AS max_delay_days
+FROM ({_DISTINCT_RUNS}) GROUP BY 1
+"""
+
+
+def _describe_sql(source: str, variables: list[str], group: str | None = None) -> str:
+    """Exact summary statistics per variable (and group) with the averaging quartile rule."""
+    g_sel = f"{group}, " if group else ""
+    unions = " UNION ALL ".join(
+        f"SELECT {g_sel}'{v}' AS variable, CASE WHEN isnan({v}) THEN NULL ELSE {v} END AS value FROM src"
+        for v in variables)
+
+    def quart(q: int) -> str:
+        return (f"CASE WHEN n = 0 THEN NULL WHEN (n * {q}) % 4 = 0 "
+                f"THEN (s[(n * {q}) // 4] + s[(n * {q}) // 4 + 1]) / 2 ELSE s[(n * {q} + 3) // 4] END")
+
+    group_by = f"{group}, variable" if group else "variable"
+    return f"""
+WITH src AS ({source}),
+long AS ({unions}),
+agg AS (
+  SELECT {g_sel}variable, count(value) AS n, count(*) - count(value) AS n_miss, avg(value) AS mean,
+         stddev_samp(value) AS stddev, min(value) AS min, max(value) AS max,
+         list_sort(list(value) FILTER (WHERE value IS NOT NULL)) AS s
+  FROM long GROUP BY {group_by})
+SELECT {g_sel}variable, n, n_miss, mean, stddev, min, {quart(1)} AS p25, {quart(2)} AS median,
+       {quart(3)} AS p75, max
+FROM agg
+"""
+
+
+DESCRIBE_SQL = _describe_sql(_DISTINCT_RUNS, list(CAR_MEASURES))
+
+_MODEL_KEY = "lower(regexp_replace(trim(model), ' {2,}', ' ', 'g'))"
+
+MODEL_DESCRIBE_SQL = ("SELECT * EXCLUDE (variable) FROM (" + _describe_sql(
+    f"SELECT {_MODEL_KEY} AS model_key, mpg FROM ({_DISTINCT_RUNS}) WHERE model IS NOT NULL",
+    ["mpg"], "model_key") + ")").replace("model_key", "model")
+
+TREND_BY_MODEL_SQL = f"""
+WITH p AS (
+  SELECT {_MODEL_KEY} AS model, mpg AS y, wt AS x FROM ({_DISTINCT_RUNS})
+  WHERE model IS NOT NULL AND mpg IS NOT NULL AND NOT isnan(mpg) AND wt IS NOT NULL AND NOT isnan(wt))
+SELECT model, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN
+            CASE WHEN var_pop(y) = 0 THEN 1.0 ELSE power(corr(x, y), 2) END END AS r2
+FROM p GROUP BY model
+"""
+
+
+def _corr_sql(source: str, variables: list[str]) -> str:
+    unions = " UNION ALL ".join(
+        f"SELECT run_id, '{v}' AS name, CASE WHEN isnan({v}) THEN NULL ELSE {v} END AS value FROM src"
+        for v in variables)
+    return f"""
+WITH src AS ({source}), long AS ({unions}),
+pairs AS (
+  SELECT a.name AS x, b.name AS y, a.value AS va, b.value AS vb
+  FROM long a JOIN long b ON a.run_id = b.run_id
+  WHERE a.value IS NOT NULL AND b.value IS NOT NULL),
+names AS (SELECT DISTINCT name FROM long),
+grid AS (SELECT a.name AS x, b.name AS y FROM names a, names b),
+stats AS (
+  SELECT x, y, count(*) AS n,
+         CASE WHEN count(*) >= 2 AND var_samp(va) > 0 AND var_samp(vb) > 0 THEN
+              CASE WHEN x = y THEN 1.0 ELSE greatest(-1.0, least(1.0, corr(va, vb))) END END AS r
+  FROM pairs GROUP BY x, y)
+SELECT g.x, g.y, coalesce(s.n, 0) AS n, s.r, s.r * s.r AS r_squared
+FROM grid g LEFT JOIN stats s ON g.x = s.x AND g.y = s.y
+"""
+
+
+CORR_MATRIX_SQL = _corr_sql(_DISTINCT_RUNS, CORR_MEASURES)
+
+
+def _heatmap_sql(source: str, x: str, y: str, x_bins: int, y_bins: int) -> str:
+    return f"""
+WITH v AS (SELECT {x} AS x, {y} AS y FROM ({source})
+           WHERE {x} IS NOT NULL AND NOT isnan({x}) AND {y} IS NOT NULL AND NOT isnan({y})),
+b AS (SELECT min(x) AS xlo, max(x) AS xhi, min(y) AS ylo, max(y) AS yhi FROM v),
+w AS (SELECT *, CASE WHEN xlo = xhi THEN 1 ELSE {x_bins} END AS kx, CASE WHEN ylo = yhi THEN 1 ELSE {y_bins} END AS ky,
+             CASE WHEN xlo = xhi THEN 0.0 ELSE (xhi - xlo) / {x_bins} END AS wx,
+             CASE WHEN ylo = yhi THEN 0.0 ELSE (yhi - ylo) / {y_bins} END AS wy FROM b),
+c AS (
+  SELECT CAST(CASE WHEN wx = 0 THEN 1 ELSE least(kx, floor((x - xlo) / wx) + 1) END AS INTEGER) AS x_bin,
+         CAST(CASE WHEN wy = 0 THEN 1 ELSE least(ky, floor((y - ylo) / wy) + 1) END AS INTEGER) AS y_bin,
+         xlo, xhi, ylo, yhi, wx, wy
+  FROM v, w)
+SELECT x_bin, y_bin, xlo + (x_bin - 1) * wx AS x_lo, CASE WHEN wx = 0 THEN xhi ELSE xlo + x_bin * wx END AS x_hi,
+       ylo + (y_bin - 1) * wy AS y_lo, CASE WHEN wy = 0 THEN yhi ELSE ylo + y_bin * wy END AS y_hi,
+       count(*) AS count
+FROM c GROUP BY ALL
+"""
+
+
+SCRATCH_HEATMAP_SQL = _heatmap_sql("SELECT * FROM car_runs", "mpg", "cyl", 20, 5)
+
+INGEST_VALIDATE_SQL = f"""
+SELECT * FROM ({_DISTINCT_RUNS})
+WHERE mpg IS NOT NULL AND NOT isnan(mpg) AND wt IS NOT NULL AND NOT isnan(wt)
+  AND hp IS NOT NULL AND NOT isnan(hp) AND am IS NOT NULL AND NOT isnan(am)
+  AND mpg > 0 AND wt > 0 AND hp > 0 AND am IN (0, 1)
+"""
+
+DISTINCT_RUNS_SQL = _DISTINCT_RUNS
+
+JDBC_WRITE_SQL = f"""
+SELECT run_id, model, CASE WHEN isnan(mpg) THEN NULL ELSE mpg END AS mpg,
+       CASE WHEN isnan(wt) THEN NULL ELSE wt END AS wt, CASE WHEN isnan(hp) THEN NULL ELSE hp END AS hp,
+       CASE WHEN isnan(am) THEN NULL ELSE am END AS am, tested_at
+FROM ({_DISTINCT_RUNS})
+"""
+
+MODEL_MILEAGE_SQL = f"""
+SELECT {_MODEL_KEY} AS model, count(*) AS runs,
+       count(*) FILTER (WHERE mpg IS NOT NULL AND NOT isnan(mpg)) AS mpg_n,
+       avg(mpg) FILTER (WHERE mpg IS NOT NULL AND NOT isnan(mpg)) AS mpg_mean,
+       max(tested_at) AS last_tested_at
+FROM ({_DISTINCT_RUNS}) WHERE model IS NOT NULL GROUP BY 1
+"""
+
+SCAN_SQL = "SELECT * FROM car_runs"
