@@ -84,4 +84,4 @@ def reduce_fraction(n: str | Column, d: str | Column) -> tuple[Column, Column, C
     """``(g, n/g, d/g)`` with ``g = gcd(|n|, |d|)``; the reduced parts are NULL when g is 0."""
     g = gcd(n, d)
     nz = F.when(g != 0, g)
-    return g, (col(n).cast("bigint") / nz).cast("bigint"), (col(d).cast("bigint") / nz).cast("bigint")
+    return g, F.call_function("div", col(n).cast("bigint"), nz), F.call_function("div", col(d).cast("bigint"), nz)

@@ -140,3 +140,100 @@ def glyph_map_delimited_export(spark: SparkSession, base_dir: str) -> DataFrame:
                                         F.col("kind").alias("TYPE")), path, single_file=True)
     lines = textfiles.read_lines(spark, path + "/*.csv")
     return lines.select("line_no", "line")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of what some jobs return, over the raw tables as views.
+
+_FIRST_BY_ASCII_KIND = """
+SELECT row_no, ascii, utf8, kind FROM glyph_map WHERE ascii IS NOT NULL AND kind IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY ascii, kind ORDER BY row_no) = 1
+"""
+
+FIRST_WINS_SQL = _FIRST_BY_ASCII_KIND
+
+VALIDATE_SQL = """
+SELECT row_no, reason IS NULL AS valid, reason FROM (
+  SELECT row_no,
+         CASE WHEN ascii IS NULL OR utf8 IS NULL OR kind IS NULL THEN 'missing'
+              WHEN utf8 = '' THEN 'empty_glyph'
+              WHEN kind NOT IN ('P', 'B', 'F') THEN 'bad_kind'
+              WHEN row_no > min(row_no) OVER (PARTITION BY ascii, kind) THEN 'duplicate' END AS reason
+  FROM glyph_map)
+"""
+
+GCD_SQL = """
+SELECT qty_id, g, CASE WHEN g <> 0 THEN numer // g END AS numer_red,
+       CASE WHEN g <> 0 THEN denom // g END AS denom_red, g = 1 AS is_reduced
+FROM (SELECT qty_id, numer, denom, gcd(abs(numer), abs(denom)) AS g FROM quantities)
+"""
+
+RATIO_SQL = """
+SELECT qty_id, CASE WHEN denom = 0 THEN NULL ELSE CAST(numer AS DOUBLE) / CAST(denom AS DOUBLE) END AS ratio
+FROM quantities
+"""
+
+_VULGAR = "(VALUES " + ", ".join(f"('{k}', '{v}')" for k, v in
+                                 __import__("tabulo.functions.fractions", fromlist=["x"]).VULGAR_FRACTIONS.items()) + \
+          ") AS vulgar(vk, vg)"
+
+
+def _spelled(n: str, d: str) -> str:
+    return (f"CASE WHEN {n} IS NULL OR {d} IS NULL OR {n} < 0 OR {d} <= 0 THEN NULL ELSE "
+            f"coalesce((SELECT vg FROM {_VULGAR} WHERE vk = CAST({n} AS VARCHAR) || '/' || CAST({d} AS VARCHAR)), "
+            f"translate(CAST({n} AS VARCHAR), '0123456789', '⁰¹²³⁴⁵⁶⁷⁸⁹') || '⁄' || "
+            f"translate(CAST({d} AS VARCHAR), '0123456789', '₀₁₂₃₄₅₆₇₈₉')) END")
+
+
+FORMAT_FRACTION_SQL = f"SELECT qty_id, {_spelled('numer', 'denom')} AS f FROM quantities"
+
+UNICODE_RENDER_SQL = f"""
+WITH r AS (SELECT qty_id, numer, denom, gcd(abs(numer), abs(denom)) AS g FROM quantities),
+s AS (SELECT qty_id, CASE WHEN numer >= 0 AND denom > 0 THEN {_spelled('(numer // g)', '(denom // g)')} END AS f FROM r)
+SELECT qty_id, f, CAST(strlen(f) AS INTEGER) AS bl, CAST(length(f) AS INTEGER) AS ul,
+       CAST(instr(f, '⁄') AS INTEGER) AS xs
+FROM s
+"""
+
+GLYPH_LOOKUP_SQL = """
+WITH first AS (SELECT ascii, utf8 FROM glyph_map WHERE ascii IS NOT NULL
+               QUALIFY row_number() OVER (PARTITION BY ascii ORDER BY row_no) = 1),
+q AS (SELECT qty_id, CAST(numer AS VARCHAR) || '/' || CAST(denom AS VARCHAR) AS key FROM quantities)
+SELECT qty_id, key, CASE WHEN f.ascii IS NOT NULL THEN f.utf8 ELSE key END AS glyph,
+       f.ascii IS NOT NULL AS from_map
+FROM q LEFT JOIN first f ON q.key = f.ascii
+"""
+
+ITEM_LABEL_SQL = """
+SELECT item, count(*) AS n_rows, CAST(strlen(item) AS INTEGER) AS bl, CAST(length(item) AS INTEGER) AS ul
+FROM quantities WHERE item IS NOT NULL GROUP BY item
+"""
+
+ALL_QUANTITIES_SQL = "SELECT * FROM quantities"
+
+DIGITS_TRANSLITERATE_SQL = f"""
+WITH m AS ({_FIRST_BY_ASCII_KIND}),
+q AS (SELECT qty_id, CAST(numer AS VARCHAR) AS sn, CAST(denom AS VARCHAR) AS sd FROM quantities),
+cn AS (SELECT qty_id, i, substr(sn, i, 1) AS ch FROM q, range(1, 40) t(i) WHERE i <= length(sn)),
+cd AS (SELECT qty_id, i, substr(sd, i, 1) AS ch FROM q, range(1, 40) t(i) WHERE i <= length(sd)),
+jn AS (SELECT qty_id, CASE WHEN count(*) = count(m.utf8) THEN string_agg(m.utf8, '' ORDER BY i) END AS v
+       FROM cn LEFT JOIN m ON m.kind = 'P' AND m.ascii = cn.ch GROUP BY qty_id),
+jd AS (SELECT qty_id, CASE WHEN count(*) = count(m.utf8) THEN string_agg(m.utf8, '' ORDER BY i) END AS v
+       FROM cd LEFT JOIN m ON m.kind = 'B' AND m.ascii = cd.ch GROUP BY qty_id)
+SELECT q.qty_id, jn.v AS sup_numer, jd.v AS sub_denom
+FROM q LEFT JOIN jn ON q.qty_id = jn.qty_id LEFT JOIN jd ON q.qty_id = jd.qty_id
+"""
+
+GLYPH_EXPORT_SQL = """
+WITH f AS (
+  SELECT row_no,
+         list_transform([ascii, utf8, kind], lambda x:
+           CASE WHEN x IS NULL THEN '\\N' WHEN x = '' THEN '""'
+                WHEN x LIKE '%;%' OR x LIKE '%"%' OR x LIKE '%' || chr(13) || '%' OR x LIKE '%' || chr(10) || '%'
+                  THEN '"' || replace(x, '"', '""') || '"'
+                ELSE x END) AS parts
+  FROM glyph_map)
+SELECT 1 AS line_no, 'ASCII;UTF8;TYPE' AS line
+UNION ALL
+SELECT CAST(1 + row_number() OVER (ORDER BY row_no) AS INTEGER), array_to_string(parts, ';') FROM f
+"""

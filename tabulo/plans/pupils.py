@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tabulo.functions.numeric import all_present
 from tabulo.functions.text import byte_length, char_length, edge_blanks, sex_group
 from tabulo.operators import profile, regression, trends
+from tabulo.plans.cars import _describe_sql, _heatmap_sql
 from tabulo.sources import catalog, jdbc
 from tabulo.sources.tables import PUPILS, read_table
 
@@ -158,3 +159,71 @@ def pupil_trend_bootstrap_band(spark: SparkSession, base_dir: str, replicates: i
                 .select("sex", F.col("point").cast("int"), "x",
                         (F.col("intercept") + F.col("slope") * F.col("x")).alias("fit"),
                         "lower", "upper", "replicates"))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of what some jobs return, over the raw tables as views.
+
+_SEX = "CASE WHEN upper(trim(sex)) IN ('F', 'M') THEN upper(trim(sex)) END"
+
+PROFILE_SQL = _describe_sql("SELECT * FROM pupils", PUPIL_MEASURES)
+
+HEIGHT_WEIGHT_HEATMAP_SQL = _heatmap_sql("SELECT * FROM pupils", "height", "weight", 10, 10)
+
+TREND_BY_SEX_SQL = f"""
+WITH p AS (SELECT {_SEX} AS sex, height AS x, weight AS y FROM pupils
+           WHERE height IS NOT NULL AND NOT isnan(height) AND weight IS NOT NULL AND NOT isnan(weight))
+SELECT sex, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN
+            CASE WHEN var_pop(y) = 0 THEN 1.0 ELSE power(corr(x, y), 2) END END AS r2
+FROM p WHERE sex IS NOT NULL GROUP BY sex
+"""
+
+HEIGHT_HISTOGRAM_SQL = """
+WITH v AS (SELECT height AS v FROM pupils WHERE height IS NOT NULL AND NOT isnan(height)),
+s AS (SELECT count(*) AS m, min(v) AS lo, max(v) AS hi, avg(v) AS mean, stddev_samp(v) AS sd FROM v),
+k AS (SELECT *, CASE WHEN lo = hi THEN 1 ELSE CAST(ceil(log2(m)) AS INTEGER) + 1 END AS k FROM s),
+w AS (SELECT *, CASE WHEN lo = hi THEN 0.0 ELSE (hi - lo) / k END AS w FROM k),
+b AS (SELECT CAST(CASE WHEN w = 0 THEN 1 ELSE least(k, floor((v - lo) / w) + 1) END AS INTEGER) AS bin
+      FROM v, w),
+c AS (SELECT bin, count(*) AS cnt FROM b GROUP BY bin),
+g AS (SELECT CAST(i AS INTEGER) AS bin, lo + (i - 1) * w AS blo,
+             CASE WHEN w = 0 THEN hi ELSE lo + i * w END AS bhi, m, w, mean, sd
+      FROM w, range(1, (SELECT k FROM w) + 1) t(i))
+SELECT g.bin, blo AS lo, bhi AS hi, (blo + bhi) / 2 AS mid, coalesce(cnt, 0) AS count,
+       100.0 * coalesce(cnt, 0) / m AS percent,
+       CASE WHEN sd > 0 THEN m * w * exp(-0.5 * power(((blo + bhi) / 2 - mean) / sd, 2)) / (sd * sqrt(2 * pi())) END
+         AS normal_count
+FROM g LEFT JOIN c ON g.bin = c.bin
+"""
+
+HEIGHT_HISTOGRAM_BY_SEX_SQL = f"""
+WITH v AS (SELECT {_SEX} AS sex, height AS v FROM pupils WHERE height IS NOT NULL AND NOT isnan(height)),
+s AS (SELECT sex, count(*) AS m, min(v) AS lo, max(v) AS hi FROM v WHERE sex IS NOT NULL GROUP BY sex),
+w AS (SELECT *, CASE WHEN lo = hi THEN 1 ELSE 10 END AS k,
+             CASE WHEN lo = hi THEN 0.0 ELSE (hi - lo) / 10 END AS w FROM s),
+b AS (SELECT v.sex, CAST(CASE WHEN w = 0 THEN 1 ELSE least(k, floor((v - lo) / w) + 1) END AS INTEGER) AS bin
+      FROM v JOIN w ON v.sex = w.sex),
+c AS (SELECT sex, bin, count(*) AS cnt FROM b GROUP BY ALL),
+g AS (SELECT sex, CAST(i AS INTEGER) AS bin, lo + (i - 1) * w AS blo,
+             CASE WHEN w = 0 THEN hi ELSE lo + i * w END AS bhi, m FROM w, range(1, 11) t(i) WHERE i <= k)
+SELECT g.sex, g.bin, blo AS lo, bhi AS hi, coalesce(cnt, 0) AS count, 100.0 * coalesce(cnt, 0) / m AS percent
+FROM g LEFT JOIN c ON g.sex = c.sex AND g.bin = c.bin
+"""
+
+NAME_MEASURES_SQL = """
+SELECT pupil_id, CAST(strlen(name) AS INTEGER) AS bl, CAST(length(name) AS INTEGER) AS ul,
+       CAST((length(name) - length(ltrim(name, ' '))) + (length(name) - length(rtrim(name, ' '))) AS INTEGER) AS blanks
+FROM pupils
+"""
+
+ALL_PUPILS_SQL = "SELECT * FROM pupils"
+
+ALL_PUPILS_NAN_AS_NULL_SQL = """
+SELECT pupil_id, name, sex, CASE WHEN isnan(age) THEN NULL ELSE age END AS age,
+       CASE WHEN isnan(height) THEN NULL ELSE height END AS height,
+       CASE WHEN isnan(weight) THEN NULL ELSE weight END AS weight, measured_at
+FROM pupils
+"""

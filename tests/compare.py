@@ -18,7 +18,7 @@ def _norm(v):
             return 0.0
         return float(v)
     if isinstance(v, int):
-        return float(v) if abs(v) < 2**53 else v
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
@@ -29,7 +29,13 @@ def _norm(v):
 
 
 def _coarse(v):
+    if isinstance(v, bool):
+        return repr(v)
+    if isinstance(v, int):
+        return repr(v)
     if isinstance(v, float):
+        if v.is_integer() and abs(v) < 2**53:
+            return repr(int(v))
         return f"{v:.5g}"
     if isinstance(v, tuple):
         return tuple(_coarse(x) for x in v)
@@ -45,7 +51,11 @@ def normalise(rows, columns=None):
 
 
 def close(a, b, rel=1e-9) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
+    if isinstance(a, bool) or isinstance(b, bool):
+        return a == b
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        if isinstance(a, int) and isinstance(b, int):
+            return a == b
         return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(close(x, y, rel) for x, y in zip(a, b))
