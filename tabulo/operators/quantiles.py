@@ -55,35 +55,66 @@ def grouped_quartiles(values: DataFrame, keys: list[str], value: str = "value")
 
 
 def order_statistics(df: DataFrame, value: str, ranks: list[int]) -> dict[int, float]:
-    """The ``ranks``-th smallest non-NULL values (1-based) of column ``value``."""
+    """The ``ranks``-th smallest non-NULL values (1-based) of column ``value``.
+
+    All targets share each pass: one sketch pass brackets every rank, one pass counts
+    the rows below and inside each bracket (narrowing again while a bracket is large),
+    and one pass collects the rows of the small brackets, which are ordered on the
+    Spark driver. A bracket holds about ``8 / 10,000`` of the rows per level.
+    """
     v = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    out: dict[int, float] = {}
+    targets = sorted(set(ranks))
     n = v.count()
-    for t in sorted(set(ranks)):
+    for t in targets:
         if not 1 <= t <= n:
             raise ValueError(f"rank {t} outside 1..{n}")
-        lo, hi, below, size = None, None, 0, n
-        while size > _SMALL:
-            inside = _between(v, lo, hi)
+    # per target: [lo, hi, below, size]; lo/hi None means the whole column
+    state = {t: [None, None, 0, n] for t in targets}
+    margin = 4.0 / _ACCURACY
+    for _ in range(8):
+        big = [t for t in targets if state[t][3] > _SMALL]
+        if not big:
+            break
+        sketches = []
+        for t in big:
+            lo, hi, below, size = state[t]
             pos = (t - below) / size
-            margin = 4.0 / _ACCURACY
-            qa, qb = max(0.0, pos - margin), min(1.0, pos + margin)
-            a, b = inside.agg(F.percentile_approx("v", [qa, qb], _ACCURACY)).collect()[0][0]
-            counts = inside.agg(F.count(F.when(F.col("v") < a, 1)),
-                                F.count(F.when((F.col("v") >= a) & (F.col("v") <= b), 1))).collect()[0]
-            nb, ns = below + counts[0], counts[1]
-            if not (nb < t <= nb + ns) or ns >= size:
-                break
-            lo, hi, below, size = a, b, nb, ns
-        row = _between(v, lo, hi).orderBy("v").offset(t - below - 1).limit(1).collect()[0]
-        out[t] = row[0]
+            probs = [max(0.0, pos - margin), min(1.0, pos + margin)]
+            sketches.append(F.percentile_approx(F.when(_in(lo, hi), F.col("v")), probs, _ACCURACY))
+        bounds = v.agg(*sketches).collect()[0]
+        counts = []
+        for t, (a, b) in zip(big, bounds):
+            lo, hi, _, _ = state[t]
+            inside = _in(lo, hi)
+            counts += [F.count(F.when(inside & (F.col("v") < a), 1)),
+                       F.count(F.when(inside & (F.col("v") >= a) & (F.col("v") <= b), 1))]
+        got = v.agg(*counts).collect()[0]
+        progressed = False
+        for i, (t, (a, b)) in enumerate(zip(big, bounds)):
+            lo, hi, below, size = state[t]
+            nb, ns = below + got[2 * i], got[2 * i + 1]
+            if nb < t <= nb + ns and ns < size:
+                state[t] = [a, b, nb, ns]
+                progressed = True
+        if not progressed:
+            break
+    cond = None
+    for t in targets:
+        c = _in(state[t][0], state[t][1])
+        cond = c if cond is None else cond | c
+    pool = sorted(r[0] for r in v.where(cond).collect())
+    out: dict[int, float] = {}
+    for t in targets:
+        lo, hi, below, _ = state[t]
+        inside = [x for x in pool if (lo is None or lo <= x <= hi)]
+        out[t] = inside[t - below - 1]
     return out
 
 
-def _between(v: DataFrame, lo, hi) -> DataFrame:
+def _in(lo, hi) -> Column:
     if lo is None:
-        return v
-    return v.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
+        return F.lit(True)
+    return (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
 
 
 def linear_quantiles(df: DataFrame, value: str, probs: list[float]) -> list[float | None]:

@@ -5,10 +5,11 @@ Rows are ranked by ``md5('<seed>:<key>')`` (ties by key) and the first
 the split does not depend on partitioning or row order.
 
 A global sort would funnel every key through one ordering. Instead the hash's
-leading hex digits form buckets: one aggregate counts keys per bucket (at most
-16**digits small rows reach the driver), whole buckets below the cut are in, and
-only the one boundary bucket is ordered to find the exact last key. A bucket that
-is still large is split by further digits. The result is a threshold
+two leading hex digits form 256 buckets: one aggregate counts keys per bucket (256
+small rows reach the driver), whole buckets below the cut are in, and the boundary
+bucket alone is split again by its next two digits, and so on, until it is small
+enough to order directly to find the exact last key. Each level is one pass; a
+billion keys need about four. The result is a threshold
 ``(hash, key)``; the sample and its complement are then plain filters against it,
 with no join and no shuffle.
 """
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_DIGITS = 4
+_DIGITS = 2
 _SMALL_BUCKET = 50_000
 
 

@@ -155,9 +155,8 @@ def car_mileage_holdout_model(spark: SparkSession, base_dir: str,
     """The main modelling flow: split, publish the three run tables once, fit, store the
     estimates and the scored holdout, export the score code, and report holdout accuracy
     ``(n, r2_corr, r2_sse, rmse)``."""
-    runs, train, holdout = mileage_split(spark, base_dir)
     catalog.ensure_namespace(spark, namespace)
-    publish_split(spark, namespace, runs, train, holdout)
+    _, train, holdout = publish_split(spark, namespace, base_dir)
     model = fit_mileage(train)
     _store(model.estimates_table(spark).coalesce(1), f"{namespace}.car_est")
     scored = _store(model.score(holdout).select("mpg", "P_mpg"), f"{namespace}.car_tst_p")
@@ -166,25 +165,38 @@ def car_mileage_holdout_model(spark: SparkSession, base_dir: str,
     return regression.evaluate(scored, "mpg", "P_mpg")
 
 
-def publish_split(spark: SparkSession, namespace: str, runs: DataFrame, train: DataFrame,
-                  holdout: DataFrame) -> DataFrame:
-    """Publish all, training and holdout runs as external tables, each only when absent."""
+def publish_split(spark: SparkSession, namespace: str, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Publish all, training and holdout runs as external tables, each only when absent.
+
+    Returns ``(report, training, holdout)``. When this run writes ``car_all``, the split
+    reads those files, so the runs are deduplicated (one shuffle) only once.
+    """
     location = catalog.namespace_location(spark, namespace)
+    raw = car_runs(spark, base_dir)
+    cut = find_cut(raw, "run_id", SPLIT_FRACTION, SPLIT_SEED)
+    inside = cut.in_sample("run_id", SPLIT_SEED)
+    runs = distinct_by(raw, "run_id")
+    all_path = f"{location}/external/car_all"
     rows = []
-    for name, df in (("car_all", runs), ("car_trn", train), ("car_tst", holdout)):
-        full = f"{namespace}.{name}"
-        written = catalog.publish_external(df, full, f"{location}/external/{name}")
-        rows.append((name, spark.table(full).count(), "EXTERNAL", written))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, table_type string, written boolean")
+    wrote_all = catalog.publish_external(runs, f"{namespace}.car_all", all_path)
+    if wrote_all:
+        runs = spark.read.schema(CAR_RUNS).parquet(all_path)
+    rows.append(("car_all", wrote_all))
+    train, holdout = runs.where(inside), runs.where(~inside)
+    for name, df in (("car_trn", train), ("car_tst", holdout)):
+        rows.append((name, catalog.publish_external(df, f"{namespace}.{name}", f"{location}/external/{name}")))
+    report = spark.createDataFrame(
+        [(name, spark.table(f"{namespace}.{name}").count(), "EXTERNAL", written) for name, written in rows],
+        "table_name string, row_count bigint, table_type string, written boolean")
+    return report, train, holdout
 
 
 def car_split_publish_once(spark: SparkSession, base_dir: str,
                            namespace: str = PUBLISH_NAMESPACE) -> DataFrame:
     """Publish ``car_all``, ``car_trn`` and ``car_tst`` as external tables, each written only
     when absent: ``(table_name, row_count, table_type, written)``."""
-    runs, train, holdout = mileage_split(spark, base_dir)
     catalog.ensure_namespace(spark, namespace)
-    return publish_split(spark, namespace, runs, train, holdout)
+    return publish_split(spark, namespace, base_dir)[0]
 
 
 def score_code_export_audit(spark: SparkSession, base_dir: str,
