@@ -110,20 +110,20 @@ def transliterate(df: DataFrame, source: str | Column, glyph_map: DataFrame, kin
         mapped = F.transform(code_points(src), lambda c: F.try_element_at(lit_map, c))
         value = F.when(src.isNotNull() & ~F.exists(mapped, lambda x: x.isNull()), F.array_join(mapped, ""))
         return df.withColumn(out_col, value)
-    # Large map: explode characters, join, and reassemble in order (one shuffle by row id).
-    rid = "_rid"
-    base = df.withColumn(rid, F.monotonically_increasing_id()).withColumn("_src", src)
-    chars = base.select(rid, F.posexplode(code_points("_src")).alias("_pos", "_ch"))
+    # Large map: spell each distinct source text once by exploding its characters, joining
+    # them to the map and reassembling them in order, then join the spellings back by text.
+    base = df.withColumn("_src", src)
+    texts = base.select("_src").where(F.col("_src").isNotNull()).distinct()
+    chars = texts.select("_src", F.posexplode(code_points("_src")).alias("_pos", "_ch"))
     joined = chars.join(mapping.withColumnRenamed("ascii", "_ch"), "_ch", "left")
-    rebuilt = joined.groupBy(rid).agg(
+    rebuilt = joined.groupBy("_src").agg(
         F.array_sort(F.collect_list(F.struct("_pos", F.col("utf8").alias("_g")))).alias("_parts"),
         F.count(F.when(F.col("utf8").isNull(), 1)).alias("_miss"))
-    spelled = F.when(F.col("_miss") == 0, F.array_join(F.transform("_parts", lambda p: p["_g"]), ""))
-    out = base.join(rebuilt, rid, "left").withColumn(
-        out_col, F.when(F.col("_src").isNull(), None)
-                  .when(F.col("_parts").isNull(), F.lit(""))
-                  .otherwise(spelled))
-    return out.drop(rid, "_src", "_parts", "_miss")
+    spelled = rebuilt.select("_src", F.when(F.col("_miss") == 0, F.array_join(
+        F.transform("_parts", lambda p: p["_g"]), "")).alias("_spelled"))
+    out = base.join(spelled, "_src", "left").withColumn(
+        out_col, F.when(F.col("_src") == "", F.lit("")).otherwise(F.col("_spelled")))
+    return out.drop("_src", "_spelled")
 
 
 def spell_fractions(df: DataFrame, glyph_map: DataFrame, n: str = "n", d: str = "d",
