@@ -54,6 +54,38 @@ def grouped_quartiles(values: DataFrame, keys: list[str], value: str = "value")
     return ranked.groupBy(*keys).agg(*aggs)
 
 
+def grouped_describe(values: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
+    """All summary statistics of ``value`` per group from one table of value counts:
+    ``(*keys, n, n_miss, mean, stddev, min, p25, median, p75, max)``.
+
+    NULL values count as missing. The data is read once: its rows collapse into
+    (group, value) counts by partial aggregation, and the mean, the two-pass sample
+    standard deviation, the extremes and the quartiles all come from those counts.
+    """
+    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    valid = F.when(F.col(value).isNotNull(), F.col("_c"))
+    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*keys)
+    ranked = counts.select(
+        *keys, value, "_c",
+        F.sum(valid).over(running).alias("_cum"),
+        F.coalesce(F.sum(valid).over(whole), F.lit(0)).alias("_m"),
+        (F.sum(valid * F.col(value)).over(whole) / F.sum(valid).over(whole)).alias("_mean"))
+    aggs = [F.first("_m").cast("bigint").alias("n"),
+            F.coalesce(F.sum(F.when(F.col(value).isNull(), F.col("_c"))), F.lit(0)).cast("bigint").alias("n_miss"),
+            F.first("_mean").alias("mean"),
+            F.when(F.first("_m") > 1, F.sqrt(F.sum(valid * (F.col(value) - F.col("_mean")) ** 2)
+                                             / (F.first("_m") - 1))).alias("stddev"),
+            F.min(value).alias("min"), F.max(value).alias("max")]
+    for q, name in ((1, "p25"), (2, "median"), (3, "p75")):
+        t1, t2 = quartile_rank_exprs(F.col("_m"), q)
+        v1 = F.min(F.when(F.col(value).isNotNull() & (F.col("_cum") >= t1), F.col(value)))
+        v2 = F.min(F.when(F.col(value).isNotNull() & (F.col("_cum") >= t2), F.col(value)))
+        aggs.append(F.when(F.first("_m") == 0, None)
+                     .when(F.first(t1) == F.first(t2), v1).otherwise((v1 + v2) / 2).alias(name))
+    return ranked.groupBy(*keys).agg(*aggs)
+
+
 def order_statistics(df: DataFrame, value: str, ranks: list[int]) -> dict[int, float]:
     """The ``ranks``-th smallest non-NULL values (1-based) of column ``value``.
 
