@@ -109,8 +109,17 @@ class LinearModel:
                   "ss_total double, r2 double, adj_r2 double, sigma double, f_value double, "
                   "f_p_value double, dep_mean double, coeff_var double")
         if df is not None:
+            from tabulo.session import fresh_dir
+            from tabulo.sources.catalog import delete_path
+
             resid = self.score(df, residual=True).where(present("residual")).select("residual")
-            q = linear_quantiles(resid, "residual", [0.0, 0.25, 0.5, 0.75, 1.0])
+            # The quantile passes read one written column instead of recomputing the lineage.
+            path = fresh_dir(spark, "scratch", "residuals")
+            resid.write.parquet(path)
+            try:
+                q = linear_quantiles(spark.read.parquet(path), "residual", [0.0, 0.25, 0.5, 0.75, 1.0])
+            finally:
+                delete_path(spark, path)
             for name, v in zip(("resid_min", "resid_p25", "resid_median", "resid_p75", "resid_max"), q):
                 vals[name] = v
             schema += (", resid_min double, resid_p25 double, resid_median double, "

@@ -43,10 +43,11 @@ def glyph_map_validate(spark: SparkSession, base_dir: str, namespace: str = FRAC
 
 def quantity_gcd(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(qty_id, g, numer_red, denom_red, is_reduced)``, exact in 64-bit integers."""
-    q = quantities(spark, base_dir)
-    g, n_red, d_red = reduce_fraction("numer", "denom")
-    return q.select("qty_id", g.alias("g"), n_red.alias("numer_red"), d_red.alias("denom_red"),
-                    (g == 1).alias("is_reduced"))
+    q = quantities(spark, base_dir).withColumn("g", gcd("numer", "denom"))
+    nz = F.when(F.col("g") != 0, F.col("g"))
+    return q.select("qty_id", "g", F.call_function("div", F.col("numer"), nz).alias("numer_red"),
+                    F.call_function("div", F.col("denom"), nz).alias("denom_red"),
+                    (F.col("g") == 1).alias("is_reduced"))
 
 
 def quantity_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,10 +82,14 @@ def quantity_glyph_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 def quantity_unicode_render(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each quantity reduced, then spelled with the built-in glyphs: ``(qty_id, f, bl, ul, xs)``."""
     q = quantities(spark, base_dir)
-    _, n_red, d_red = reduce_fraction("numer", "denom")
     ok = F.col("numer").isNotNull() & F.col("denom").isNotNull() & (F.col("numer") >= 0) & (F.col("denom") > 0)
-    spelled = q.select("qty_id", F.when(ok, format_fraction(n_red, d_red)).alias("f"))
-    return glyphs.with_measures(spelled)
+    # The gcd fold is computed once per row, in its own column, and then referenced.
+    reduced = q.where(ok).withColumn("_g", gcd("numer", "denom")).select(
+        "qty_id", F.call_function("div", F.col("numer"), F.col("_g")).alias("_n"),
+        F.call_function("div", F.col("denom"), F.col("_g")).alias("_d"))
+    spelled = reduced.select("qty_id", format_fraction("_n", "_d").alias("f"))
+    rejected = q.where(~ok | ok.isNull()).select("qty_id", F.lit(None).cast("string").alias("f"))
+    return glyphs.with_measures(spelled.unionByName(rejected))
 
 
 def reduced_fractions_list(spark: SparkSession, base_dir: str, max_denominator: int = 12) -> DataFrame:
