@@ -10,7 +10,7 @@ Two strategies, both without a global sort and without moving a column to one ta
 * ``order_statistics``: the k-th smallest values of one column. An approximate
   quantile sketch (mergeable, partial aggregation) brackets each target rank; the
   rows inside the bracket are counted and the bracket is narrowed until it is small
-  enough to order directly. Nothing but bracket bounds and counts reach the driver.
+  enough to order directly. Nothing but bracket bounds and counts reach the Spark driver.
 """
 
 from __future__ import annotations

@@ -100,7 +100,7 @@ class LinearModel:
         """One row of fit statistics; with ``df``, adds residual min, quartiles and max.
 
         Quartiles interpolate linearly at position ``1 + p(n-1)`` and are found by
-        distributed order statistics (no global sort, nothing whole on the driver).
+        distributed order statistics (no global sort, nothing whole on the Spark driver).
         """
         from tabulo.operators.quantiles import linear_quantiles
 

@@ -6,7 +6,7 @@ the split does not depend on partitioning or row order.
 
 A global sort would funnel every key through one ordering. Instead the hash's
 two leading hex digits form 256 buckets: one aggregate counts keys per bucket (256
-small rows reach the driver), whole buckets below the cut are in, and the boundary
+small rows reach the Spark driver), whole buckets below the cut are in, and the boundary
 bucket alone is split again by its next two digits, and so on, until it is small
 enough to order directly to find the exact last key. Each level is one pass; a
 billion keys need about four. The result is a threshold
