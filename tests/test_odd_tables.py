@@ -30,3 +30,29 @@ def test_runs_on_odd_tables(spark, odd, job):
 def test_odd_dedupe_counts_every_row(spark, odd):
     rows = cars.car_runs_dedupe(spark, odd).collect()
     assert sum(r["copies"] for r in rows) == cars.car_runs(spark, odd).count()
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd):
+    import duckdb
+
+    from tests.conftest import TABLES
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd}/{t}.parquet')")
+    yield con
+    con.close()
+
+
+def _sql_cases():
+    from tests import test_cars_sql, test_fractions_sql, test_pupils_sql, test_scripts_sql
+    skip = {"car_runs_merge_new", "car_runs_jdbc_write"}
+    cases = test_cars_sql.CASES + test_pupils_sql.CASES + test_fractions_sql.CASES + test_scripts_sql.CASES
+    return [c for c in cases if c[0].__name__ not in skip]
+
+
+@pytest.mark.parametrize("job,sql", _sql_cases(), ids=[c[0].__name__ for c in _sql_cases()])
+def test_odd_tables_match_reference_sql(spark, odd, odd_duck, job, sql):
+    from tests.compare import assert_same
+    assert_same(job(spark, odd), odd_duck, sql)
