@@ -47,7 +47,8 @@ def odd_duck(odd):
 
 def _sql_cases():
     from tests import test_cars_sql, test_fractions_sql, test_pupils_sql, test_scripts_sql
-    skip = {"car_runs_merge_new", "car_runs_jdbc_write"}
+    # Publish-once jobs keep the first table they registered in a session; see test_catalog.
+    skip = {"car_runs_merge_new", "car_runs_jdbc_write", "pupils_publish_external"}
     cases = test_cars_sql.CASES + test_pupils_sql.CASES + test_fractions_sql.CASES + test_scripts_sql.CASES
     return [c for c in cases if c[0].__name__ not in skip]
 
