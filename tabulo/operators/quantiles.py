@@ -19,6 +19,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _ACCURACY = 10_000
 _SMALL = 100_000
@@ -54,36 +55,92 @@ def grouped_quartiles(values: DataFrame, keys: list[str], value: str = "value")
     return ranked.groupBy(*keys).agg(*aggs)
 
 
-def grouped_describe(values: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
-    """All summary statistics of ``value`` per group from one table of value counts:
-    ``(*keys, n, n_miss, mean, stddev, min, p25, median, p75, max)``.
+def _local_running_counts(keys: list[str], count_col: str):
+    """Per partition (sorted by keys and value): the running count within each group, and the
+    partition's id. Groups run on across Arrow batches, so the running count is carried."""
+    def run(batches):
+        import pandas as pd
+        from pyspark import TaskContext
+
+        pid = TaskContext.get().partitionId()
+        last_key, carry = None, 0
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            keyed = pdf[keys].astype(object).where(pdf[keys].notna(), "\x00")
+            cum = pdf.groupby(keys, sort=False, dropna=False)[count_col].cumsum().astype("int64")
+            first_key = tuple(keyed.iloc[0])
+            if last_key is not None and first_key == last_key:
+                lead = (keyed == pd.Series(first_key, index=keys)).all(axis=1)
+                cum = cum + lead.astype("int64") * carry
+            last_key, carry = tuple(keyed.iloc[-1]), int(cum.iloc[-1])
+            pdf["_lcum"] = cum
+            pdf["_pid"] = pid
+            yield pdf
+    return run
+
 
-    NULL values count as missing. The data is read once: its rows collapse into
-    (group, value) counts by partial aggregation, and the mean, the two-pass sample
-    standard deviation, the extremes and the quartiles all come from those counts.
+def grouped_describe(values: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
+    """All summary statistics of ``value`` per group: ``(*keys, n, n_miss, mean, stddev, min,
+    p25, median, p75, max)``; NULL values count as missing.
+
+    The data is read once: its rows collapse into (group, value) counts by partial
+    aggregation. Moments are partial aggregates of those counts (the deviation is
+    two-pass, with each group's mean joined back). Ranks come from the counts ordered
+    by range partitioning, which splits a large group across many tasks: each task keeps
+    running counts per group, a small table of per-task group totals gives each slice its
+    offset, and every aggregate afterwards is partial again. No task ever holds a whole
+    group.
     """
-    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    valid = F.when(F.col(value).isNotNull(), F.col("_c"))
-    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    ranked = counts.select(
-        *keys, value, "_c",
-        F.sum(valid).over(running).alias("_cum"),
-        F.coalesce(F.sum(valid).over(whole), F.lit(0)).alias("_m"),
-        (F.sum(valid * F.col(value)).over(whole) / F.sum(valid).over(whole)).alias("_mean"))
-    aggs = [F.first("_m").cast("bigint").alias("n"),
-            F.coalesce(F.sum(F.when(F.col(value).isNull(), F.col("_c"))), F.lit(0)).cast("bigint").alias("n_miss"),
-            F.first("_mean").alias("mean"),
-            F.when(F.first("_m") > 1, F.sqrt(F.sum(valid * (F.col(value) - F.col("_mean")) ** 2)
-                                             / (F.first("_m") - 1))).alias("stddev"),
-            F.min(value).alias("min"), F.max(value).alias("max")]
+    from tabulo.session import fresh_dir, ship_package
+
+    spark = values.sparkSession
+    v = F.col(value)
+    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")).withColumn(
+        "_cv", F.when(v.isNotNull(), F.col("_c")).otherwise(F.lit(0)).cast("long"))
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = counts.repartitionByRange(width, *keys, value).sortWithinPartitions(*keys, value)
+    schema = T.StructType(ordered.schema.fields + [T.StructField("_lcum", T.LongType()),
+                                                   T.StructField("_pid", T.IntegerType())])
+    ship_package(spark)
+    local = ordered.mapInPandas(_local_running_counts(keys, "_cv"), schema)
+    # One pass over the input: the written slices feed every later (small) pass, and
+    # writing them fixes their task ids, so all passes see one consistent order.
+    path = fresh_dir(spark, "scratch", "ranks")
+    local.write.parquet(path)
+    sliced = spark.read.parquet(path)
+
+    valid = F.when(v.isNotNull(), F.col("_c"))
+    first = sliced.groupBy(*keys).agg(
+        F.coalesce(F.sum(valid), F.lit(0)).alias("n"),
+        F.coalesce(F.sum(F.when(v.isNull(), F.col("_c"))), F.lit(0)).alias("n_miss"),
+        F.try_divide(F.sum(valid * v), F.sum(valid).cast("double")).alias("mean"),
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    spread = (sliced.where(v.isNotNull()).join(first.select(*keys, F.col("mean").alias("_mean")), keys)
+                    .groupBy(*keys).agg(F.sum(F.col("_c") * (v - F.col("_mean")) ** 2).alias("_ss")))
+    moments = first.join(spread, keys, "left").withColumn(
+        "stddev", F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1)))).drop("_ss")
+
+    totals = sliced.groupBy("_pid", *keys).agg(F.max("_lcum").alias("_t"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *keys, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"),
+                            F.sum("_t").over(Window.partitionBy(*keys)).alias("_m"))
+    ranked = (sliced.where(v.isNotNull()).join(offsets, ["_pid", *keys])
+                    .withColumn("_cum", F.col("_off") + F.col("_lcum")))
+    aggs = []
     for q, name in ((1, "p25"), (2, "median"), (3, "p75")):
         t1, t2 = quartile_rank_exprs(F.col("_m"), q)
-        v1 = F.min(F.when(F.col(value).isNotNull() & (F.col("_cum") >= t1), F.col(value)))
-        v2 = F.min(F.when(F.col(value).isNotNull() & (F.col("_cum") >= t2), F.col(value)))
-        aggs.append(F.when(F.first("_m") == 0, None)
-                     .when(F.first(t1) == F.first(t2), v1).otherwise((v1 + v2) / 2).alias(name))
-    return ranked.groupBy(*keys).agg(*aggs)
+        v1 = F.min(F.when(F.col("_cum") >= t1, v))
+        v2 = F.min(F.when(F.col("_cum") >= t2, v))
+        aggs.append(F.when(F.first(t1) == F.first(t2), v1).otherwise((v1 + v2) / 2).alias(name))
+    quart = ranked.groupBy(*keys).agg(*aggs)
+    return moments.join(quart, keys, "left").select(
+        *keys, F.col("n").cast("bigint").alias("n"), F.col("n_miss").cast("bigint").alias("n_miss"),
+        "mean", "stddev", "min", "p25", "median", "p75", "max")
+
+
+def _small(df: DataFrame, limit: int = 100_000) -> bool:
+    return df.limit(limit + 1).count() <= limit
 
 
 def order_statistics(df: DataFrame, value: str, ranks: list[int]) -> dict[int, float]:

@@ -29,3 +29,25 @@ def test_grouped_quartiles_average_rule(spark):
     assert out["a"] == (5.0, 8.5, 9.5)
     assert out["b"] == (1.0, 2.0, 3.0)
     assert not any(math.isnan(x) for x in out["a"])
+
+
+def test_grouped_describe_splits_a_hot_group_across_tasks(spark):
+    import statistics
+
+    rnd = random.Random(3)
+    rows = [("hot", float(rnd.randint(0, 5000))) for _ in range(30_000)]
+    rows += [("cold", float(x)) for x in (1, 2, 3, 4)] + [("cold", None), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, value double").repartition(5)
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    out = {r["g"]: r for r in quantiles.grouped_describe(df, ["g"]).collect()}
+    hot = sorted(v for g, v in rows if g == "hot")
+    m = len(hot)
+
+    def q(p):
+        k = p * m / 4
+        return (hot[int(k) - 1] + hot[int(k)]) / 2 if (p * m) % 4 == 0 else hot[math.ceil(k) - 1]
+
+    assert (out["hot"]["p25"], out["hot"]["median"], out["hot"]["p75"]) == (q(1), q(2), q(3))
+    assert out["hot"]["stddev"] == __import__("pytest").approx(statistics.stdev(hot), rel=1e-12)
+    assert (out["cold"]["n"], out["cold"]["n_miss"], out["cold"]["p25"], out["cold"]["median"]) == (4, 1, 1.5, 2.5)
+    assert out["empty"]["n"] == 0 and out["empty"]["p25"] is None and out["empty"]["mean"] is None
