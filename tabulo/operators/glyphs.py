@@ -11,7 +11,7 @@ unbounded is ever shipped to the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulo.functions.fractions import fraction_key, is_coprime, ratio
@@ -41,12 +41,15 @@ def validate_glyph_map(glyph_map: DataFrame) -> DataFrame:
     """``(row_no, valid, reason)`` with the first failed check of: ``missing`` (a NULL field),
     ``empty_glyph``, ``bad_kind`` (not exactly P, B or F), ``duplicate`` (an earlier row has the
     same ascii and kind)."""
-    first = F.min("row_no").over(Window.partitionBy("ascii", "kind"))
+    earliest = (glyph_map.where(F.col("ascii").isNotNull() & F.col("kind").isNotNull())
+                         .groupBy(F.col("ascii").alias("_a"), F.col("kind").alias("_k"))
+                         .agg(F.min("row_no").alias("_first")))
+    joined = glyph_map.join(earliest, (F.col("ascii") == F.col("_a")) & (F.col("kind") == F.col("_k")), "left")
     reason = (F.when(F.col("ascii").isNull() | F.col("utf8").isNull() | F.col("kind").isNull(), "missing")
                .when(F.col("utf8") == "", "empty_glyph")
                .when(~F.col("kind").isin(*KINDS), "bad_kind")
-               .when(F.col("row_no") > first, "duplicate"))
-    return glyph_map.select("row_no", reason.alias("reason")).select(
+               .when(F.col("row_no") > F.col("_first"), "duplicate"))
+    return joined.select("row_no", reason.alias("reason")).select(
         "row_no", F.col("reason").isNull().alias("valid"), "reason")
 
 
