@@ -48,9 +48,15 @@ class SplitCut:
         return (h < F.lit(self.last_hash)) | ((h == F.lit(self.last_hash)) & (F.col(key) <= F.lit(self.last_key)))
 
 
-def find_cut(df: DataFrame, key: str = "run_id", fraction: float = 0.7, seed: int | str = 42) -> SplitCut:
-    """Locate the exact cut of a ``fraction`` sample of the distinct keys of ``df``."""
-    keys = df.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+def find_cut(df: DataFrame, key: str = "run_id", fraction: float = 0.7, seed: int | str = 42,
+             unique: bool = False) -> SplitCut:
+    """Locate the exact cut of a ``fraction`` sample of the distinct keys of ``df``.
+
+    ``unique=True`` states that ``df`` already holds each key once, which saves the
+    distinct aggregate (and its shuffle).
+    """
+    keys = df.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull())
+    keys = keys if unique else keys.distinct()
     hashed = keys.select("_k", rank_hash("_k", seed).alias("_h"))
     prefix_len, prefix = _DIGITS, ""
     counts = _bucket_counts(hashed, prefix, prefix_len)

@@ -172,16 +172,15 @@ def publish_split(spark: SparkSession, namespace: str, base_dir: str) -> tuple[D
     reads those files, so the runs are deduplicated (one shuffle) only once.
     """
     location = catalog.namespace_location(spark, namespace)
-    raw = car_runs(spark, base_dir)
-    cut = find_cut(raw, "run_id", SPLIT_FRACTION, SPLIT_SEED)
-    inside = cut.in_sample("run_id", SPLIT_SEED)
-    runs = distinct_by(raw, "run_id")
+    runs = distinct_runs(spark, base_dir)
     all_path = f"{location}/external/car_all"
     rows = []
     wrote_all = catalog.publish_external(runs, f"{namespace}.car_all", all_path)
     if wrote_all:
         runs = spark.read.schema(CAR_RUNS).parquet(all_path)
     rows.append(("car_all", wrote_all))
+    cut = find_cut(runs, "run_id", SPLIT_FRACTION, SPLIT_SEED, unique=wrote_all)
+    inside = cut.in_sample("run_id", SPLIT_SEED)
     train, holdout = runs.where(inside), runs.where(~inside)
     for name, df in (("car_trn", train), ("car_tst", holdout)):
         rows.append((name, catalog.publish_external(df, f"{namespace}.{name}", f"{location}/external/{name}")))
