@@ -282,6 +282,33 @@ def car_scratch_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.heatmap_bins(spark.table("car_scratch"), "mpg", "cyl", 20, 5)
 
 
+def lab_key(c: str = "lab"):
+    """Lab code with blanks trimmed, inner blank runs collapsed and upper-cased."""
+    return F.upper(F.regexp_replace(F.trim(F.col(c)), " {2,}", " "))
+
+
+def car_lab_mileage_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact mileage statistics per normalised lab code (codes arrive with case and blank
+    variants), to compare labs: ``(lab, n, n_miss, mean, stddev, min, p25, median, p75, max)``."""
+    runs = distinct_runs(spark, base_dir).withColumn("lab", lab_key()).where(F.col("lab").isNotNull())
+    return profile.describe(runs, ["mpg"], by=["lab"]).drop("variable")
+
+
+def car_mpg_holdout_outliers(spark: SparkSession, base_dir: str, z_limit: float = 3.0) -> DataFrame:
+    """Holdout runs whose residual from the mileage model exceeds ``z_limit`` training sigmas,
+    such as impossible readings: ``(run_id, model, mpg, P_mpg, residual, z)``."""
+    _, train, holdout = mileage_split(spark, base_dir)
+    model = fit_mileage(train)
+    sigma = model.sigma
+    scored = model.score(holdout, residual=True).where(present("residual"))
+    if not sigma:
+        return scored.select("run_id", "model", "mpg", "P_mpg", "residual",
+                             F.lit(None).cast("double").alias("z")).limit(0)
+    z = F.col("residual") / F.lit(sigma)
+    return scored.select("run_id", "model", "mpg", "P_mpg", "residual", z.alias("z")).where(
+        F.abs(F.col("z")) > z_limit)
+
+
 # --------------------------------------------------------- ingest and merge
 INGEST_NAMESPACE = "tabulo_ingest"
 
@@ -543,3 +570,7 @@ FROM ({_DISTINCT_RUNS}) WHERE model IS NOT NULL GROUP BY 1
 """
 
 SCAN_SQL = "SELECT * FROM car_runs"
+
+LAB_PROFILE_SQL = ("SELECT * EXCLUDE (variable) FROM (" + _describe_sql(
+    f"SELECT upper(regexp_replace(trim(lab), ' {{2,}}', ' ', 'g')) AS lab_key, mpg FROM ({_DISTINCT_RUNS})",
+    ["mpg"], "lab_key") + ")").replace("lab_key", "lab")

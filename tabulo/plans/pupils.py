@@ -67,6 +67,18 @@ def pupil_weight_factor_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.coefficients(spark)
 
 
+CM_THRESHOLD = 90.0
+
+
+def pupil_height_unit_suspects(spark: SparkSession, base_dir: str, threshold: float = CM_THRESHOLD) -> DataFrame:
+    """Pupils whose height exceeds ``threshold`` (no pupil is that many inches tall), which are
+    most likely entered in centimetres: ``(pupil_id, height, height_in)`` with the height
+    converted to inches."""
+    p = pupils(spark, base_dir).where(F.col("height").isNotNull() & ~F.isnan("height")
+                                      & (F.col("height") > threshold))
+    return p.select("pupil_id", "height", (F.col("height") / 2.54).alias("height_in"))
+
+
 def pupil_name_measures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each name measured as stored: ``(pupil_id, bl, ul, blanks)``."""
     return pupils(spark, base_dir).select("pupil_id", byte_length("name").alias("bl"),
@@ -221,6 +233,11 @@ FROM pupils
 
 ALL_PUPILS_SQL = "SELECT * FROM pupils"
 
+HEIGHT_UNIT_SUSPECTS_SQL = f"""
+SELECT pupil_id, height, height / 2.54 AS height_in FROM pupils
+WHERE height IS NOT NULL AND NOT isnan(height) AND height > {CM_THRESHOLD}
+"""
+
 ALL_PUPILS_NAN_AS_NULL_SQL = """
 SELECT pupil_id, name, sex, CASE WHEN isnan(age) THEN NULL ELSE age END AS age,
        CASE WHEN isnan(height) THEN NULL ELSE height END AS height,

@@ -21,6 +21,7 @@ CASES = [
     (cars.car_runs_merge_new, cars.DISTINCT_RUNS_SQL),
     (cars.car_runs_jdbc_write, cars.JDBC_WRITE_SQL),
     (cars.car_runs_scan, cars.SCAN_SQL),
+    (cars.car_lab_mileage_profile, cars.LAB_PROFILE_SQL),
     (streams.car_runs_stream_dedupe, cars.DISTINCT_RUNS_SQL),
     (streams.model_mileage_stream, cars.MODEL_MILEAGE_SQL),
 ]

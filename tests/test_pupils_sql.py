@@ -12,6 +12,7 @@ CASES = [
     (pupils.pupil_height_histogram, pupils.HEIGHT_HISTOGRAM_SQL),
     (pupils.pupil_height_histogram_by_sex, pupils.HEIGHT_HISTOGRAM_BY_SEX_SQL),
     (pupils.pupil_name_measures, pupils.NAME_MEASURES_SQL),
+    (pupils.pupil_height_unit_suspects, pupils.HEIGHT_UNIT_SUSPECTS_SQL),
     (pupils.pupils_publish_external, pupils.ALL_PUPILS_SQL),
     (pupils.pupil_jdbc_copy, pupils.ALL_PUPILS_NAN_AS_NULL_SQL),
 ]

@@ -128,3 +128,13 @@ def test_per_cylinder_fit_matches_separate_fits(spark, sf001):
             assert (by[(cyl, term)] is None) == (est is None)
             if est is not None:
                 assert by[(cyl, term)] == pytest.approx(est, rel=1e-9)
+
+
+def test_holdout_outliers_match_brute_force(spark, sf001):
+    from tabulo.plans import cars
+    _, train, holdout = cars.mileage_split(spark, sf001)
+    m = cars.fit_mileage(train)
+    pdf = m.score(holdout, residual=True).select("run_id", "residual").toPandas().dropna()
+    want = sorted(pdf.loc[(pdf["residual"] / m.sigma).abs() > 3.0, "run_id"])
+    got = sorted(r["run_id"] for r in cars.car_mpg_holdout_outliers(spark, sf001).collect())
+    assert got == want and len(got) > 0
