@@ -107,8 +107,19 @@ def transliterate(df: DataFrame, source: str | Column, glyph_map: DataFrame, kin
     NULL when ``source`` is NULL or a character has no glyph; an empty glyph maps to nothing.
     """
     mapping = char_map(glyph_map, kind)
-    lit_map = _map_literal(mapping, "ascii", "utf8")
     src = col(source)
+    rows = mapping.limit(MAP_LITERAL_LIMIT + 1).collect()
+    if len(rows) <= MAP_LITERAL_LIMIT and all(r["utf8"] is None or len(r["utf8"]) <= 1 for r in rows):
+        # Every glyph is one character or none: a plain character translation (generated code).
+        singles = [(r["ascii"], r["utf8"]) for r in rows if r["utf8"]]
+        empties = [r["ascii"] for r in rows if r["utf8"] == ""]
+        allowed = [k for k, _ in singles] + empties
+        if not allowed:
+            return df.withColumn(out_col, F.when(src == "", F.lit("")).otherwise(F.lit(None).cast("string")))
+        pattern = "^[" + "".join(f"\\x{{{ord(k):x}}}" for k in allowed) + "]*$"
+        spelled = F.translate(src, "".join(k for k, _ in singles) + "".join(empties), "".join(v for _, v in singles))
+        return df.withColumn(out_col, F.when(src.rlike(pattern), spelled))
+    lit_map = _map_literal(mapping, "ascii", "utf8")
     if lit_map is not None:
         mapped = F.transform(code_points(src), lambda c: F.try_element_at(lit_map, c))
         value = F.when(src.isNotNull() & ~F.exists(mapped, lambda x: x.isNull()), F.array_join(mapped, ""))

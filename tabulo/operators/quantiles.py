@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _ACCURACY = 10_000
-_SMALL = 100_000
+_SMALL = 20_000
 
 
 def quartile_rank_exprs(m: Column, q: int) -> tuple[Column, Column]:

@@ -374,7 +374,8 @@ def car_runs_jdbc_write(spark: SparkSession, base_dir: str, url: str | None = No
     cols = ["run_id", "model", "mpg", "wt", "hp", "am", "tested_at"]
     runs = distinct_by(car_runs(spark, base_dir).select(*cols), "run_id")
     jdbc.write_jdbc(runs, url, table, mode="error")
-    back = jdbc.read_jdbc(spark, url, table, partition_column="run_id", num_partitions=4)
+    back = jdbc.read_jdbc(spark, url, table, partition_column="run_id",
+                          num_partitions=spark.sparkContext.defaultParallelism)
     return back.select(*[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c) for c in cols])
 
 

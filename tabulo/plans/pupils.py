@@ -132,7 +132,8 @@ def pupil_jdbc_copy(spark: SparkSession, base_dir: str, namespace: str = JDBC_NA
     catalog.drop_tables(spark, [target])
     dbtable = f"PUPILS_{abs(hash((base_dir, target))) % 10**8}"
     jdbc.write_jdbc(pupils(spark, base_dir), url, dbtable, mode="overwrite")
-    back = jdbc.read_jdbc(spark, url, dbtable, fetch_size=10_000)
+    back = jdbc.read_jdbc(spark, url, dbtable, fetch_size=10_000, partition_column="pupil_id",
+                          num_partitions=spark.sparkContext.defaultParallelism)
     back = back.select(*[F.col(c.upper()).alias(c) for c in PUPIL_COLUMNS])
     back.write.saveAsTable(target)
     copied = spark.table(target)

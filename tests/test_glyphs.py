@@ -61,3 +61,23 @@ def test_lookup_and_transliterate_fall_back_to_a_join_for_large_maps(spark, sf00
 def test_bubble_radius_range(spark, sf001):
     rows = fractions.fraction_bubble_points(spark, sf001).collect()
     assert min(r["radius"] for r in rows) == 3.0 and max(r["radius"] for r in rows) == 12.0
+
+
+def test_transliteration_paths_agree(spark, monkeypatch):
+    # A small made-up glyph map: duplicates, an empty glyph, a NULL glyph, a non-BMP key.
+    gm = spark.createDataFrame(
+        [(1, "1", "¹", "P"), (2, "2", "²", "P"), (3, "1", "X", "P"), (4, "-", "⁻", "P"), (5, "0", "", "P"),
+         (6, "9", None, "P"), (7, "𝟙", "𝟙", "P"), (8, "3", "³", "B")],
+        "row_no long, ascii string, utf8 string, kind string")
+    src = spark.createDataFrame([(i, s) for i, s in enumerate(["12", "-21", "10", "19", "3", "", None, "𝟙1"])],
+                                "id long, s string")
+    want = {0: "¹²", 1: "⁻²¹", 2: "¹", 3: None, 4: None, 5: "", 6: None, 7: "𝟙¹"}
+
+    def run(gmap):
+        return {r["id"]: r["t"] for r in glyphs.transliterate(src, "s", gmap, "P", "t").collect()}
+
+    assert run(gm) == want
+    multi = gm.unionByName(spark.createDataFrame([(9, "z", "zz", "P")], gm.schema))
+    assert run(multi) == want
+    monkeypatch.setattr(glyphs, "MAP_LITERAL_LIMIT", 1)
+    assert run(gm) == want
