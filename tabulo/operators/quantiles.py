@@ -80,53 +80,53 @@ def _local_running_counts(keys: list[str], count_col: str):
     return run
 
 
+WINDOW_LIMIT = 2_000_000
+
+
 def grouped_describe(values: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
     """All summary statistics of ``value`` per group: ``(*keys, n, n_miss, mean, stddev, min,
     p25, median, p75, max)``; NULL values count as missing.
 
-    The data is read once: its rows collapse into (group, value) counts by partial
-    aggregation. Moments are partial aggregates of those counts (the deviation is
-    two-pass, with each group's mean joined back). Ranks come from the counts ordered
-    by range partitioning, which splits a large group across many tasks: each task keeps
-    running counts per group, a small table of per-task group totals gives each slice its
-    offset, and every aggregate afterwards is partial again. No task ever holds a whole
-    group.
+    The input is read once: its rows collapse into (group, value) counts by partial
+    aggregation, and those counts are written to the work folder, so every later pass
+    is small. Moments are partial aggregates of the counts (the deviation is two-pass,
+    with each group's mean joined back). For the ranks, the largest group's number of
+    distinct values is measured: up to ``WINDOW_LIMIT`` a running window per group is
+    used (one task per group, of proven size); beyond it the counts are range
+    partitioned, which splits a large group across many tasks, and a small table of
+    per-task group totals gives each slice its offset. No task ever holds more than the
+    bound.
     """
-    from tabulo.session import fresh_dir, ship_package
+    from tabulo.session import fresh_dir
 
     spark = values.sparkSession
     v = F.col(value)
     counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")).withColumn(
         "_cv", F.when(v.isNotNull(), F.col("_c")).otherwise(F.lit(0)).cast("long"))
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = counts.repartitionByRange(width, *keys, value).sortWithinPartitions(*keys, value)
-    schema = T.StructType(ordered.schema.fields + [T.StructField("_lcum", T.LongType()),
-                                                   T.StructField("_pid", T.IntegerType())])
-    ship_package(spark)
-    local = ordered.mapInPandas(_local_running_counts(keys, "_cv"), schema)
-    # One pass over the input: the written slices feed every later (small) pass, and
-    # writing them fixes their task ids, so all passes see one consistent order.
-    path = fresh_dir(spark, "scratch", "ranks")
-    local.write.parquet(path)
-    sliced = spark.read.parquet(path)
+    path = fresh_dir(spark, "scratch", "value_counts")
+    counts.write.parquet(path)
+    counts = spark.read.parquet(path)
 
     valid = F.when(v.isNotNull(), F.col("_c"))
-    first = sliced.groupBy(*keys).agg(
+    first = counts.groupBy(*keys).agg(
         F.coalesce(F.sum(valid), F.lit(0)).alias("n"),
         F.coalesce(F.sum(F.when(v.isNull(), F.col("_c"))), F.lit(0)).alias("n_miss"),
         F.try_divide(F.sum(valid * v), F.sum(valid).cast("double")).alias("mean"),
-        F.min(v).alias("min"), F.max(v).alias("max"))
-    spread = (sliced.where(v.isNotNull()).join(first.select(*keys, F.col("mean").alias("_mean")), keys)
+        F.min(v).alias("min"), F.max(v).alias("max"), F.count(v).alias("_distinct"))
+    spread = (counts.where(v.isNotNull()).join(first.select(*keys, F.col("mean").alias("_mean")), keys)
                     .groupBy(*keys).agg(F.sum(F.col("_c") * (v - F.col("_mean")) ** 2).alias("_ss")))
     moments = first.join(spread, keys, "left").withColumn(
         "stddev", F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1)))).drop("_ss")
 
-    totals = sliced.groupBy("_pid", *keys).agg(F.max("_lcum").alias("_t"))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", *keys, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"),
-                            F.sum("_t").over(Window.partitionBy(*keys)).alias("_m"))
-    ranked = (sliced.where(v.isNotNull()).join(offsets, ["_pid", *keys])
-                    .withColumn("_cum", F.col("_off") + F.col("_lcum")))
+    widest = first.agg(F.max("_distinct")).collect()[0][0] or 0
+    present_counts = counts.where(v.isNotNull())
+    if widest <= WINDOW_LIMIT:
+        running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding,
+                                                                       Window.currentRow)
+        ranked = present_counts.select(*keys, value, F.sum("_c").over(running).alias("_cum"),
+                                       F.sum("_c").over(Window.partitionBy(*keys)).alias("_m"))
+    else:
+        ranked = _ranked_by_slices(present_counts, keys, value)
     aggs = []
     for q, name in ((1, "p25"), (2, "median"), (3, "p75")):
         t1, t2 = quartile_rank_exprs(F.col("_m"), q)
@@ -139,6 +139,30 @@ def grouped_describe(values: DataFrame, keys: list[str], value: str = "value") -
         "mean", "stddev", "min", "p25", "median", "p75", "max")
 
 
+def _ranked_by_slices(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``(*keys, value, _c, _cum, _m)`` for groups too wide for one task: range-partitioned
+    slices keep running counts, and per-slice offsets come from a small totals table."""
+    from tabulo.session import fresh_dir, ship_package
+
+    spark = counts.sparkSession
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = counts.repartitionByRange(width, *keys, value).sortWithinPartitions(*keys, value)
+    schema = T.StructType(ordered.schema.fields + [T.StructField("_lcum", T.LongType()),
+                                                   T.StructField("_pid", T.IntegerType())])
+    ship_package(spark)
+    local = ordered.mapInPandas(_local_running_counts(keys, "_c"), schema)
+    # Writing the slices fixes their task ids, so later passes see one consistent order.
+    path = fresh_dir(spark, "scratch", "ranks")
+    local.write.parquet(path)
+    sliced = spark.read.parquet(path)
+    totals = sliced.groupBy("_pid", *keys).agg(F.max("_lcum").alias("_t"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *keys, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"),
+                            F.sum("_t").over(Window.partitionBy(*keys)).alias("_m"))
+    return (sliced.join(offsets, ["_pid", *keys])
+                  .select(*keys, value, "_c", (F.col("_off") + F.col("_lcum")).alias("_cum"), "_m"))
+
+
 def _small(df: DataFrame, limit: int = 100_000) -> bool:
     return df.limit(limit + 1).count() <= limit
 

@@ -31,7 +31,12 @@ def test_grouped_quartiles_average_rule(spark):
     assert not any(math.isnan(x) for x in out["a"])
 
 
-def test_grouped_describe_splits_a_hot_group_across_tasks(spark):
+import pytest
+
+
+@pytest.mark.parametrize("window_limit", [quantiles.WINDOW_LIMIT, 100])
+def test_grouped_describe_splits_a_hot_group_across_tasks(spark, monkeypatch, window_limit):
+    monkeypatch.setattr(quantiles, "WINDOW_LIMIT", window_limit)
     import statistics
 
     rnd = random.Random(3)
@@ -48,6 +53,6 @@ def test_grouped_describe_splits_a_hot_group_across_tasks(spark):
         return (hot[int(k) - 1] + hot[int(k)]) / 2 if (p * m) % 4 == 0 else hot[math.ceil(k) - 1]
 
     assert (out["hot"]["p25"], out["hot"]["median"], out["hot"]["p75"]) == (q(1), q(2), q(3))
-    assert out["hot"]["stddev"] == __import__("pytest").approx(statistics.stdev(hot), rel=1e-12)
+    assert out["hot"]["stddev"] == pytest.approx(statistics.stdev(hot), rel=1e-12)
     assert (out["cold"]["n"], out["cold"]["n_miss"], out["cold"]["p25"], out["cold"]["median"]) == (4, 1, 1.5, 2.5)
     assert out["empty"]["n"] == 0 and out["empty"]["p25"] is None and out["empty"]["mean"] is None
