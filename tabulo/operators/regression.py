@@ -336,12 +336,16 @@ def fit_ols_by(df: DataFrame, label: str, features: list[str], by: list[str]) ->
 
 
 def encode_factor(df: DataFrame, column: str, levels: list[str], name: str | None = None) -> tuple[DataFrame, list[str]]:
-    """Indicator columns for every level but the first (the baseline)."""
+    """Indicator columns for every level but the first (the baseline).
+
+    A value that is NULL or not among ``levels`` (a level unseen when the model was fitted)
+    gives NULL indicators, so it is left out of a fit and scores NULL.
+    """
     names = []
+    known = F.col(column).isin(*levels)
     for lvl in levels[1:]:
         ind = f"{name or column}_{lvl}"
-        df = df.withColumn(ind, F.when(F.col(column).isNull(), None)
-                           .otherwise((F.col(column) == lvl).cast("double")))
+        df = df.withColumn(ind, F.when(known, (F.col(column) == lvl).cast("double")))
         names.append(ind)
     return df, names
 

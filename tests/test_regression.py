@@ -138,3 +138,16 @@ def test_holdout_outliers_match_brute_force(spark, sf001):
     want = sorted(pdf.loc[(pdf["residual"] / m.sigma).abs() > 3.0, "run_id"])
     got = sorted(r["run_id"] for r in cars.car_mpg_holdout_outliers(spark, sf001).collect())
     assert got == want and len(got) > 0
+
+
+def test_missing_cells_are_left_out_and_unseen_levels_score_null(spark, mini):
+    df, ind = mini
+    extra = spark.createDataFrame([(9, None, "F", 1.0), (10, float("nan"), "M", 2.0), (11, 3.0, "M", None)],
+                                  "id int, x double, g string, y double")
+    extra, _ = regression.encode_factor(extra, "g", ["F", "M"])
+    m = regression.fit_ols(df.unionByName(extra), "y", ["x", *ind])
+    assert m.n == 8 and m.estimates == pytest.approx((-0.25, 2.5, 4.0))
+    new = spark.createDataFrame([(1.0, "X"), (1.0, "M"), (None, "M")], "x double, g string")
+    new, _ = regression.encode_factor(new, "g", ["F", "M"])
+    scores = [r["P_y"] for r in m.score(new).collect()]
+    assert scores[0] is None and scores[1] == pytest.approx(-0.25 + 2.5 + 4.0) and scores[2] is None
