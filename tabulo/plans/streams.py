@@ -28,9 +28,9 @@ def model_mileage_stream(spark: SparkSession, base_dir: str, work: str | None =
     """Per-model run counts and mean mileage kept as streaming state."""
     work = work or fresh_dir(spark, "streams", "model_mileage")
     q = runs.model_mileage_state(runs.read_runs_stream(spark, base_dir, max_files_per_trigger=max_files_per_trigger),
-                                 f"{work}/changelog", f"{work}/checkpoint")
+                                 f"{work}/state", f"{work}/checkpoint")
     q.awaitTermination()
-    return runs.current_model_mileage(spark, f"{work}/changelog")
+    return runs.current_model_mileage(spark, f"{work}/state")
 
 
 def script_grep_stream(spark: SparkSession, base_dir: str, work: str | None = None,

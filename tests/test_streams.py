@@ -31,17 +31,24 @@ def test_dedupe_stream_restart(spark, sf001):
     assert out.count() == out.select("run_id").distinct().count() == cars.car_runs_row_count(spark, sf001).collect()[0]["n_runs"]
 
 
-def test_model_stream_restart_matches_batch(spark, sf001):
+import pytest
+
+
+@pytest.mark.parametrize("snapshot_every", [20, 2])
+def test_model_stream_restart_matches_batch(spark, sf001, snapshot_every):
     work = tempfile.mkdtemp(prefix="tabulo-stream-")
     import shutil
     _split_input(spark, sf001, f"{work}/all", 3)
     src = f"{work}/in"
     shutil.copytree(f"{work}/all/car_runs_0.parquet", f"{src}/car_runs_0.parquet")
-    runs.model_mileage_state(runs.read_runs_stream(spark, src), f"{work}/log", f"{work}/ck").awaitTermination()
+    runs.model_mileage_state(runs.read_runs_stream(spark, src), f"{work}/log", f"{work}/ck",
+                             snapshot_every=snapshot_every).awaitTermination()
     for i in (1, 2):
         shutil.copytree(f"{work}/all/car_runs_{i}.parquet", f"{src}/car_runs_{i}.parquet")
     runs.model_mileage_state(runs.read_runs_stream(spark, src, max_files_per_trigger=1),
-                             f"{work}/log", f"{work}/ck").awaitTermination()
+                             f"{work}/log", f"{work}/ck", snapshot_every=snapshot_every).awaitTermination()
+    if snapshot_every == 2:
+        assert runs._complete_folders(spark, f"{work}/log/snapshot", "upto=") == [1]
     got = {r["model"]: (r["runs"], r["mpg_n"]) for r in runs.current_model_mileage(spark, f"{work}/log").collect()}
     keyed = cars._keyed_runs(spark, sf001)
     want = {r["model"]: (r["runs"], r["mpg_n"]) for r in keyed.groupBy("model").agg(
