@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulo.functions.numeric import col
@@ -80,8 +80,13 @@ def format_fraction(n: str | Column, d: str | Column) -> Column:
     return F.when(n.isNotNull() & d.isNotNull() & (n >= 0) & (d > 0), F.coalesce(single, composed))
 
 
-def reduce_fraction(n: str | Column, d: str | Column) -> tuple[Column, Column, Column]:
-    """``(g, n/g, d/g)`` with ``g = gcd(|n|, |d|)``; the reduced parts are NULL when g is 0."""
-    g = gcd(n, d)
-    nz = F.when(g != 0, g)
-    return g, F.call_function("div", col(n).cast("bigint"), nz), F.call_function("div", col(d).cast("bigint"), nz)
+def reduce_fraction(df: DataFrame, n: str, d: str, g_col: str = "g", n_col: str = "n_red",
+                    d_col: str = "d_red") -> DataFrame:
+    """Add ``g = gcd(|n|, |d|)`` and the reduced parts ``n/g`` and ``d/g`` (NULL when g is 0).
+
+    The fold runs once per row: ``g`` is its own column and the divisions reference it.
+    """
+    out = df.withColumn(g_col, gcd(n, d))
+    nz = F.when(F.col(g_col) != 0, F.col(g_col))
+    return out.withColumns({n_col: F.call_function("div", F.col(n).cast("bigint"), nz),
+                            d_col: F.call_function("div", F.col(d).cast("bigint"), nz)})

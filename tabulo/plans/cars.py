@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulo.functions.numeric import all_present, clean, present, safe_ratio
+from tabulo.functions.numeric import present, safe_ratio
 from tabulo.functions.text import normalised_key
 from tabulo.operators import profile, regression, trends
 from tabulo.operators.dedupe import distinct_by, with_copy_count

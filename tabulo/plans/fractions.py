@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulo.functions.fractions import fraction_key, format_fraction, gcd, ratio, reduce_fraction
+from tabulo.functions.fractions import fraction_key, format_fraction, ratio, reduce_fraction
 from tabulo.functions.text import byte_length, char_length
 from tabulo.operators import glyphs, profile
 from tabulo.sources import catalog, delimited, textfiles
@@ -43,11 +43,8 @@ def glyph_map_validate(spark: SparkSession, base_dir: str, namespace: str = FRAC
 
 def quantity_gcd(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(qty_id, g, numer_red, denom_red, is_reduced)``, exact in 64-bit integers."""
-    q = quantities(spark, base_dir).withColumn("g", gcd("numer", "denom"))
-    nz = F.when(F.col("g") != 0, F.col("g"))
-    return q.select("qty_id", "g", F.call_function("div", F.col("numer"), nz).alias("numer_red"),
-                    F.call_function("div", F.col("denom"), nz).alias("denom_red"),
-                    (F.col("g") == 1).alias("is_reduced"))
+    q = reduce_fraction(quantities(spark, base_dir), "numer", "denom", "g", "numer_red", "denom_red")
+    return q.select("qty_id", "g", "numer_red", "denom_red", (F.col("g") == 1).alias("is_reduced"))
 
 
 def quantity_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,9 +81,7 @@ def quantity_unicode_render(spark: SparkSession, base_dir: str) -> DataFrame:
     q = quantities(spark, base_dir)
     ok = F.col("numer").isNotNull() & F.col("denom").isNotNull() & (F.col("numer") >= 0) & (F.col("denom") > 0)
     # The gcd fold is computed once per row, in its own column, and then referenced.
-    reduced = q.where(ok).withColumn("_g", gcd("numer", "denom")).select(
-        "qty_id", F.call_function("div", F.col("numer"), F.col("_g")).alias("_n"),
-        F.call_function("div", F.col("denom"), F.col("_g")).alias("_d"))
+    reduced = reduce_fraction(q.where(ok), "numer", "denom", "_g", "_n", "_d")
     spelled = reduced.select("qty_id", format_fraction("_n", "_d").alias("f"))
     rejected = q.where(~ok | ok.isNull()).select("qty_id", F.lit(None).cast("string").alias("f"))
     return glyphs.with_measures(spelled.unionByName(rejected))

@@ -4,7 +4,6 @@ import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tabulo.functions.fractions import format_fraction, gcd
 from tabulo.operators import glyphs
