@@ -236,7 +236,7 @@ def car_model_describe(spark: SparkSession, base_dir: str) -> DataFrame:
 def car_mpg_quantiles_by_model_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sketch-based mileage quartiles per model: ``(model, n, p25, median, p75)``."""
     runs = _keyed_runs(spark, base_dir).where(present("mpg"))
-    q = F.percentile_approx("mpg", [0.25, 0.5, 0.75], 10_000)
+    q = F.percentile_approx("mpg", [0.25, 0.5, 0.75], profile.SKETCH_ACCURACY)
     return runs.groupBy("model").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "model", "n", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("p75"))
 
@@ -452,7 +452,7 @@ FROM ({_DISTINCT_RUNS}) GROUP BY 1
 """
 
 
-def _describe_sql(source: str, variables: list[str], group: str | None = None) -> str:
+def describe_sql(source: str, variables: list[str], group: str | None = None) -> str:
     """Exact summary statistics per variable (and group) with the averaging quartile rule."""
     g_sel = f"{group}, " if group else ""
     unions = " UNION ALL ".join(
@@ -478,11 +478,11 @@ FROM agg
 """
 
 
-DESCRIBE_SQL = _describe_sql(_DISTINCT_RUNS, list(CAR_MEASURES))
+DESCRIBE_SQL = describe_sql(_DISTINCT_RUNS, list(CAR_MEASURES))
 
 _MODEL_KEY = "lower(regexp_replace(trim(model), ' {2,}', ' ', 'g'))"
 
-MODEL_DESCRIBE_SQL = ("SELECT * EXCLUDE (variable) FROM (" + _describe_sql(
+MODEL_DESCRIBE_SQL = ("SELECT * EXCLUDE (variable) FROM (" + describe_sql(
     f"SELECT {_MODEL_KEY} AS model_key, mpg FROM ({_DISTINCT_RUNS}) WHERE model IS NOT NULL",
     ["mpg"], "model_key") + ")").replace("model_key", "model")
 
@@ -499,7 +499,7 @@ FROM p GROUP BY model
 """
 
 
-def _corr_sql(source: str, variables: list[str]) -> str:
+def corr_sql(source: str, variables: list[str]) -> str:
     unions = " UNION ALL ".join(
         f"SELECT run_id, '{v}' AS name, CASE WHEN isnan({v}) THEN NULL ELSE {v} END AS value FROM src"
         for v in variables)
@@ -521,10 +521,10 @@ FROM grid g LEFT JOIN stats s ON g.x = s.x AND g.y = s.y
 """
 
 
-CORR_MATRIX_SQL = _corr_sql(_DISTINCT_RUNS, CORR_MEASURES)
+CORR_MATRIX_SQL = corr_sql(_DISTINCT_RUNS, CORR_MEASURES)
 
 
-def _heatmap_sql(source: str, x: str, y: str, x_bins: int, y_bins: int) -> str:
+def heatmap_sql(source: str, x: str, y: str, x_bins: int, y_bins: int) -> str:
     return f"""
 WITH v AS (SELECT {x} AS x, {y} AS y FROM ({source})
            WHERE {x} IS NOT NULL AND NOT isnan({x}) AND {y} IS NOT NULL AND NOT isnan({y})),
@@ -544,7 +544,7 @@ FROM c GROUP BY ALL
 """
 
 
-SCRATCH_HEATMAP_SQL = _heatmap_sql("SELECT * FROM car_runs", "mpg", "cyl", 20, 5)
+SCRATCH_HEATMAP_SQL = heatmap_sql("SELECT * FROM car_runs", "mpg", "cyl", 20, 5)
 
 INGEST_VALIDATE_SQL = f"""
 SELECT * FROM ({_DISTINCT_RUNS})
@@ -572,6 +572,6 @@ FROM ({_DISTINCT_RUNS}) WHERE model IS NOT NULL GROUP BY 1
 
 SCAN_SQL = "SELECT * FROM car_runs"
 
-LAB_PROFILE_SQL = ("SELECT * EXCLUDE (variable) FROM (" + _describe_sql(
+LAB_PROFILE_SQL = ("SELECT * EXCLUDE (variable) FROM (" + describe_sql(
     f"SELECT upper(regexp_replace(trim(lab), ' {{2,}}', ' ', 'g')) AS lab_key, mpg FROM ({_DISTINCT_RUNS})",
     ["mpg"], "lab_key") + ")").replace("lab_key", "lab")

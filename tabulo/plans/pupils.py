@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabulo.functions.numeric import all_present
 from tabulo.functions.text import byte_length, char_length, edge_blanks, sex_group
 from tabulo.operators import profile, regression, trends
-from tabulo.plans.cars import _describe_sql, _heatmap_sql
+from tabulo.plans.cars import describe_sql, heatmap_sql
 from tabulo.sources import catalog, jdbc
 from tabulo.sources.tables import PUPILS, read_table
 
@@ -179,9 +179,9 @@ def pupil_trend_bootstrap_band(spark: SparkSession, base_dir: str, replicates: i
 
 _SEX = "CASE WHEN upper(trim(sex)) IN ('F', 'M') THEN upper(trim(sex)) END"
 
-PROFILE_SQL = _describe_sql("SELECT * FROM pupils", PUPIL_MEASURES)
+PROFILE_SQL = describe_sql("SELECT * FROM pupils", PUPIL_MEASURES)
 
-HEIGHT_WEIGHT_HEATMAP_SQL = _heatmap_sql("SELECT * FROM pupils", "height", "weight", 10, 10)
+HEIGHT_WEIGHT_HEATMAP_SQL = heatmap_sql("SELECT * FROM pupils", "height", "weight", 10, 10)
 
 TREND_BY_SEX_SQL = f"""
 WITH p AS (SELECT {_SEX} AS sex, height AS x, weight AS y FROM pupils

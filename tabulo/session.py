@@ -54,9 +54,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
     Pandas functions defined here are pickled by reference, so executors must be able
-    to import ``tabulo``; the package is zipped and added with ``addPyFile``, which
-    Spark copies to every executor.
+    to import ``tabulo``. The package is zipped in memory, written to the shared work
+    folder and added with ``addPyFile``, which makes every executor fetch it.
     """
+    import io
     import os
     import zipfile
 
@@ -65,13 +66,20 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="tabulo-pyfiles-")
-    archive = os.path.join(out_dir, "tabulo.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(archive)
+    target = fresh_dir(spark, "pyfiles", "tabulo") + "/tabulo.zip"
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(path.toString())
     _SHIPPED.add(app)
