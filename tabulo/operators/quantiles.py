@@ -2,11 +2,11 @@
 
 Two strategies, both without a global sort and without moving a column to one task:
 
-* ``grouped_quartiles``: per group, count each distinct value (partial aggregation
+* ``grouped_describe``: per group, count each distinct value (partial aggregation
   collapses repeats before the shuffle), then a running count over the group's
-  sorted distinct values gives every rank. A group's distinct values share one
-  task; the window operator spills to disk, and the approximate variant exists for
-  groups whose distinct values are too many for one task.
+  sorted distinct values gives every rank. Narrow groups use a window per group;
+  a group with more distinct values than one task should hold is range partitioned
+  into slices whose offsets come from a small table of per-slice totals.
 * ``order_statistics``: the k-th smallest values of one column. An approximate
   quantile sketch (mergeable, partial aggregation) brackets each target rank; the
   rows inside the bracket are counted and the bracket is narrowed until it is small
@@ -37,24 +37,6 @@ def quartile_rank_exprs(m: Column, q: int) -> tuple[Column, Column]:
     return F.when(whole, k).otherwise(kc), F.when(whole, k + 1).otherwise(kc)
 
 
-def grouped_quartiles(values: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
-    """``(*keys, p25, median, p75)`` over non-NULL ``value``; quartiles average at ties of rank."""
-    counts = (values.where(F.col(value).isNotNull())
-                    .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
-    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    ranked = counts.select(*keys, value,
-                           F.sum("_c").over(running).alias("_cum"),
-                           F.sum("_c").over(whole).alias("_m"))
-    aggs = []
-    for q, name in ((1, "p25"), (2, "median"), (3, "p75")):
-        t1, t2 = quartile_rank_exprs(F.col("_m"), q)
-        v1 = F.min(F.when(F.col("_cum") >= t1, F.col(value)))
-        v2 = F.min(F.when(F.col("_cum") >= t2, F.col(value)))
-        aggs.append(F.when(F.first(t1) == F.first(t2), v1).otherwise((v1 + v2) / 2).alias(name))
-    return ranked.groupBy(*keys).agg(*aggs)
-
-
 def _local_running_counts(keys: list[str], count_col: str):
     """Per partition (sorted by keys and value): the running count within each group, and the
     partition's id. Groups run on across Arrow batches, so the running count is carried."""

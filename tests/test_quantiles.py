@@ -3,6 +3,8 @@
 import math
 import random
 
+import pytest
+
 from tabulo.operators import quantiles
 
 
@@ -22,18 +24,17 @@ def test_linear_quantiles_interpolate(spark):
     assert quantiles.linear_quantiles(df, "v", [0.0, 0.25, 0.5, 1.0]) == [1.0, 1.75, 2.5, 4.0]
 
 
-def test_grouped_quartiles_average_rule(spark):
+@pytest.mark.parametrize("window_limit", [quantiles.WINDOW_LIMIT, 1])
+def test_grouped_quartiles_average_rule(spark, monkeypatch, window_limit):
+    monkeypatch.setattr(quantiles, "WINDOW_LIMIT", window_limit)
     rows = [("a", float(y)) for y in (3, 4, 8, 9, 6, 9, 10, 15)] + [("b", 1.0), ("b", 2.0), ("b", 3.0)]
     df = spark.createDataFrame(rows, "g string, value double")
-    out = {r["g"]: (r["p25"], r["median"], r["p75"]) for r in quantiles.grouped_quartiles(df, ["g"]).collect()}
+    out = {r["g"]: (r["p25"], r["median"], r["p75"]) for r in quantiles.grouped_describe(df, ["g"]).collect()}
     assert out["a"] == (5.0, 8.5, 9.5)
     assert out["b"] == (1.0, 2.0, 3.0)
     assert not any(math.isnan(x) for x in out["a"])
 
 
-import pytest
-
-
 @pytest.mark.parametrize("window_limit", [quantiles.WINDOW_LIMIT, 100])
 def test_grouped_describe_splits_a_hot_group_across_tasks(spark, monkeypatch, window_limit):
     monkeypatch.setattr(quantiles, "WINDOW_LIMIT", window_limit)
