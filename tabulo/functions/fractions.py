@@ -3,7 +3,9 @@
 Spark SQL has no ``gcd``; Euclid's algorithm runs as an ``aggregate`` fold over a
 bounded sequence. By Lamé's theorem the number of steps is below
 ``log_phi(sqrt(5) * min(a, b)) + 2``, at most 92 for 64-bit values, and each row
-folds only as many steps as its smaller value needs.
+folds only as many steps as its smaller value needs. The fold is interpreted, so
+``with_gcd`` first runs a fixed number of steps as plain projections (inside
+generated code) and leaves the fold to the rows that still need more.
 """
 
 from __future__ import annotations
@@ -52,6 +54,28 @@ def is_coprime(a: str | Column, b: str | Column) -> Column:
     return gcd(a, b) == 1
 
 
+# Euclid steps run as projections before the fold: every pair whose smaller value is
+# below the 18th Fibonacci number (2,584) is finished within them.
+UNROLLED_STEPS = 16
+
+
+def with_gcd(df: DataFrame, a: str | Column, b: str | Column, out: str = "g") -> DataFrame:
+    """Add ``out = gcd(|a|, |b|)`` (as ``gcd``), running the first Euclid steps in generated code.
+
+    Each step is its own projection of two columns, so no expression is repeated; the
+    interpreted fold only runs for rows whose remainder is still non-zero after them.
+    ``out`` comes from exploding a one-element array: a filter on it then stays above
+    the steps instead of being pushed down with every step's definition copied into it.
+    """
+    cur = df.withColumns({"_gx": F.abs(col(a).cast("bigint")), "_gy": F.abs(col(b).cast("bigint"))})
+    x, y = F.col("_gx"), F.col("_gy")
+    for _ in range(UNROLLED_STEPS):
+        done = y == 0
+        cur = cur.withColumns({"_gx": F.when(done, x).otherwise(y), "_gy": F.when(done, y).otherwise(x % y)})
+    result = F.when(y == 0, x).otherwise(gcd(x, y))
+    return cur.select("*", F.explode(F.array(result)).alias(out)).drop("_gx", "_gy")
+
+
 def ratio(n: str | Column, d: str | Column) -> Column:
     """``n / d`` as a double (true division); NULL when either is NULL or ``d`` is 0."""
     den = col(d).cast("double")
@@ -84,9 +108,9 @@ def reduce_fraction(df: DataFrame, n: str, d: str, g_col: str = "g", n_col: str
                     d_col: str = "d_red") -> DataFrame:
     """Add ``g = gcd(|n|, |d|)`` and the reduced parts ``n/g`` and ``d/g`` (NULL when g is 0).
 
-    The fold runs once per row: ``g`` is its own column and the divisions reference it.
+    ``g`` is computed once per row, in its own column, and the divisions reference it.
     """
-    out = df.withColumn(g_col, gcd(n, d))
+    out = with_gcd(df, n, d, g_col)
     nz = F.when(F.col(g_col) != 0, F.col(g_col))
     return out.withColumns({n_col: F.call_function("div", F.col(n).cast("bigint"), nz),
                             d_col: F.call_function("div", F.col(d).cast("bigint"), nz)})

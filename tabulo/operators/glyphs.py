@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulo.functions.fractions import fraction_key, is_coprime, ratio
+from tabulo.functions.fractions import fraction_key, ratio, with_gcd
 from tabulo.functions.numeric import col
 from tabulo.functions.text import FRACTION_SLASH, byte_length, char_index, char_length
 
@@ -152,12 +152,30 @@ def spell_fractions(df: DataFrame, glyph_map: DataFrame, n: str = "n", d: str =
     return out.drop("_sup", "_sub")
 
 
+def fraction_pairs(spark: SparkSession, max_denominator: int, partitions: int | None = None) -> DataFrame:
+    """Every ``(n, d)`` with ``1 <= n < d <= D``, generated on the executors in even slices.
+
+    Pairs are numbered in order of ``d`` then ``n``; the ``d - 1`` pairs of denominator
+    ``d`` start at index ``(d - 1)(d - 2) / 2``, so index ``i`` maps back to
+    ``k = d - 1 = floor((1 + sqrt(1 + 8i)) / 2)`` (corrected by one where the square root
+    rounds). Numbering by pair rather than by denominator keeps every task the same
+    size, although larger denominators have more numerators.
+    """
+    total = max_denominator * (max_denominator - 1) // 2
+    i = F.col("id")
+    k0 = F.floor((F.sqrt(i * 8 + 1) + 1) / 2).cast("bigint")
+    k1 = F.when(k0 * (k0 - 1) > i * 2, k0 - 1).otherwise(k0)
+    k = F.when((k1 + 1) * k1 <= i * 2, k1 + 1).otherwise(k1)
+    first = F.shiftright(F.col("_k") * (F.col("_k") - 1), 1)
+    return (spark.range(0, total, numPartitions=partitions).withColumn("_k", k)
+                 .select((i - first + 1).alias("n"), (F.col("_k") + 1).alias("d")))
+
+
 def reduced_fractions(spark: SparkSession, max_denominator: int = 12,
                       partitions: int | None = None) -> DataFrame:
     """All reduced ``n/d`` with ``1 <= n < d <= D``: ``(r, n, d)``, generated on the executors."""
-    ds = spark.range(2, max_denominator + 1, numPartitions=partitions).select(F.col("id").alias("d"))
-    pairs = ds.select(F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("d") - 1)).alias("n"), "d")
-    return pairs.where(is_coprime("n", "d")).select(ratio("n", "d").alias("r"), "n", "d")
+    pairs = with_gcd(fraction_pairs(spark, max_denominator, partitions), "n", "d", "_g")
+    return pairs.where(F.col("_g") == 1).select(ratio("n", "d").alias("r"), "n", "d")
 
 
 def with_measures(df: DataFrame, f: str = "f") -> DataFrame:

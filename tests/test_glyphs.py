@@ -5,7 +5,7 @@ import math
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabulo.functions.fractions import format_fraction, gcd
+from tabulo.functions.fractions import format_fraction, gcd, with_gcd
 from tabulo.operators import glyphs
 from tabulo.plans import fractions
 
@@ -35,6 +35,30 @@ def test_gcd_matches_python(spark, pairs):
     assert got == [math.gcd(a, b) for a, b in pairs]
 
 
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-2**62, 2**62), st.integers(-3000, 3000)),
+                          st.one_of(st.none(), st.integers(-2**62, 2**62), st.integers(-3000, 3000))),
+                min_size=1, max_size=30))
+def test_with_gcd_matches_python(spark, pairs):
+    df = spark.createDataFrame(list(enumerate(pairs)), "i long, p struct<a: long, b: long>").select("i", "p.*")
+    got = {r["i"]: r["g"] for r in with_gcd(df, "a", "b").collect()}
+    want = {i: None if a is None or b is None else math.gcd(a, b) for i, (a, b) in enumerate(pairs)}
+    assert got == want
+    # A filter on the result must plan without copying the unrolled steps into it.
+    ones = {r["i"] for r in with_gcd(df, "a", "b").where("g = 1").collect()}
+    assert ones == {i for i, g in want.items() if g == 1}
+
+
+def test_fraction_pairs_exact_and_even(spark):
+    for top in (2, 3, 12, 301):
+        got = sorted(tuple(r) for r in glyphs.fraction_pairs(spark, top, 3).collect())
+        assert got == sorted((n, d) for d in range(2, top + 1) for n in range(1, d))
+        red = sorted((r["n"], r["d"]) for r in glyphs.reduced_fractions(spark, top, 3).collect())
+        assert red == sorted((n, d) for d in range(2, top + 1) for n in range(1, d) if math.gcd(n, d) == 1)
+    sizes = glyphs.fraction_pairs(spark, 2000, 8).rdd.glom().map(len).collect()
+    assert max(sizes) - min(sizes) <= 1
+
+
 def test_gcd_worst_case_fibonacci(spark):
     a, b = 1, 1
     while b < 2**62:
