@@ -80,11 +80,11 @@ def quantity_unicode_render(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each quantity reduced, then spelled with the built-in glyphs: ``(qty_id, f, bl, ul, xs)``."""
     q = quantities(spark, base_dir)
     ok = F.col("numer").isNotNull() & F.col("denom").isNotNull() & (F.col("numer") >= 0) & (F.col("denom") > 0)
-    # The gcd fold is computed once per row, in its own column, and then referenced.
-    reduced = reduce_fraction(q.where(ok), "numer", "denom", "_g", "_n", "_d")
-    spelled = reduced.select("qty_id", format_fraction("_n", "_d").alias("f"))
-    rejected = q.where(~ok | ok.isNull()).select("qty_id", F.lit(None).cast("string").alias("f"))
-    return glyphs.with_measures(spelled.unionByName(rejected))
+    # One pass: every row is reduced (gcd once per row, in its own column); rows that are
+    # not a fraction between 0 and infinity keep a NULL spelling.
+    reduced = reduce_fraction(q, "numer", "denom", "_g", "_n", "_d")
+    spelled = reduced.select("qty_id", F.when(ok, format_fraction("_n", "_d")).alias("f"))
+    return glyphs.with_measures(spelled)
 
 
 def reduced_fractions_list(spark: SparkSession, base_dir: str, max_denominator: int = 12) -> DataFrame:
