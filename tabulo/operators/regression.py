@@ -376,3 +376,29 @@ def evaluate(df: DataFrame, actual: str, predicted: str) -> DataFrame:
         (F.lit(1.0) - F.try_divide(sse, F.when(sst != 0, sst))).alias("r2_sse"),
         F.sqrt(F.try_divide(sse, n.cast("double"))).alias("rmse"),
     )
+
+
+def residual_drift(scored: DataFrame, keys: list[str | Column], sigma: float | None,
+                   z_limit: float = 3.0, residual: str = "residual") -> DataFrame:
+    """Per group, how far a model's residuals sit from zero, for monitoring a fitted model.
+
+    ``(*keys, n, n_outliers, mean_residual, sd_residual, drift_z)``. Runs whose residual
+    exceeds ``z_limit`` model sigmas are counted as outliers and left out of the mean and
+    deviation, so a few impossible readings do not pass for drift. ``drift_z`` is the
+    inlier mean in units of its standard error under the model (``sigma / sqrt(m)``);
+    NULL without inliers or without a sigma. Grouping uses partial aggregation, so a
+    group holding most rows costs one partial row per task.
+    """
+    r = F.col(residual)
+    scored = scored.where(present(r))
+    if sigma:
+        outlier = F.abs(r) > F.lit(z_limit * sigma)
+    else:
+        outlier = F.lit(False)
+    inlier = F.when(~outlier, r)
+    out = scored.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(outlier, F.lit(1))).alias("n_outliers"),
+        F.avg(inlier).alias("mean_residual"), F.stddev_samp(inlier).alias("sd_residual"),
+        F.count(inlier).alias("_m"))
+    se = F.lit(sigma) / F.sqrt(F.col("_m").cast("double")) if sigma else F.lit(None).cast("double")
+    return out.withColumn("drift_z", F.when(F.col("_m") > 0, F.col("mean_residual") / se)).drop("_m")

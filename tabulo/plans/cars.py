@@ -309,6 +309,18 @@ def car_mpg_holdout_outliers(spark: SparkSession, base_dir: str, z_limit: float
         F.abs(F.col("z")) > z_limit)
 
 
+def car_lab_drift(spark: SparkSession, base_dir: str, z_limit: float = 3.0) -> DataFrame:
+    """Whether a lab drifts over time: holdout residuals of the mileage model per normalised
+    lab code and month of testing, ``(lab, month, n, n_outliers, mean_residual, sd_residual,
+    drift_z)``. Holdout runs give out-of-sample residuals; gross outliers are counted apart."""
+    _, train, holdout = mileage_split(spark, base_dir)
+    model = fit_mileage(train)
+    scored = model.score(holdout, residual=True).where(F.col("tested_at").isNotNull())
+    keys = [lab_key().alias("lab"), F.trunc(F.to_date("tested_at"), "month").alias("month")]
+    out = regression.residual_drift(scored, keys, model.sigma, z_limit)
+    return out.where(F.col("lab").isNotNull())
+
+
 # --------------------------------------------------------- ingest and merge
 INGEST_NAMESPACE = "tabulo_ingest"
 

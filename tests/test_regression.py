@@ -151,3 +151,41 @@ def test_missing_cells_are_left_out_and_unseen_levels_score_null(spark, mini):
     new, _ = regression.encode_factor(new, "g", ["F", "M"])
     scores = [r["P_y"] for r in m.score(new).collect()]
     assert scores[0] is None and scores[1] == pytest.approx(-0.25 + 2.5 + 4.0) and scores[2] is None
+
+
+def test_residual_drift_matches_python(spark):
+    rows = [("A", 1.0), ("A", -0.5), ("A", 9.0), ("A", None), ("B", 0.25), ("B", -6.5), ("C", None)]
+    df = spark.createDataFrame(rows, "g string, residual double")
+    got = {r["g"]: r for r in regression.residual_drift(df, ["g"], sigma=2.0, z_limit=3.0).collect()}
+    assert set(got) == {"A", "B"}
+    a = got["A"]
+    assert (a["n"], a["n_outliers"]) == (3, 1)
+    assert a["mean_residual"] == pytest.approx(0.25) and a["sd_residual"] == pytest.approx(math.sqrt(1.125))
+    assert a["drift_z"] == pytest.approx(0.25 / (2.0 / math.sqrt(2)))
+    b = got["B"]
+    assert (b["n"], b["n_outliers"], b["sd_residual"]) == (2, 1, None)
+    assert b["drift_z"] == pytest.approx(0.25 / 2.0)
+    only_out = spark.createDataFrame([("X", 50.0)], "g string, residual double")
+    x = regression.residual_drift(only_out, ["g"], sigma=2.0).collect()[0]
+    assert (x["n"], x["n_outliers"], x["mean_residual"], x["drift_z"]) == (1, 1, None, None)
+
+
+def test_lab_drift_matches_brute_force(spark, sf001):
+    from tabulo.plans import cars
+    _, train, holdout = cars.mileage_split(spark, sf001)
+    m = cars.fit_mileage(train)
+    pdf = m.score(holdout, residual=True).select("lab", "tested_at", "residual").toPandas()
+    pdf = pdf.dropna(subset=["residual", "tested_at"])
+    pdf["lab"] = pdf["lab"].str.strip().str.replace(r" {2,}", " ", regex=True).str.upper()
+    pdf = pdf.dropna(subset=["lab"])
+    pdf["month"] = pdf["tested_at"].dt.to_period("M").dt.start_time.dt.date
+    got = {(r["lab"], r["month"]): r for r in cars.car_lab_drift(spark, sf001).collect()}
+    assert len(got) == pdf.groupby(["lab", "month"]).ngroups > 0
+    for (lab, month), grp in pdf.groupby(["lab", "month"]):
+        r = got[(lab, month)]
+        out = (grp["residual"] / m.sigma).abs() > 3.0
+        inl = grp.loc[~out, "residual"]
+        assert (r["n"], r["n_outliers"]) == (len(grp), int(out.sum()))
+        if len(inl):
+            assert r["mean_residual"] == pytest.approx(inl.mean(), rel=1e-9, abs=1e-9)
+            assert r["drift_z"] == pytest.approx(inl.mean() / (m.sigma / math.sqrt(len(inl))), rel=1e-9, abs=1e-9)
