@@ -73,7 +73,8 @@ def grouped_describe(values: DataFrame, keys: list[str], value: str = "value") -
     aggregation, and those counts are written to the work folder, so every later pass
     is small. Moments are partial aggregates of the counts (the deviation is two-pass,
     with each group's mean joined back). For the ranks, the largest group's number of
-    distinct values is measured: up to ``WINDOW_LIMIT`` a running window per group is
+    distinct values is bounded (by the table's row count, else measured exactly): up to
+    ``WINDOW_LIMIT`` a running window per group is
     used (one task per group, of proven size); beyond it the counts are range
     partitioned, which splits a large group across many tasks, and a small table of
     per-task group totals gives each slice its offset. No task ever holds more than the
@@ -100,7 +101,10 @@ def grouped_describe(values: DataFrame, keys: list[str], value: str = "value") -
     moments = first.join(spread, keys, "left").withColumn(
         "stddev", F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1)))).drop("_ss")
 
-    widest = first.agg(F.max("_distinct")).collect()[0][0] or 0
+    # The written table's row count (read from file footers) bounds every group's distinct
+    # values; only above the limit is the widest group measured exactly.
+    total = counts.count()
+    widest = total if total <= WINDOW_LIMIT else (first.agg(F.max("_distinct")).collect()[0][0] or 0)
     present_counts = counts.where(v.isNotNull())
     if widest <= WINDOW_LIMIT:
         running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding,
