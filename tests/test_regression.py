@@ -170,16 +170,20 @@ def test_residual_drift_matches_python(spark):
     assert (x["n"], x["n_outliers"], x["mean_residual"], x["drift_z"]) == (1, 1, None, None)
 
 
-def test_lab_drift_matches_brute_force(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_lab_drift_matches_brute_force(spark, sf001, tables):
+    import os
+
     from tabulo.plans import cars
-    _, train, holdout = cars.mileage_split(spark, sf001)
+    base = os.path.join(os.path.dirname(sf001.rstrip("/")), tables)
+    _, train, holdout = cars.mileage_split(spark, base)
     m = cars.fit_mileage(train)
     pdf = m.score(holdout, residual=True).select("lab", "tested_at", "residual").toPandas()
     pdf = pdf.dropna(subset=["residual", "tested_at"])
     pdf["lab"] = pdf["lab"].str.strip().str.replace(r" {2,}", " ", regex=True).str.upper()
     pdf = pdf.dropna(subset=["lab"])
     pdf["month"] = pdf["tested_at"].dt.to_period("M").dt.start_time.dt.date
-    got = {(r["lab"], r["month"]): r for r in cars.car_lab_drift(spark, sf001).collect()}
+    got = {(r["lab"], r["month"]): r for r in cars.car_lab_drift(spark, base).collect()}
     assert len(got) == pdf.groupby(["lab", "month"]).ngroups > 0
     for (lab, month), grp in pdf.groupby(["lab", "month"]):
         r = got[(lab, month)]
