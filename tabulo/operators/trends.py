@@ -96,15 +96,22 @@ def poisson_weight(seed: int, replicate: Column, key: Column) -> Column:
     return expr.otherwise(F.lit(13)).cast("double")
 
 
-def replicate(df: DataFrame, key: str, replicates: int, seed: int) -> DataFrame:
-    """Each row once per replicate with its Poisson weight ``_w`` (rows of weight 0 dropped)."""
-    out = df.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
-    out = out.withColumn("_w", poisson_weight(seed, F.col("_b"), F.col(key).cast("string")))
+def replicate(df: DataFrame, key: str, replicates: int, seed: int, with_original: bool = False) -> DataFrame:
+    """Each row once per replicate with its Poisson weight ``_w`` (rows of weight 0 dropped).
+
+    ``with_original`` adds replicate ``-1``, the sample itself (every weight 1), so the
+    point estimate comes out of the same aggregate as the replicates.
+    """
+    first = -1 if with_original else 0
+    out = df.withColumn("_b", F.explode(F.sequence(F.lit(first), F.lit(replicates - 1))))
+    w = poisson_weight(seed, F.col("_b"), F.col(key).cast("string"))
+    out = out.withColumn("_w", F.when(F.col("_b") < 0, F.lit(1.0)).otherwise(w))
     return out.where(F.col("_w") > 0)
 
 
 def weighted_line(reps: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
-    """Weighted least-squares line and squared correlation per ``keys`` (weights ``_w``)."""
+    """Weighted least-squares line and squared correlation per ``keys`` (weights ``_w``):
+    ``(*keys, weight, slope, intercept, r2)``, ``weight`` being the sum of the weights."""
     w = F.col("_w")
     sw, swx, swy = F.sum(w), F.sum(w * F.col(x)), F.sum(w * F.col(y))
     swxx, swyy, swxy = F.sum(w * F.col(x) * F.col(x)), F.sum(w * F.col(y) * F.col(y)), F.sum(w * F.col(x) * F.col(y))
@@ -114,6 +121,6 @@ def weighted_line(reps: DataFrame, keys: list[str], x: str, y: str) -> DataFrame
     cyy = F.col("syy") - F.col("sy") * F.col("sy") / F.col("sw")
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("sw")
     slope = F.try_divide(cxy, F.when(cxx > 0, cxx))
-    return agg.select(*keys, slope.alias("slope"),
+    return agg.select(*keys, F.col("sw").alias("weight"), slope.alias("slope"),
                       ((F.col("sy") - slope * F.col("sx")) / F.col("sw")).alias("intercept"),
                       F.try_divide(cxy * cxy, F.when((cxx > 0) & (cyy > 0), cxx * cyy)).alias("r2"))

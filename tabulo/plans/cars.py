@@ -399,20 +399,21 @@ def car_holdout_r2_bootstrap(spark: SparkSession, base_dir: str, replicates: int
     Every holdout run gets an independent Poisson(1) weight per replicate, computed from a
     hash of (seed, replicate, run_id), so the result does not depend on partitioning.
     Replicate statistics are partial aggregates: no resampled copy is ever materialised.
+    The point estimate is one more replicate with every weight 1, so the holdout runs are
+    scanned once: ``(n, r2_corr, replicates, r2_lower, r2_upper, r2_boot_mean, r2_boot_se)``.
     """
     _, train, holdout = mileage_split(spark, base_dir)
     scored = fit_mileage(train).score(holdout).where(present("mpg") & present("P_mpg")) \
                                .select("run_id", "mpg", "P_mpg")
-    point = regression.evaluate(scored, "mpg", "P_mpg")
-    reps = trends.replicate(scored, "run_id", replicates, seed)
+    reps = trends.replicate(scored, "run_id", replicates, seed, with_original=True)
     per = trends.weighted_line(reps, ["_b"], "P_mpg", "mpg")
-    interval = per.agg(F.count("r2").alias("replicates"),
-                       F.percentile("r2", 0.025).alias("r2_lower"),
-                       F.percentile("r2", 0.975).alias("r2_upper"),
-                       F.avg("r2").alias("r2_boot_mean"), F.stddev_samp("r2").alias("r2_boot_se"))
-    # Both sides hold exactly one row.
-    return (point.select("n", "r2_corr", F.lit(1).alias("_j"))
-                 .join(interval.withColumn("_j", F.lit(1)), "_j").drop("_j"))
+    boot = F.col("_b") >= 0
+    r2 = F.when(boot, F.col("r2"))
+    return per.agg(F.coalesce(F.max(F.when(~boot, F.col("weight"))), F.lit(0.0)).cast("bigint").alias("n"),
+                   F.max(F.when(~boot, F.col("r2"))).alias("r2_corr"),
+                   F.count(r2).alias("replicates"),
+                   F.percentile(r2, 0.025).alias("r2_lower"), F.percentile(r2, 0.975).alias("r2_upper"),
+                   F.avg(r2).alias("r2_boot_mean"), F.stddev_samp(r2).alias("r2_boot_se"))
 
 
 # ------------------------------------------------------------ reference SQL

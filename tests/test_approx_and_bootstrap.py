@@ -44,3 +44,34 @@ def test_bootstrap_outputs(spark, sf001):
     assert row["replicates"] == 100 and 0 <= row["r2_lower"] <= row["r2_upper"] <= 1
     band = pupils.pupil_trend_bootstrap_band(spark, sf001).collect()
     assert len(band) == 200 and all(r["lower"] <= r["upper"] for r in band)
+
+
+def _weighted_r2(g):
+    w, x, y = g["_w"].to_numpy(), g["P_mpg"].to_numpy(), g["mpg"].to_numpy()
+    mx, my = np.average(x, weights=w), np.average(y, weights=w)
+    cxy = (w * (x - mx) * (y - my)).sum()
+    return cxy * cxy / ((w * (x - mx) ** 2).sum() * (w * (y - my) ** 2).sum())
+
+
+def test_r2_bootstrap_matches_numpy(spark, sf001):
+    from tabulo.functions.numeric import present
+    from tabulo.operators import trends
+
+    _, train, holdout = cars.mileage_split(spark, sf001)
+    scored = (cars.fit_mileage(train).score(holdout).where(present("mpg") & present("P_mpg"))
+              .select("run_id", "mpg", "P_mpg"))
+    reps = trends.replicate(scored, "run_id", 100, 42).toPandas()
+    again = trends.replicate(scored.repartition(3), "run_id", 100, 42).toPandas()
+    key = ["_b", "run_id"]
+    assert reps.sort_values(key)["_w"].tolist() == again.sort_values(key)["_w"].tolist()
+    assert abs(reps["_w"].sum() / (100 * scored.count()) - 1.0) < 0.01
+    r2 = np.array([_weighted_r2(g) for _, g in reps.groupby("_b")])
+    pdf = scored.toPandas()
+    point = np.corrcoef(pdf["mpg"], pdf["P_mpg"])[0, 1] ** 2
+    row = cars.car_holdout_r2_bootstrap(spark, sf001).collect()[0]
+    assert row["n"] == len(pdf) and row["replicates"] == 100
+    assert math.isclose(row["r2_corr"], point, rel_tol=1e-9)
+    assert math.isclose(row["r2_lower"], np.percentile(r2, 2.5), rel_tol=1e-9)
+    assert math.isclose(row["r2_upper"], np.percentile(r2, 97.5), rel_tol=1e-9)
+    assert math.isclose(row["r2_boot_mean"], r2.mean(), rel_tol=1e-9)
+    assert math.isclose(row["r2_boot_se"], r2.std(ddof=1), rel_tol=1e-7)
