@@ -1,4 +1,4 @@
-"""Sketch quartiles meet their rank tolerance; bootstrap outputs are well formed."""
+"""Sketch quartiles meet their rank tolerance; bootstrap outputs match NumPy on the same weights."""
 
 import math
 
@@ -75,3 +75,32 @@ def test_r2_bootstrap_matches_numpy(spark, sf001):
     assert math.isclose(row["r2_upper"], np.percentile(r2, 97.5), rel_tol=1e-9)
     assert math.isclose(row["r2_boot_mean"], r2.mean(), rel_tol=1e-9)
     assert math.isclose(row["r2_boot_se"], r2.std(ddof=1), rel_tol=1e-7)
+
+
+def test_trend_band_matches_numpy(spark, sf001):
+    from tabulo.functions.numeric import all_present
+    from tabulo.operators import trends
+
+    data = pupils._grouped(spark, sf001).where(all_present("height", "weight")).select(
+        "pupil_id", "sex", F.col("height").alias("x"), F.col("weight").alias("y"))
+    reps = trends.replicate(data, "pupil_id", 100, 42).toPandas()
+    plain = data.toPandas()
+    got = {(r["sex"], r["point"]): r for r in pupils.pupil_trend_bootstrap_band(spark, sf001).collect()}
+    for sex, g in plain.groupby("sex"):
+        lo, hi = g["x"].min(), g["x"].max()
+        slope, intercept = np.polyfit(g["x"], g["y"], 1)
+        lines = []
+        for _, r in reps[reps["sex"] == sex].groupby("_b"):
+            w, x, y = r["_w"].to_numpy(), r["x"].to_numpy(), r["y"].to_numpy()
+            mx, my = np.average(x, weights=w), np.average(y, weights=w)
+            b = (w * (x - mx) * (y - my)).sum() / (w * (x - mx) ** 2).sum()
+            lines.append((my - b * mx, b))
+        for point in (0, 37, 99):
+            x = lo + point * (hi - lo) / 99
+            row = got[(sex, point)]
+            yb = [a + b * x for a, b in lines]
+            assert math.isclose(row["x"], x, rel_tol=1e-12)
+            assert math.isclose(row["fit"], intercept + slope * x, rel_tol=1e-9)
+            assert math.isclose(row["lower"], np.percentile(yb, 2.5), rel_tol=1e-9)
+            assert math.isclose(row["upper"], np.percentile(yb, 97.5), rel_tol=1e-9)
+            assert row["replicates"] == 100
