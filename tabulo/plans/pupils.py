@@ -28,7 +28,8 @@ def pupils(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "pupils")
 
 
-def _grouped(spark: SparkSession, base_dir: str) -> DataFrame:
+def pupils_by_sex(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pupils with ``sex`` normalised to ``F`` or ``M``; rows of any other value left out."""
     return pupils(spark, base_dir).withColumn("sex", sex_group("sex")).where(F.col("sex").isNotNull())
 
 
@@ -39,7 +40,7 @@ def pupil_height_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pupil_height_histogram_by_sex(spark: SparkSession, base_dir: str) -> DataFrame:
     """Height histogram per sex, 10 equal-width bins of the group's own range."""
-    return profile.histogram_by(_grouped(spark, base_dir), "height", "sex", 10)
+    return profile.histogram_by(pupils_by_sex(spark, base_dir), "height", "sex", 10)
 
 
 def pupil_height_weight_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,18 +50,18 @@ def pupil_height_weight_heatmap(spark: SparkSession, base_dir: str) -> DataFrame
 
 def pupil_weight_trend_by_sex(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weight on height per sex: ``(sex, n, slope, intercept, r2)``."""
-    return trends.group_trend(_grouped(spark, base_dir), "height", "weight", "sex", "sex")
+    return trends.group_trend(pupils_by_sex(spark, base_dir), "height", "weight", "sex", "sex")
 
 
 def pupil_weight_trend_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fitted weight-on-height lines per sex with 95% confidence bands on 100 heights."""
-    return trends.trend_band(_grouped(spark, base_dir), "height", "weight", "sex", "sex", 100, 0.95)
+    return trends.trend_band(pupils_by_sex(spark, base_dir), "height", "weight", "sex", "sex", 100, 0.95)
 
 
 def pupil_weight_factor_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weight on height and sex (indicator against the first sorted level):
     ``(term, estimate, std_error, t_value, p_value)``."""
-    data = _grouped(spark, base_dir).where(all_present("height", "weight"))
+    data = pupils_by_sex(spark, base_dir).where(all_present("height", "weight"))
     levels = regression.factor_levels(data, "sex")
     data, indicators = regression.encode_factor(data, "sex", levels)
     model = regression.fit_ols(data, "weight", ["height", *indicators])
@@ -117,7 +118,7 @@ def pupil_profile_publish(spark: SparkSession, base_dir: str, namespace: str = P
     descriptions = catalog.describe_table(spark, managed).unionByName(catalog.describe_table(spark, external))
     descriptions.write.mode("overwrite").saveAsTable(f"{namespace}.pupils_tables")
     profile.histogram(spark, df, "height").write.mode("overwrite").saveAsTable(f"{namespace}.pupils_height_hist")
-    trends.group_trend(_grouped(spark, base_dir), "height", "weight", "sex", "sex") \
+    trends.group_trend(pupils_by_sex(spark, base_dir), "height", "weight", "sex", "sex") \
           .write.mode("overwrite").saveAsTable(f"{namespace}.pupils_trend")
     return profile.describe(df, PUPIL_MEASURES)
 
@@ -157,7 +158,7 @@ def pupil_trend_bootstrap_band(spark: SparkSession, base_dir: str, replicates: i
     line is a partial aggregate, and the band is the 2.5% and 97.5% percentile of the
     replicate fits at each grid point (replicates × groups × points rows).
     """
-    data = _grouped(spark, base_dir).where(all_present("height", "weight")).select(
+    data = pupils_by_sex(spark, base_dir).where(all_present("height", "weight")).select(
         "pupil_id", "sex", F.col("height").alias("x"), F.col("weight").alias("y"))
     fit = trends.group_trend(data, "x", "y", "sex", "sex")
     rng = data.groupBy("sex").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))

@@ -81,7 +81,7 @@ def test_trend_band_matches_numpy(spark, sf001):
     from tabulo.functions.numeric import all_present
     from tabulo.operators import trends
 
-    data = pupils._grouped(spark, sf001).where(all_present("height", "weight")).select(
+    data = pupils.pupils_by_sex(spark, sf001).where(all_present("height", "weight")).select(
         "pupil_id", "sex", F.col("height").alias("x"), F.col("weight").alias("y"))
     reps = trends.replicate(data, "pupil_id", 100, 42).toPandas()
     plain = data.toPandas()
