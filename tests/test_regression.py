@@ -193,3 +193,48 @@ def test_lab_drift_matches_brute_force(spark, sf001, tables):
         if len(inl):
             assert r["mean_residual"] == pytest.approx(inl.mean(), rel=1e-9, abs=1e-9)
             assert r["drift_z"] == pytest.approx(inl.mean() / (m.sigma / math.sqrt(len(inl))), rel=1e-9, abs=1e-9)
+
+
+def test_mileage_jobs_match_numpy(spark, sf001):
+    """The registered mileage jobs against a NumPy least-squares fit of the same runs."""
+    from tabulo.plans import cars
+    _, train, holdout = cars.mileage_split(spark, sf001)
+    tr = train.select("mpg", "wt", "hp", "am").toPandas().dropna()
+    X = np.column_stack([np.ones(len(tr)), tr[["wt", "hp", "am"]].to_numpy()])
+    y = tr["mpg"].to_numpy()
+    beta, *_ = np.linalg.lstsq(X, y, rcond=None)
+    resid = y - X @ beta
+    n, p = X.shape
+    sse, sst = float(resid @ resid), float(((y - y.mean()) ** 2).sum())
+    sigma2 = sse / (n - p)
+    se = np.sqrt(np.diag(np.linalg.inv(X.T @ X)) * sigma2)
+
+    coef = {r["term"]: r for r in cars.car_mpg_coefficients(spark, sf001).collect()}
+    for term, b, s in zip([regression.INTERCEPT, "wt", "hp", "am"], beta, se):
+        row = coef[term]
+        assert row["estimate"] == pytest.approx(b, rel=1e-9)
+        assert row["std_error"] == pytest.approx(s, rel=1e-7)
+        assert row["t_value"] == pytest.approx(b / s, rel=1e-7)
+
+    fs = cars.car_mpg_fit_summary(spark, sf001).collect()[0]
+    assert (fs["n"], fs["df_model"], fs["df_resid"]) == (n, p - 1, n - p)
+    assert fs["ss_resid"] == pytest.approx(sse, rel=1e-8)
+    assert fs["r2"] == pytest.approx(1 - sse / sst, rel=1e-8)
+    assert fs["f_value"] == pytest.approx(((sst - sse) / (p - 1)) / (sse / (n - p)), rel=1e-7)
+    qs = np.quantile(resid, [0.0, 0.25, 0.5, 0.75, 1.0])
+    got = [fs[c] for c in ("resid_min", "resid_p25", "resid_median", "resid_p75", "resid_max")]
+    assert got == pytest.approx(list(qs), rel=1e-9, abs=1e-9)
+
+    est = {r["stat"]: r for r in cars.car_mpg_estimates_table(spark, sf001).collect()}
+    assert [est["PARMS"][c] for c in ("intercept", "wt", "hp", "am")] == pytest.approx(list(beta), rel=1e-9)
+    assert [est["STDERR"][c] for c in ("intercept", "wt", "hp", "am")] == pytest.approx(list(se), rel=1e-7)
+    assert est["PARMS"]["rmse"] == pytest.approx(np.sqrt(sigma2), rel=1e-8)
+
+    ho = holdout.select("mpg", "wt", "hp", "am").toPandas().dropna()
+    pred = np.column_stack([np.ones(len(ho)), ho[["wt", "hp", "am"]].to_numpy()]) @ beta
+    a = ho["mpg"].to_numpy()
+    acc = cars.car_mileage_holdout_model(spark, sf001).collect()[0]
+    assert acc["n"] == len(ho)
+    assert acc["r2_corr"] == pytest.approx(np.corrcoef(a, pred)[0, 1] ** 2, rel=1e-8)
+    assert acc["rmse"] == pytest.approx(np.sqrt(((a - pred) ** 2).mean()), rel=1e-8)
+    assert acc["r2_sse"] == pytest.approx(1 - ((a - pred) ** 2).sum() / ((a - a.mean()) ** 2).sum(), rel=1e-8)
