@@ -71,13 +71,13 @@ def grouped_describe(values: DataFrame, keys: list[str], value: str = "value") -
 
     The input is read once: its rows collapse into (group, value) counts by partial
     aggregation, and those counts are written to the work folder, so every later pass
-    is small. Moments are partial aggregates of the counts (the deviation is two-pass,
-    with each group's mean joined back). For the ranks, the largest group's number of
-    distinct values is bounded (by the table's row count, else measured exactly): up to
-    ``WINDOW_LIMIT`` a running window per group is
-    used (one task per group, of proven size); beyond it the counts are range
+    is small. The largest group's number of distinct values is bounded (by the table's
+    row count, else measured exactly). Up to ``WINDOW_LIMIT`` one windowed pass per group
+    gives every statistic (one task per group, of proven size; the deviation is still
+    two-pass, from the group mean the window carries). Beyond it the counts are range
     partitioned, which splits a large group across many tasks, and a small table of
-    per-task group totals gives each slice its offset. No task ever holds more than the
+    per-task group totals gives each slice its offset; moments are then partial
+    aggregates with each group's mean joined back. No task ever holds more than the
     bound.
     """
     from tabulo.session import fresh_dir
@@ -90,39 +90,63 @@ def grouped_describe(values: DataFrame, keys: list[str], value: str = "value") -
     counts.write.parquet(path)
     counts = spark.read.parquet(path)
 
+    # The written table's row count (read from file footers) bounds every group's distinct
+    # values; only above the limit is the widest group measured exactly.
+    total = counts.count()
+    if total > WINDOW_LIMIT:
+        widest = counts.groupBy(*keys).agg(F.count(v).alias("_d")).agg(F.max("_d")).collect()[0][0] or 0
+    else:
+        widest = total
+    if widest <= WINDOW_LIMIT:
+        return _describe_by_window(counts, keys, value)
+
     valid = F.when(v.isNotNull(), F.col("_c"))
     first = counts.groupBy(*keys).agg(
         F.coalesce(F.sum(valid), F.lit(0)).alias("n"),
         F.coalesce(F.sum(F.when(v.isNull(), F.col("_c"))), F.lit(0)).alias("n_miss"),
         F.try_divide(F.sum(valid * v), F.sum(valid).cast("double")).alias("mean"),
-        F.min(v).alias("min"), F.max(v).alias("max"), F.count(v).alias("_distinct"))
+        F.min(v).alias("min"), F.max(v).alias("max"))
     spread = (counts.where(v.isNotNull()).join(first.select(*keys, F.col("mean").alias("_mean")), keys)
                     .groupBy(*keys).agg(F.sum(F.col("_c") * (v - F.col("_mean")) ** 2).alias("_ss")))
     moments = first.join(spread, keys, "left").withColumn(
         "stddev", F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1)))).drop("_ss")
+    quart = _ranked_by_slices(counts.where(v.isNotNull()), keys, value).groupBy(*keys).agg(*_quartile_aggs(v))
+    return moments.join(quart, keys, "left").select(
+        *keys, F.col("n").cast("bigint").alias("n"), F.col("n_miss").cast("bigint").alias("n_miss"),
+        "mean", "stddev", "min", "p25", "median", "p75", "max")
 
-    # The written table's row count (read from file footers) bounds every group's distinct
-    # values; only above the limit is the widest group measured exactly.
-    total = counts.count()
-    widest = total if total <= WINDOW_LIMIT else (first.agg(F.max("_distinct")).collect()[0][0] or 0)
-    present_counts = counts.where(v.isNotNull())
-    if widest <= WINDOW_LIMIT:
-        running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding,
-                                                                       Window.currentRow)
-        ranked = present_counts.select(*keys, value, F.sum("_c").over(running).alias("_cum"),
-                                       F.sum("_c").over(Window.partitionBy(*keys)).alias("_m"))
-    else:
-        ranked = _ranked_by_slices(present_counts, keys, value)
+
+def _quartile_aggs(v: Column) -> list[Column]:
+    """p25, median and p75 from rows carrying ``_cum`` (running count) and ``_m`` (group size)."""
     aggs = []
     for q, name in ((1, "p25"), (2, "median"), (3, "p75")):
         t1, t2 = quartile_rank_exprs(F.col("_m"), q)
         v1 = F.min(F.when(F.col("_cum") >= t1, v))
         v2 = F.min(F.when(F.col("_cum") >= t2, v))
         aggs.append(F.when(F.first(t1) == F.first(t2), v1).otherwise((v1 + v2) / 2).alias(name))
-    quart = ranked.groupBy(*keys).agg(*aggs)
-    return moments.join(quart, keys, "left").select(
-        *keys, F.col("n").cast("bigint").alias("n"), F.col("n_miss").cast("bigint").alias("n_miss"),
-        "mean", "stddev", "min", "p25", "median", "p75", "max")
+    return aggs
+
+
+def _describe_by_window(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """All statistics in one pass over the counts, for groups of bounded width: a whole-group
+    window gives each row its group's size and mean, a running window its rank, and the
+    group's aggregate (on the same partitioning, so no further shuffle) the deviations from
+    that mean, the extremes and the quartiles."""
+    v = F.col(value)
+    valid = F.when(v.isNotNull(), F.col("_c"))
+    group = Window.partitionBy(*keys)
+    running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.select(
+        *keys, value, "_c", F.sum("_cv").over(running).alias("_cum"), F.sum("_cv").over(group).alias("_m"),
+        F.try_divide(F.sum(valid * v).over(group), F.sum(valid).over(group).cast("double")).alias("_mean"))
+    n = F.coalesce(F.sum(valid), F.lit(0))
+    ss = F.sum(valid * (v - F.col("_mean")) ** 2)
+    out = ranked.groupBy(*keys).agg(
+        n.cast("bigint").alias("n"),
+        F.coalesce(F.sum(F.when(v.isNull(), F.col("_c"))), F.lit(0)).cast("bigint").alias("n_miss"),
+        F.max("_mean").alias("mean"), F.when(n > 1, F.sqrt(ss / (n - 1))).alias("stddev"),
+        F.min(v).alias("min"), *_quartile_aggs(v), F.max(v).alias("max"))
+    return out.select(*keys, "n", "n_miss", "mean", "stddev", "min", "p25", "median", "p75", "max")
 
 
 def _ranked_by_slices(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
