@@ -111,16 +111,18 @@ def replicate(df: DataFrame, key: str, replicates: int, seed: int, with_original
 
 def weighted_line(reps: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
     """Weighted least-squares line and squared correlation per ``keys`` (weights ``_w``):
-    ``(*keys, weight, slope, intercept, r2)``, ``weight`` being the sum of the weights."""
+    ``(*keys, weight, x_min, x_max, slope, intercept, r2)``, ``weight`` being the sum of
+    the weights and ``x_min``/``x_max`` the range of ``x`` among rows of positive weight."""
     w = F.col("_w")
     sw, swx, swy = F.sum(w), F.sum(w * F.col(x)), F.sum(w * F.col(y))
     swxx, swyy, swxy = F.sum(w * F.col(x) * F.col(x)), F.sum(w * F.col(y) * F.col(y)), F.sum(w * F.col(x) * F.col(y))
     agg = reps.groupBy(*keys).agg(sw.alias("sw"), swx.alias("sx"), swy.alias("sy"),
-                                  swxx.alias("sxx"), swyy.alias("syy"), swxy.alias("sxy"))
+                                  swxx.alias("sxx"), swyy.alias("syy"), swxy.alias("sxy"),
+                                  F.min(x).alias("x_min"), F.max(x).alias("x_max"))
     cxx = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("sw")
     cyy = F.col("syy") - F.col("sy") * F.col("sy") / F.col("sw")
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("sw")
     slope = F.try_divide(cxy, F.when(cxx > 0, cxx))
-    return agg.select(*keys, F.col("sw").alias("weight"), slope.alias("slope"),
+    return agg.select(*keys, F.col("sw").alias("weight"), "x_min", "x_max", slope.alias("slope"),
                       ((F.col("sy") - slope * F.col("sx")) / F.col("sw")).alias("intercept"),
                       F.try_divide(cxy * cxy, F.when((cxx > 0) & (cyy > 0), cxx * cyy)).alias("r2"))

@@ -13,6 +13,7 @@ from tabulo.functions.numeric import all_present
 from tabulo.functions.text import byte_length, char_length, edge_blanks, sex_group
 from tabulo.operators import profile, regression, trends
 from tabulo.plans.cars import describe_sql, heatmap_sql
+from tabulo.session import ensure_checkpoint_dir
 from tabulo.sources import catalog, jdbc
 from tabulo.sources.tables import PUPILS, read_table
 
@@ -160,19 +161,24 @@ def pupil_trend_bootstrap_band(spark: SparkSession, base_dir: str, replicates: i
     """
     data = pupils_by_sex(spark, base_dir).where(all_present("height", "weight")).select(
         "pupil_id", "sex", F.col("height").alias("x"), F.col("weight").alias("y"))
-    fit = trends.group_trend(data, "x", "y", "sex", "sex")
-    rng = data.groupBy("sex").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    reps = trends.weighted_line(trends.replicate(data, "pupil_id", replicates, seed), ["sex", "_b"], "x", "y")
-    grid = rng.select("sex", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")) \
-              .withColumn("x", F.col("lo") + F.col("point").cast("double") * (F.col("hi") - F.col("lo")) / (points - 1))
-    curves = grid.join(reps, "sex").withColumn("yb", F.col("intercept") + F.col("slope") * F.col("x"))
-    band = curves.groupBy("sex", "point", "x").agg(
+    # Replicate -1 is the sample itself: it gives the fitted line and the height range, so
+    # the pupils are read once. The per-replicate lines are few and feed two branches,
+    # so they are checkpointed.
+    reps = trends.replicate(data, "pupil_id", replicates, seed, with_original=True)
+    ensure_checkpoint_dir(spark)
+    lines = trends.weighted_line(reps, ["sex", "_b"], "x", "y").checkpoint()
+    base = lines.where(F.col("_b") < 0).select("sex", F.col("x_min").alias("lo"), F.col("x_max").alias("hi"),
+                                              F.col("slope").alias("_fs"), F.col("intercept").alias("_fi"))
+    grid = base.select("sex", "lo", "hi", "_fs", "_fi",
+                       F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")) \
+               .withColumn("x", F.col("lo") + F.col("point").cast("double") * (F.col("hi") - F.col("lo")) / (points - 1))
+    boot = lines.where(F.col("_b") >= 0).select("sex", "slope", "intercept")
+    curves = grid.join(boot, "sex").withColumn("yb", F.col("intercept") + F.col("slope") * F.col("x"))
+    band = curves.groupBy("sex", "point", "x", "_fs", "_fi").agg(
         F.percentile("yb", 0.025).alias("lower"), F.percentile("yb", 0.975).alias("upper"),
         F.count("yb").alias("replicates"))
-    return (band.join(fit.select("sex", "slope", "intercept"), "sex")
-                .select("sex", F.col("point").cast("int"), "x",
-                        (F.col("intercept") + F.col("slope") * F.col("x")).alias("fit"),
-                        "lower", "upper", "replicates"))
+    return band.select("sex", F.col("point").cast("int"), "x", (F.col("_fi") + F.col("_fs") * F.col("x")).alias("fit"),
+                       "lower", "upper", "replicates")
 
 
 # ------------------------------------------------------------ reference SQL
