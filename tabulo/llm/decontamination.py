@@ -24,6 +24,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     * Of every 6 consecutive 5-word hashes the smallest is kept, so any 10 shared words share a
       kept hash. Only kept hashes of documents are joined with those of the items.
+    * Hashes are taken of upper-cased text, which costs less than changing A-Z alone and can only add
+      matches; the comparison of windows that follows is exact.
     * Documents with a match are read again: each match is extended to the 10-word windows around
       it, and these are compared with the items' windows word by word.
     * An item of fewer than 10 words is one window; documents then add hashes of that length.
@@ -32,17 +34,18 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     blank texts have no words and match nothing. Items without an id count in ``n_hit`` only.
     Repeated rows are judged alike, each on its own. Other columns are ignored.
     """
-    words = _words(ascii_lower("text"))
-    items = stored(benchmark.select("item_id", words.alias("words")).where("size(words) > 0"), "items")
+    words, folded = _words(ascii_lower("text")), _words(F.upper("text"))
+    items = stored(benchmark.select("item_id", words.alias("words"), folded.alias("folded")).where("size(words) > 0"), "items")
     short = [r[0] for r in items.select(F.size("words").alias("n")).where(F.col("n") < WINDOW_WORDS).distinct().collect()]
-    wanted = stored(items.select(F.explode(_fingerprints(F.col("words"), short)).alias("print")).distinct(), "item-prints")
+    wanted = stored(items.select(F.explode(_fingerprints(F.col("folded"), short)).alias("print")).distinct(), "item-prints")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.md5("text"))
-    prints = stored(docs.select("doc_id", "text_key", let(_words(F.lower("text")), lambda w: F.struct(
+    prints = stored(docs.select("doc_id", "text_key", let(folded, lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), _fingerprints(w, short).alias("prints"))).alias("found"))
         .select("doc_id", "text_key", "found.*"), "document-prints")
     matched = stored(prints.select("text_key", F.explode("prints").alias("print")).join(wanted, "print")
                      .groupBy("text_key").agg(F.collect_set("print").alias("matches")), "matches")
-    windows = docs.join(matched, "text_key").select("text_key", F.explode(let(words, lambda w: _around(w, F.col("matches"), short))).alias("at"))
+    windows = docs.join(matched, "text_key").select("text_key", F.explode(let(words, lambda w: _around(
+        w, folded, F.col("matches"), short))).alias("at"))
     item_windows = stored(items.select("item_id", F.explode(_item_windows(F.col("words"))).alias("window")).distinct(), "item-windows")
     spans = windows.select("text_key", "at.*").join(item_windows, "window").groupBy("text_key").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"),
@@ -79,10 +82,10 @@ def _fingerprints(words: Column, short: list[int]) -> Column:
     return F.array_distinct(F.concat(kept, *[_grams(words, size) for size in short]))
 
 
-def _around(words: Column, matches: Column, short: list[int]) -> Column:
+def _around(words: Column, folded: Column, matches: Column, short: list[int]) -> Column:
     """The windows (first word, end, text) of a document that hold a matching gram."""
     def places(size: int) -> Column:
-        return let(_grams(words, size), lambda grams: F.filter(
+        return let(_grams(folded, size), lambda grams: F.filter(
             indexes(0, F.size(grams) - 1), lambda i: F.array_contains(matches, F.get(grams, i))))
 
     def window(start: Column, size: int) -> Column:
