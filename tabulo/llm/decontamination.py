@@ -11,7 +11,7 @@ from tabulo.llm.stages import stored
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
-_SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
