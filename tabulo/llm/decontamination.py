@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulo.llm.expressions import ascii_lower, indexes, let
+from tabulo.llm.expressions import ascii_lower, indexes, let, split_words
 from tabulo.llm.stages import stored
 
 WINDOW_WORDS = 10
@@ -34,7 +34,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     blank texts have no words and match nothing. Items without an id count in ``n_hit`` only.
     Repeated rows are judged alike, each on its own. Other columns are ignored.
     """
-    words, folded = _words(ascii_lower("text")), _words(F.upper("text"))
+    words, folded = (split_words(t, _SEPARATORS) for t in (ascii_lower("text"), F.upper("text")))
     items = stored(benchmark.select("item_id", words.alias("words"), folded.alias("folded")).where("size(words) > 0"), "items")
     short = [r[0] for r in items.select(F.size("words").alias("n")).where(F.col("n") < WINDOW_WORDS).distinct().collect()]
     wanted = stored(items.select(F.explode(_fingerprints(F.col("folded"), short)).alias("print")).distinct(), "item-prints")
@@ -59,15 +59,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.col("n_hit").isNotNull().alias("contaminated"), F.coalesce("item_ids", none).alias("item_ids"), "text_key")
 
 
-def _words(text: Column) -> Column:
-    """The words of a text in order."""
-    def inner(parts: Column) -> Column:
-        head, tail = (F.element_at(parts, at) == "" for at in (1, -1))
-        count = F.size(parts) - head.cast("int") - tail.cast("int")
-        return F.slice(parts, F.when(head, 2).otherwise(1), F.greatest(count, F.lit(0)))
-    return let(F.split(F.coalesce(text, F.lit("")), _SEPARATORS), inner)
-
-
 def _grams(words: Column, size: int) -> Column:
     """A hash of every run of ``size`` words; runs of other lengths hash differently."""
     return let(F.transform(words, lambda w: F.hash(w)), lambda codes: F.transform(

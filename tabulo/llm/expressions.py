@@ -24,3 +24,12 @@ def indexes(first: Column | int, last: Column | int) -> Column:
     """Whole numbers from ``first`` to ``last``, none if ``last`` is smaller."""
     first, last = (F.lit(x) if isinstance(x, int) else x for x in (first, last))
     return F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+
+
+def split_words(text: Column, separators: str) -> Column:
+    """The words between ``separators`` (a pattern for one or more), in order; none for NULL."""
+    def inner(parts: Column) -> Column:
+        head, tail = (F.element_at(parts, at) == "" for at in (1, -1))
+        count = F.size(parts) - head.cast("int") - tail.cast("int")
+        return F.slice(parts, F.when(head, 2).otherwise(1), F.greatest(count, F.lit(0)))
+    return let(F.split(F.coalesce(text, F.lit("")), separators), inner)
