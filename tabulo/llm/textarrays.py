@@ -18,6 +18,7 @@ SLICE_BYTES = 4_000_000
 
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -83,10 +84,10 @@ class Words:
     bounds: np.ndarray
 
 
-def find_words(texts: TextSlice) -> Words:
-    """Find the words of every text in a slice."""
+def find_words(texts: TextSlice, blank: np.ndarray = _BLANK) -> Words:
+    """Find the words of every text in a slice; ``blank`` says for each byte whether it parts words."""
     size = len(texts.data)
-    inside = ~_BLANK[texts.data]
+    inside = ~blank[texts.data]
     fresh = np.zeros(size + 1, dtype=bool)
     fresh[texts.offsets] = True
     before = np.empty(size, dtype=bool)
