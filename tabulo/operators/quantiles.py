@@ -106,12 +106,12 @@ def grouped_describe(values: DataFrame, keys: list[str], value: str = "value") -
         F.coalesce(F.sum(F.when(v.isNull(), F.col("_c"))), F.lit(0)).alias("n_miss"),
         F.try_divide(F.sum(valid * v), F.sum(valid).cast("double")).alias("mean"),
         F.min(v).alias("min"), F.max(v).alias("max"))
-    spread = (counts.where(v.isNotNull()).join(first.select(*keys, F.col("mean").alias("_mean")), keys)
+    spread = (_joined(counts.where(v.isNotNull()), first.select(*keys, F.col("mean").alias("_mean")), keys)
                     .groupBy(*keys).agg(F.sum(F.col("_c") * (v - F.col("_mean")) ** 2).alias("_ss")))
-    moments = first.join(spread, keys, "left").withColumn(
+    moments = _joined(first, spread, keys, "left").withColumn(
         "stddev", F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1)))).drop("_ss")
     quart = _ranked_by_slices(counts.where(v.isNotNull()), keys, value).groupBy(*keys).agg(*_quartile_aggs(v))
-    return moments.join(quart, keys, "left").select(
+    return _joined(moments, quart, keys, "left").select(
         *keys, F.col("n").cast("bigint").alias("n"), F.col("n_miss").cast("bigint").alias("n_miss"),
         "mean", "stddev", "min", "p25", "median", "p75", "max")
 
@@ -169,21 +169,26 @@ def _ranked_by_slices(counts: DataFrame, keys: list[str], value: str) -> DataFra
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", *keys, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"),
                             F.sum("_t").over(Window.partitionBy(*keys)).alias("_m"))
-    return (sliced.join(offsets, ["_pid", *keys])
+    return (_joined(sliced, offsets, ["_pid", *keys])
                   .select(*keys, value, "_c", (F.col("_off") + F.col("_lcum")).alias("_cum"), "_m"))
 
 
-def _small(df: DataFrame, limit: int = 100_000) -> bool:
-    return df.limit(limit + 1).count() <= limit
+def _joined(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, where NULL is a group like any other."""
+    right = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = F.lit(True)
+    for k in keys:
+        same = same & left[k].eqNullSafe(right[f"_right_{k}"])
+    return left.join(right, same, how).drop(*[f"_right_{k}" for k in keys])
 
 
 def order_statistics(df: DataFrame, value: str, ranks: list[int]) -> dict[int, float]:
     """The ``ranks``-th smallest non-NULL values (1-based) of column ``value``.
 
     All targets share each pass: one sketch pass brackets every rank, one pass counts
-    the rows below and inside each bracket (narrowing again while a bracket is large),
-    and one pass collects the rows of the small brackets, which are ordered on the
-    Spark driver. A bracket holds about ``8 / 10,000`` of the rows per level.
+    the rows below and inside each bracket, narrowing again while a bracket is large and
+    holds more than one value (a sketch that misses its rank is followed by halving), and one
+    pass collects the rows of the small brackets, which are ordered on the Spark driver. A bracket holds about ``8 / 10,000`` of the rows per level.
     """
     v = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
     targets = sorted(set(ranks))
@@ -194,10 +199,7 @@ def order_statistics(df: DataFrame, value: str, ranks: list[int]) -> dict[int, f
     # per target: [lo, hi, below, size]; lo/hi None means the whole column
     state = {t: [None, None, 0, n] for t in targets}
     margin = 4.0 / _ACCURACY
-    for _ in range(8):
-        big = [t for t in targets if state[t][3] > _SMALL]
-        if not big:
-            break
+    while big := [t for t in targets if state[t][3] > _SMALL and (state[t][0] is None or state[t][0] != state[t][1])]:
         sketches = []
         for t in big:
             lo, hi, below, size = state[t]
@@ -212,28 +214,40 @@ def order_statistics(df: DataFrame, value: str, ranks: list[int]) -> dict[int, f
             counts += [F.count(F.when(inside & (F.col("v") < a), 1)),
                        F.count(F.when(inside & (F.col("v") >= a) & (F.col("v") <= b), 1))]
         got = v.agg(*counts).collect()[0]
-        progressed = False
         for i, (t, (a, b)) in enumerate(zip(big, bounds)):
             lo, hi, below, size = state[t]
             nb, ns = below + got[2 * i], got[2 * i + 1]
-            if nb < t <= nb + ns and ns < size:
+            if nb < t <= nb + ns and (ns < size or a == b):
                 state[t] = [a, b, nb, ns]
-                progressed = True
-        if not progressed:
-            break
-    cond = None
-    for t in targets:
-        c = _in(state[t][0], state[t][1])
-        cond = c if cond is None else cond | c
-    pool = sorted(r[0] for r in v.where(cond).collect())
+            else:
+                state[t] = _halved(v, t, *state[t])
+    open_ranks = [t for t in targets if state[t][0] is None or state[t][0] != state[t][1]]
+    cond = F.lit(False)
+    for t in open_ranks:
+        cond = cond | _in(state[t][0], state[t][1])
+    pool = sorted(r[0] for r in v.where(cond).collect()) if open_ranks else []
     out: dict[int, float] = {}
     for t in targets:
         lo, hi, below, _ = state[t]
-        inside = [x for x in pool if (lo is None or lo <= x <= hi)]
-        out[t] = inside[t - below - 1]
+        if t in open_ranks:
+            out[t] = [x for x in pool if lo is None or lo <= x <= hi][t - below - 1]
+        else:
+            out[t] = lo
     return out
 
 
+def _halved(v: DataFrame, rank: int, lo: float | None, hi: float | None, below: int, size: int) -> list:
+    """The half of a bracket, by value, that holds the rank: always fewer distinct values than before."""
+    inside = v.where(_in(lo, hi))
+    lo, hi = inside.agg(F.min("v"), F.max("v")).first()
+    if lo == hi:
+        return [lo, hi, below, size]
+    middle = max(lo, min(lo / 2 + hi / 2, math.nextafter(hi, lo)))
+    low = F.col("v") <= F.lit(middle)
+    count, last, first = inside.agg(F.count(F.when(low, 1)), F.max(F.when(low, F.col("v"))), F.min(F.when(~low, F.col("v")))).first()
+    return [lo, last, below, count] if rank <= below + count else [first, hi, below + count, size - count]
+
+
 def _in(lo, hi) -> Column:
     if lo is None:
         return F.lit(True)

@@ -27,7 +27,7 @@ from tabulo.operators import distributions as dist
 from tabulo.session import ship_package
 
 INTERCEPT = "(Intercept)"
-_ALIAS_TOL = 1e-7
+_ALIAS_TOL = 1e-12
 
 
 @dataclass(frozen=True)

@@ -55,13 +55,14 @@ def trend_band(df: DataFrame, x: str, y: str, by: str | Column, by_name: str = "
                points: int = 100, level: float = 0.95) -> DataFrame:
     """Fitted line with a confidence band on an even grid of x per group:
     ``(group, point, x, fit, std_error, lower, upper)``. Groups with fewer than 3 points
-    give no rows."""
+    give no rows; where x is constant the line is undefined and all but x is NULL."""
     pts = _pairs(df, x, y, by, by_name)
     stats = pts.groupBy(by_name).agg(
         F.count(F.lit(1)).alias("n"), F.avg("x").alias("mx"), F.min("x").alias("lo"), F.max("x").alias("hi"),
         F.regr_sxx("y", "x").alias("sxx"), F.regr_sxy("y", "x").alias("sxy"), F.regr_syy("y", "x").alias("syy"),
         F.avg("y").alias("my"))
-    stats = stats.where((F.col("n") >= 3) & (F.col("sxx") > 0)).withColumn("dfr", F.col("n") - 2)
+    stats = stats.where(F.col("n") >= 3).withColumns(
+        {"dfr": F.col("n") - 2, "sxx": F.when(F.col("sxx") > 0, F.col("sxx"))})
     stats = _with_t_quantile(stats, "dfr", level, "tq")
     slope = F.col("sxy") / F.col("sxx")
     sse = F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0))
@@ -112,17 +113,24 @@ def replicate(df: DataFrame, key: str, replicates: int, seed: int, with_original
 def weighted_line(reps: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
     """Weighted least-squares line and squared correlation per ``keys`` (weights ``_w``):
     ``(*keys, weight, x_min, x_max, slope, intercept, r2)``, ``weight`` being the sum of
-    the weights and ``x_min``/``x_max`` the range of ``x`` among rows of positive weight."""
+    the weights and ``x_min``/``x_max`` the range of ``x`` among rows of positive weight.
+
+    Sums are taken of differences from one of the points, so that large values with a small
+    spread keep their digits."""
     w = F.col("_w")
-    sw, swx, swy = F.sum(w), F.sum(w * F.col(x)), F.sum(w * F.col(y))
-    swxx, swyy, swxy = F.sum(w * F.col(x) * F.col(x)), F.sum(w * F.col(y) * F.col(y)), F.sum(w * F.col(x) * F.col(y))
+    origin = reps.select(F.col(x).cast("double"), F.col(y).cast("double")).where(
+        F.col(x).isNotNull() & F.col(y).isNotNull()).first() or (0.0, 0.0)
+    x_range = F.min(x).alias("x_min"), F.max(x).alias("x_max")
+    x, y = (F.col(c) - F.lit(at) for c, at in zip((x, y), origin))
+    sw, swx, swy = F.sum(w), F.sum(w * x), F.sum(w * y)
+    swxx, swyy, swxy = F.sum(w * x * x), F.sum(w * y * y), F.sum(w * x * y)
     agg = reps.groupBy(*keys).agg(sw.alias("sw"), swx.alias("sx"), swy.alias("sy"),
                                   swxx.alias("sxx"), swyy.alias("syy"), swxy.alias("sxy"),
-                                  F.min(x).alias("x_min"), F.max(x).alias("x_max"))
+                                  *x_range)
     cxx = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("sw")
     cyy = F.col("syy") - F.col("sy") * F.col("sy") / F.col("sw")
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("sw")
     slope = F.try_divide(cxy, F.when(cxx > 0, cxx))
     return agg.select(*keys, F.col("sw").alias("weight"), "x_min", "x_max", slope.alias("slope"),
-                      ((F.col("sy") - slope * F.col("sx")) / F.col("sw")).alias("intercept"),
+                      (F.lit(origin[1]) - slope * F.lit(origin[0]) + (F.col("sy") - slope * F.col("sx")) / F.col("sw")).alias("intercept"),
                       F.try_divide(cxy * cxy, F.when((cxx > 0) & (cyy > 0), cxx * cyy)).alias("r2"))

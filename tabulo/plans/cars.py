@@ -7,7 +7,7 @@ fitted on an exact, seeded 70% sample of the distinct runs and judged on the res
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulo.functions.numeric import present, safe_ratio
@@ -259,14 +259,17 @@ def car_runs_select_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.select("run_id", "model", "mpg", "wt", "hp", safe_ratio("hp", "wt").alias("hp_per_wt"))
 
 
+def _utc_month(at: str) -> Column:
+    """First day of the UTC month, whatever the session's time zone."""
+    day = F.floor(F.unix_micros(at) / F.lit(_MICROS_PER_DAY)).cast("int")
+    return F.trunc(F.date_from_unix_date(day), "month")
+
+
 def car_runs_late_arrivals(spark: SparkSession, base_dir: str, late_days: int = 7) -> DataFrame:
     """Per UTC month of testing: ``(month, runs, late_runs, max_delay_days)``."""
     runs = distinct_runs(spark, base_dir).select("run_id", "tested_at", "loaded_at")
-    t, l = F.unix_micros("tested_at"), F.unix_micros("loaded_at")
-    delay = l - t
-    day = F.floor(t / F.lit(_MICROS_PER_DAY)).cast("int")
-    month = F.trunc(F.date_from_unix_date(day), "month")
-    return runs.groupBy(month.alias("month")).agg(
+    delay = F.unix_micros("loaded_at") - F.unix_micros("tested_at")
+    return runs.groupBy(_utc_month("tested_at").alias("month")).agg(
         F.count(F.lit(1)).alias("runs"),
         F.count(F.when(delay > F.lit(late_days * _MICROS_PER_DAY), 1)).alias("late_runs"),
         F.max(F.floor(delay / F.lit(_MICROS_PER_DAY))).cast("bigint").alias("max_delay_days"))
@@ -296,14 +299,15 @@ def car_lab_mileage_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def car_mpg_holdout_outliers(spark: SparkSession, base_dir: str, z_limit: float = 3.0) -> DataFrame:
     """Holdout runs whose residual from the mileage model exceeds ``z_limit`` training sigmas,
-    such as impossible readings: ``(run_id, model, mpg, P_mpg, residual, z)``."""
+    such as impossible readings: ``(run_id, model, mpg, P_mpg, residual, z)``. After an exact fit
+    (sigma 0) every run off the line counts, with a NULL z."""
     _, train, holdout = mileage_split(spark, base_dir)
     model = fit_mileage(train)
     sigma = model.sigma
     scored = model.score(holdout, residual=True).where(present("residual"))
     if not sigma:
         return scored.select("run_id", "model", "mpg", "P_mpg", "residual",
-                             F.lit(None).cast("double").alias("z")).limit(0)
+                             F.lit(None).cast("double").alias("z")).where("residual <> 0")
     z = F.col("residual") / F.lit(sigma)
     return scored.select("run_id", "model", "mpg", "P_mpg", "residual", z.alias("z")).where(
         F.abs(F.col("z")) > z_limit)
@@ -316,11 +320,25 @@ def car_lab_drift(spark: SparkSession, base_dir: str, z_limit: float = 3.0) -> D
     _, train, holdout = mileage_split(spark, base_dir)
     model = fit_mileage(train)
     scored = model.score(holdout, residual=True).where(F.col("tested_at").isNotNull())
-    keys = [lab_key().alias("lab"), F.trunc(F.to_date("tested_at"), "month").alias("month")]
+    keys = [lab_key().alias("lab"), _utc_month("tested_at").alias("month")]
     out = regression.residual_drift(scored, keys, model.sigma, z_limit)
     return out.where(F.col("lab").isNotNull())
 
 
+def car_model_drift(spark: SparkSession, base_dir: str, z_limit: float = 3.0) -> DataFrame:
+    """Whether a car model drifts from the mileage model over time, to tell a lab effect from a changing
+    mix: holdout residuals per model (blanks and case aside) and UTC month of testing, ``(model, month, n,
+    n_outliers, resid_mean, resid_sd, resid_mean_se)``. Outliers beyond ``z_limit`` sigmas are counted apart."""
+    _, train, holdout = mileage_split(spark, base_dir)
+    fit = fit_mileage(train)
+    key = F.lower(F.trim(F.regexp_replace("model", " +", " "))).alias("model")
+    scored = fit.score(holdout, residual=True).where("model IS NOT NULL AND tested_at IS NOT NULL")
+    out = regression.residual_drift(scored, [key, _utc_month("tested_at").alias("month")], fit.sigma, z_limit)
+    others = F.sqrt(F.col("n") - F.col("n_outliers"))
+    return out.select("model", "month", "n", "n_outliers", F.col("mean_residual").alias("resid_mean"), F.col("sd_residual").alias("resid_sd"),
+                      F.when(F.col("sd_residual") > 0, F.col("mean_residual") / (F.col("sd_residual") / others)).alias("resid_mean_se"))
+
+
 # --------------------------------------------------------- ingest and merge
 INGEST_NAMESPACE = "tabulo_ingest"
 
@@ -355,11 +373,12 @@ def car_runs_ingest_validate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 MERGE_NAMESPACE = "tabulo_merge"
-MERGE_BUCKETS = 16
 
 
-def create_runs_table(spark: SparkSession, table: str, buckets: int = MERGE_BUCKETS) -> None:
-    """An empty managed runs table, bucketed by ``run_id``, unless it exists."""
+def create_runs_table(spark: SparkSession, table: str, buckets: int | None = None) -> None:
+    """An empty managed runs table, bucketed by ``run_id``, unless it exists; by default with as many
+    buckets as a shuffle has partitions, so that merges read it without an exchange."""
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CAR_RUNS.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet "
               f"CLUSTERED BY (run_id) INTO {buckets} BUCKETS")
@@ -372,9 +391,10 @@ def car_runs_merge_new(spark: SparkSession, base_dir: str, namespace: str = MERG
     table = f"{namespace}.car_runs_merged"
     create_runs_table(spark, table)
     raw = car_runs(spark, base_dir)
-    years = sorted(r[0] for r in raw.select(F.year("loaded_at")).distinct().collect())
+    years = sorted(r[0] for r in raw.where("loaded_at IS NOT NULL").select(F.year("loaded_at")).distinct().collect())
     for y in years:
-        merge_new(spark, raw.where(F.year("loaded_at") == y), table)
+        first, after = (F.lit(f"{year:04d}-01-01").cast("timestamp") for year in (y, y + 1))
+        merge_new(spark, raw.where((F.col("loaded_at") >= first) & (F.col("loaded_at") < after)), table)
     return spark.table(table).select(*RUN_COLUMNS)
 
 

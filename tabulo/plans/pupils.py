@@ -112,8 +112,7 @@ def pupil_profile_publish(spark: SparkSession, base_dir: str, namespace: str = P
     df = pupils(spark, base_dir)
     catalog.ensure_namespace(spark, namespace)
     managed, external = f"{namespace}.pupils", f"{namespace}.pupils_ext"
-    if not catalog.table_exists(spark, managed):
-        catalog.save_managed(df, managed)
+    df.write.mode("overwrite").saveAsTable(managed)
     location = catalog.namespace_location(spark, namespace)
     catalog.publish_external(df, external, f"{location}/external/pupils_ext")
     descriptions = catalog.describe_table(spark, managed).unionByName(catalog.describe_table(spark, external))
@@ -132,14 +131,15 @@ def pupil_jdbc_copy(spark: SparkSession, base_dir: str, namespace: str = JDBC_NA
     catalog.ensure_namespace(spark, namespace)
     target = f"{namespace}.pupils_copy"
     catalog.drop_tables(spark, [target])
-    dbtable = f"PUPILS_{abs(hash((base_dir, target))) % 10**8}"
+    dbtable = "PUPILS_COPY"
     jdbc.write_jdbc(pupils(spark, base_dir), url, dbtable, mode="overwrite")
     back = jdbc.read_jdbc(spark, url, dbtable, fetch_size=10_000, partition_column="pupil_id",
                           num_partitions=spark.sparkContext.defaultParallelism)
     back = back.select(*[F.col(c.upper()).alias(c) for c in PUPIL_COLUMNS])
     back.write.saveAsTable(target)
     copied = spark.table(target)
-    copied.count()
+    if copied.count() != pupils(spark, base_dir).count():
+        raise RuntimeError(f"{target} does not hold every pupil")
     return copied
 
 

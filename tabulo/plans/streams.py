@@ -14,7 +14,7 @@ from tabulo.streaming import runs, scripts
 
 
 def car_runs_stream_dedupe(spark: SparkSession, base_dir: str, work: str | None = None,
-                           max_files_per_trigger: int | None = 1) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream car runs, append each distinct run once to a table, resuming from a checkpoint."""
     work = work or fresh_dir(spark, "streams", "car_runs_dedupe")
     q = runs.stream_dedupe(runs.read_runs_stream(spark, base_dir, max_files_per_trigger=max_files_per_trigger),
@@ -24,7 +24,7 @@ def car_runs_stream_dedupe(spark: SparkSession, base_dir: str, work: str | None
 
 
 def model_mileage_stream(spark: SparkSession, base_dir: str, work: str | None = None,
-                         max_files_per_trigger: int | None = 1) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-model run counts and mean mileage kept as streaming state."""
     work = work or fresh_dir(spark, "streams", "model_mileage")
     q = runs.model_mileage_state(runs.read_runs_stream(spark, base_dir, max_files_per_trigger=max_files_per_trigger),
@@ -34,7 +34,7 @@ def model_mileage_stream(spark: SparkSession, base_dir: str, work: str | None =
 
 
 def script_grep_stream(spark: SparkSession, base_dir: str, work: str | None = None,
-                       pattern: str = DISPLAY_PATTERN, max_files_per_trigger: int | None = 1) -> DataFrame:
+                       pattern: str = DISPLAY_PATTERN, max_files_per_trigger: int | None = None) -> DataFrame:
     """Matching lines of newly captured scripts, each appended once."""
     work = work or fresh_dir(spark, "streams", "script_grep")
     q = scripts.stream_grep(scripts.read_scripts_stream(spark, base_dir, max_files_per_trigger=max_files_per_trigger),

@@ -24,6 +24,8 @@ def work_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     own = tempfile.mkdtemp(prefix="tabulo-")
     _log.warning("spark.checkpoint.dir is unset; using %s for job files", own)
     spark.sparkContext.setCheckpointDir(own)

@@ -40,13 +40,18 @@ def _owned(spark: SparkSession, path: str) -> bool:
     return path.replace("file:", "").startswith(root)
 
 
+def _require_owned(spark: SparkSession, path: str) -> None:
+    """Refuse a location elsewhere; called before anything is dropped."""
+    if not _owned(spark, path):
+        raise PermissionError(f"refusing to delete {path}: not created under the job work root")
+
+
 def delete_path(spark: SparkSession, path: str) -> bool:
     """Recursively delete a table location that this library created under its work root.
 
     Locations elsewhere are never deleted: they were not made by these jobs.
     """
-    if not _owned(spark, path):
-        raise PermissionError(f"refusing to delete {path}: not created under the job work root")
+    _require_owned(spark, path)
     fs, p = _fs(spark, path)
     return bool(fs.delete(p, True)) if fs.exists(p) else False
 
@@ -157,6 +162,8 @@ def drop_tables(spark: SparkSession, names: list[str], purge: bool = False) -> D
         info = _table_info(spark, name)
         external = (info.get("Type") or "").upper() == "EXTERNAL"
         location = info.get("Location")
+        if external and purge and location:
+            _require_owned(spark, location)
         spark.sql(f"DROP TABLE IF EXISTS {_qualified(name)}")
         if external and purge and location:
             delete_path(spark, location)
@@ -170,6 +177,10 @@ def reset_namespace(spark: SparkSession, namespace: str) -> DataFrame:
     drop the namespace (without cascade): ``(table_name, table_type, files_removed)``."""
     rows = []
     if namespace_exists(spark, namespace):
+        for t in spark.catalog.listTables(namespace):
+            info = {} if t.isTemporary else _table_info(spark, f"{namespace}.{t.name}")
+            if (info.get("Type") or "").upper() == "EXTERNAL" and info.get("Location"):
+                _require_owned(spark, info["Location"])
         for t in spark.catalog.listTables(namespace):
             if t.isTemporary:
                 continue
@@ -196,7 +207,3 @@ def _qualified(name: str) -> str:
 def _str(s: str) -> str:
     return s.replace("\\", "\\\\").replace("'", "\\'")
 
-
-def row_count(df: DataFrame) -> DataFrame:
-    """``count(*)`` of a table as a one-row DataFrame."""
-    return df.agg(F.count(F.lit(1)).alias("n_rows"))

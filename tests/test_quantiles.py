@@ -57,3 +57,18 @@ def test_grouped_describe_splits_a_hot_group_across_tasks(spark, monkeypatch, wi
     assert out["hot"]["stddev"] == pytest.approx(statistics.stdev(hot), rel=1e-12)
     assert (out["cold"]["n"], out["cold"]["n_miss"], out["cold"]["p25"], out["cold"]["median"]) == (4, 1, 1.5, 2.5)
     assert out["empty"]["n"] == 0 and out["empty"]["p25"] is None and out["empty"]["mean"] is None
+
+
+def test_ties_never_reach_the_driver(spark, monkeypatch):
+    """200,000 equal values: the bracket closes on the value, whatever the limit."""
+    monkeypatch.setattr(quantiles, "_SMALL", 100)
+    df = spark.range(200_000).selectExpr("CASE WHEN id < 100 THEN double(id) ELSE 500D END AS v")
+    assert quantiles.order_statistics(df, "v", [1, 50, 101, 200_000]) == {1: 0.0, 50: 49.0, 101: 500.0, 200_000: 500.0}
+
+
+@pytest.mark.parametrize("window_limit", [quantiles.WINDOW_LIMIT, 1])
+def test_null_group_is_described_at_any_size(spark, monkeypatch, window_limit):
+    monkeypatch.setattr(quantiles, "WINDOW_LIMIT", window_limit)
+    df = spark.createDataFrame([(None, 1.0), (None, 2.0), (None, 3.0), ("a", 4.0)], "g string, value double")
+    row = next(r for r in quantiles.grouped_describe(df, ["g"]).collect() if r["g"] is None)
+    assert (row["stddev"], row["p25"], row["median"], row["p75"]) == (1.0, 1.0, 2.0, 3.0)
