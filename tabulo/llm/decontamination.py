@@ -79,12 +79,11 @@ def _around(words: Column, folded: Column, matches: Column, short: list[int]) ->
         return let(_grams(folded, size), lambda grams: F.filter(
             indexes(0, F.size(grams) - 1), lambda i: F.array_contains(matches, F.get(grams, i))))
 
-    def window(start: Column, size: int) -> Column:
-        return F.struct(start.alias("start"), (start + size).alias("end"), _joined(words, start, size).alias("window"))
+    def windows(starts: Column, size: int) -> Column:
+        return F.transform(starts, lambda s: F.struct(s.alias("start"), (s + size).alias("end"), _joined(words, s, size).alias("window")))
     starts = F.array_distinct(F.flatten(F.transform(places(GRAM_WORDS), lambda i: indexes(
         F.greatest(i - (WINDOW_WORDS - GRAM_WORDS), F.lit(0)), F.least(i, F.size(words) - WINDOW_WORDS)))))
-    return F.concat(F.transform(starts, lambda s: window(s, WINDOW_WORDS)),
-                    *[F.transform(places(size), lambda s, size=size: window(s, size)) for size in short])
+    return F.concat(windows(starts, WINDOW_WORDS), *[windows(places(size), size) for size in short])
 
 
 def _item_windows(words: Column) -> Column:
