@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulo.llm.components import connected_components
-from tabulo.llm.stages import stored
+from tabulo.llm.stages import growing, stored
 from tabulo.llm.textarrays import mix, shingle_sets, text_slices
 from tabulo.session import ship_package
 
@@ -129,7 +129,7 @@ def _confirmed_links(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> Dat
         F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")),
         "group-sizes")
     members = stored(groups.join(sizes, "group").join(sets.select("set_key", "text_key"), "set_key"), "members")
-    texts = docs.select("text", "text_key").join(members, "text_key").select("set_key", "group", "blocks", "text")
+    texts = docs.select("text", "text_key").join(growing(members), "text_key").select("set_key", "group", "blocks", "text")
     full = texts.mapInArrow(_full_sets, "set_key binary, group binary, blocks int, shingles binary")
     full = stored(full.groupBy("set_key", "group", "blocks").agg(F.first("shingles").alias("shingles")), "full-sets")
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulo.llm.stages import stored
+from tabulo.llm.stages import growing, stored
 from tabulo.llm.textarrays import BYTE_CODES, TextSlice, Words, find_words, mix, powers, text_slices, word_hashes
 from tabulo.session import ship_package
 
@@ -46,7 +46,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     copies = stored(chunks.join(repeated, "digest").where(~place.eqNullSafe(F.col("first")))
                     .groupBy("doc_id", "text_code").agg(F.collect_set("chunk").alias("copies")), "copies")
     same = docs["doc_id"].eqNullSafe(copies["doc_id"]) & (docs["text_code"] == copies["text_code"])
-    return docs.join(copies, same, "left").select(docs["doc_id"], "text", "copies").mapInArrow(
+    return docs.join(growing(copies), same, "left").select(docs["doc_id"], "text", "copies").mapInArrow(
         _remove, "doc_id bigint, text string, n_words bigint, n_removed bigint")
 
 

@@ -16,3 +16,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, "llm", name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def growing(df: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus: joins shuffle it, at every size, and never broadcast it."""
+    return df.hint("merge")
