@@ -9,7 +9,7 @@ from tabulo.llm.decontamination import contamination
 from tabulo.llm.near_duplicates import near_duplicates
 from tabulo.llm.secrets import find_secrets, mask
 from tabulo.llm.source_mix import mixed_blocks
-from tabulo.llm.stages import stored
+from tabulo.llm.stages import growing, stored
 from tabulo.llm.toxicity import score_toxicity, toxicity_chain
 
 
@@ -39,7 +39,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     found = find_secrets(docs).where("size(spans) > 0").select("text_key", "spans").dropDuplicates(["text_key"])
     keyed = docs.withColumn("text_key", F.md5("text"))
     masked = F.when(F.col("spans").isNull(), F.col("text")).otherwise(mask(F.col("text"), F.col("spans")))
-    joined = keyed.join(stored(found, "secret-spans"), "text_key", "left").withColumn("text", masked)
+    joined = keyed.join(growing(stored(found, "secret-spans")), "text_key", "left").withColumn("text", masked)
     return joined.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
 
 
@@ -70,4 +70,4 @@ def _chosen(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     keys = stored(chosen.select(F.col("doc_id").alias("chosen_id"), "text_key").distinct(), "chosen")
     text_key = F.md5(F.coalesce("text", F.lit("")))
     same = docs["doc_id"].eqNullSafe(keys["chosen_id"]) & (text_key == keys["text_key"])
-    return docs.join(keys, same, "left_semi")
+    return docs.join(growing(keys), same, "left_semi")
