@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulo.llm.expressions import ascii_lower, indexes, let, split_words
-from tabulo.llm.stages import stored
+from tabulo.llm.stages import growing, stored
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
@@ -44,7 +44,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .select("doc_id", "text_key", "found.*"), "document-prints")
     matched = stored(prints.select("text_key", F.explode("prints").alias("print")).join(wanted, "print")
                      .groupBy("text_key").agg(F.collect_set("print").alias("matches")), "matches")
-    windows = docs.join(matched, "text_key").select("text_key", F.explode(let(words, lambda w: _around(
+    windows = docs.join(growing(matched), "text_key").select("text_key", F.explode(let(words, lambda w: _around(
         w, folded, F.col("matches"), short))).alias("at"))
     item_windows = stored(items.select("item_id", F.explode(_item_windows(F.col("words"))).alias("window")).distinct(), "item-windows")
     spans = windows.select("text_key", "at.*").join(item_windows, "window").groupBy("text_key").agg(
