@@ -1,62 +1,45 @@
-"""Student t and F tail probabilities and quantiles, evaluated on the Spark driver.
+"""Student t and F tail probabilities and quantiles.
 
-They are needed once per model term or group size, never per row. Both tails come
-from the regularised incomplete beta function, computed by its continued fraction
-(modified Lentz method).
+They are needed once per model term or group size, never per row. Both tails are
+regularised incomplete beta functions, integrated numerically from their definition.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny, eps = 1e-300, 1e-16
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
+STEP = 0.1
 
 
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
+def beta_share(a: float, b: float, x: float, y: float) -> float:
+    """Share of the beta(a, b) distribution below ``x``; ``y`` is ``1 - x``, given apart to keep its digits."""
     if x <= 0.0:
         return 0.0
-    if x >= 1.0:
+    if y <= 0.0:
         return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-    front = math.exp(lbeta + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+    return _tail(a, b, x, y) if x * (a + b) <= a else 1.0 - _tail(b, a, y, x)
+
+
+def _tail(a: float, b: float, x: float, y: float) -> float:
+    """The share below ``x``, for an ``x`` up to the mean.
+
+    With ``u = x exp(-s)`` and ``s = exp(w)`` the density becomes a smooth bump in ``w`` that
+    vanishes on both sides, where the trapezoidal rule converges exponentially.
+    """
+    w = np.arange(-40.0, 7.0, STEP) - math.log(a)
+    s = np.exp(w)
+    bump = np.exp(w - a * s + (b - 1.0) * np.log(y - x * np.expm1(-s)))
+    log_x = math.log(x) if x < 0.5 else math.log1p(-y)
+    return float(bump.sum()) * STEP * math.exp(a * log_x + math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b))
 
 
 def t_two_sided_p(t: float, df: float) -> float:
     """P(|T| >= |t|) for Student t with ``df`` degrees of freedom."""
     if math.isinf(t):
         return 0.0
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
+    return beta_share(df / 2.0, 0.5, df / (df + t * t), t * t / (df + t * t))
 
 
 def t_cdf(t: float, df: float) -> float:
@@ -90,4 +73,4 @@ def f_upper_p(f: float, d1: float, d2: float) -> float:
         return 1.0
     if math.isinf(f):
         return 0.0
-    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    return beta_share(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f), d1 * f / (d2 + d1 * f))
