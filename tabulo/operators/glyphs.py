@@ -4,9 +4,8 @@ A glyph map row says that ASCII text ``ascii`` is written ``utf8`` in role ``kin
 (``P`` superscript, ``B`` subscript, ``F`` whole fraction). When a key repeats, the
 earliest row (smallest ``row_no``) is authoritative.
 
-Lookups run inside the scan as literal map expressions when the cleaned map is
-small, which is checked on every call; a larger map is joined instead, so nothing
-unbounded is ever shipped to the executors.
+Lookups join the cleaned map at every size. Spelling numbers reads only the map's rows
+for the characters of numbers, which then become literals inside the scan.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from tabulo.functions.fractions import fraction_key, ratio, with_gcd
 from tabulo.functions.numeric import col
 from tabulo.functions.text import FRACTION_SLASH, byte_length, char_index, char_length
 
-MAP_LITERAL_LIMIT = 10_000
+NUMBER_CHARACTERS = "0123456789-"
 KINDS = ("P", "B", "F")
 
 
@@ -53,33 +52,16 @@ def validate_glyph_map(glyph_map: DataFrame) -> DataFrame:
         "row_no", F.col("reason").isNull().alias("valid"), "reason")
 
 
-def _map_literal(pairs: DataFrame, key: str, value: str) -> Column | None:
-    """A literal map column of ``pairs`` if it has at most MAP_LITERAL_LIMIT rows, else None."""
-    rows = pairs.select(key, value).limit(MAP_LITERAL_LIMIT + 1).collect()
-    if len(rows) > MAP_LITERAL_LIMIT:
-        return None
-    if not rows:
-        return F.create_map().cast("map<string,string>")
-    return F.map_from_arrays(F.array(*[F.lit(r[0]) for r in rows]),
-                             F.array(*[F.lit(r[1]).cast("string") for r in rows]))
-
-
 def lookup_first(df: DataFrame, mapping: DataFrame, on: str | Column, out_col: str,
                  fallback: Column | None = None, flag_col: str | None = None) -> DataFrame:
     """Add ``out_col``: the ``utf8`` of the earliest ``mapping`` row whose ``ascii`` equals ``on``
     (any kind), else ``fallback``. ``flag_col`` tells whether a row matched."""
     first = first_wins(mapping, ("ascii",))
     key = col(on)
-    lit_map = _map_literal(first, "ascii", "utf8")
-    if lit_map is not None:
-        hit = F.coalesce(F.map_contains_key(lit_map, key), F.lit(False))
-        val = F.when(hit, F.element_at(lit_map, key))
-        out = df.withColumn("_hit", hit).withColumn(out_col, val)
-    else:
-        right = first.select(F.col("ascii").alias("_k"), F.col("utf8").alias("_v"), F.lit(True).alias("_hit"))
-        out = (df.withColumn("_key", key).join(right, F.col("_key") == F.col("_k"), "left")
-                 .withColumn("_hit", F.coalesce("_hit", F.lit(False)))
-                 .withColumn(out_col, F.col("_v")).drop("_key", "_k", "_v"))
+    right = first.select(F.col("ascii").alias("_k"), F.col("utf8").alias("_v"), F.lit(True).alias("_hit"))
+    out = (df.withColumn("_key", key).join(right, F.col("_key") == F.col("_k"), "left")
+             .withColumn("_hit", F.coalesce("_hit", F.lit(False)))
+             .withColumn(out_col, F.col("_v")).drop("_key", "_k", "_v"))
     if fallback is not None:
         out = out.withColumn(out_col, F.when(F.col("_hit"), F.col(out_col)).otherwise(fallback))
     if flag_col:
@@ -101,30 +83,19 @@ def char_map(glyph_map: DataFrame, kind: str) -> DataFrame:
 
 
 def transliterate(df: DataFrame, source: str | Column, glyph_map: DataFrame, kind: str,
-                  out_col: str) -> DataFrame:
+                  out_col: str, alphabet: str | None = None) -> DataFrame:
     """Add ``out_col``: every character of ``source`` replaced by its cleaned glyph of ``kind``.
 
     NULL when ``source`` is NULL or a character has no glyph; an empty glyph maps to nothing.
+    With an ``alphabet``, only its characters have glyphs: their few map rows are read
+    first and spelling needs no join.
     """
     mapping = char_map(glyph_map, kind)
     src = col(source)
-    rows = mapping.limit(MAP_LITERAL_LIMIT + 1).collect()
-    if len(rows) <= MAP_LITERAL_LIMIT and all(r["utf8"] is None or len(r["utf8"]) <= 1 for r in rows):
-        # Every glyph is one character or none: a plain character translation (generated code).
-        singles = [(r["ascii"], r["utf8"]) for r in rows if r["utf8"]]
-        empties = [r["ascii"] for r in rows if r["utf8"] == ""]
-        allowed = [k for k, _ in singles] + empties
-        if not allowed:
-            return df.withColumn(out_col, F.when(src == "", F.lit("")).otherwise(F.lit(None).cast("string")))
-        pattern = "^[" + "".join(f"\\x{{{ord(k):x}}}" for k in allowed) + "]*$"
-        spelled = F.translate(src, "".join(k for k, _ in singles) + "".join(empties), "".join(v for _, v in singles))
-        return df.withColumn(out_col, F.when(src.rlike(pattern), spelled))
-    lit_map = _map_literal(mapping, "ascii", "utf8")
-    if lit_map is not None:
-        mapped = F.transform(code_points(src), lambda c: F.try_element_at(lit_map, c))
-        value = F.when(src.isNotNull() & ~F.exists(mapped, lambda x: x.isNull()), F.array_join(mapped, ""))
-        return df.withColumn(out_col, value)
-    # Large map: spell each distinct source text once by exploding its characters, joining
+    if alphabet:
+        rows = mapping.where(F.col("ascii").isin(*alphabet) & F.col("utf8").isNotNull()).collect()
+        return df.withColumn(out_col, _spelled(src, {r["ascii"]: r["utf8"] for r in rows}))
+    # Spell each distinct source text once by exploding its characters, joining
     # them to the map and reassembling them in order, then join the spellings back by text.
     base = df.withColumn("_src", src)
     texts = base.select("_src").where(F.col("_src").isNotNull()).distinct()
@@ -140,13 +111,27 @@ def transliterate(df: DataFrame, source: str | Column, glyph_map: DataFrame, kin
     return out.drop("_src", "_spelled")
 
 
+def _spelled(src: Column, glyphs: dict[str, str]) -> Column:
+    """``src`` with each character replaced by its glyph; NULL if one has none."""
+    if not glyphs:
+        return F.when(src == "", F.lit(""))
+    if any(len(g) > 1 for g in glyphs.values()):
+        pairs = F.create_map(*[F.lit(x) for pair in glyphs.items() for x in pair])
+        mapped = F.transform(code_points(src), lambda c: F.try_element_at(pairs, c))
+        return F.when(~F.exists(mapped, lambda x: x.isNull()), F.array_join(mapped, ""))
+    # Characters without a replacement come last: translate deletes them.
+    keys = sorted(glyphs, key=lambda k: glyphs[k] == "")
+    pattern = "^[" + "".join(f"\\x{{{ord(k):x}}}" for k in keys) + "]*$"
+    return F.when(src.rlike(pattern), F.translate(src, "".join(keys), "".join(glyphs[k] for k in keys)))
+
+
 def spell_fractions(df: DataFrame, glyph_map: DataFrame, n: str = "n", d: str = "d",
                     out_col: str = "f") -> DataFrame:
     """Spell ``n/d`` from a glyph map: the earliest row whose ascii is the text ``n/d`` (any
     kind), else the P glyphs of the digits of ``n``, U+2044, the B glyphs of the digits of
     ``d``; NULL if a digit has no glyph."""
-    out = transliterate(df, F.col(n).cast("string"), glyph_map, "P", "_sup")
-    out = transliterate(out, F.col(d).cast("string"), glyph_map, "B", "_sub")
+    out = transliterate(df, F.col(n).cast("string"), glyph_map, "P", "_sup", NUMBER_CHARACTERS)
+    out = transliterate(out, F.col(d).cast("string"), glyph_map, "B", "_sub", NUMBER_CHARACTERS)
     composed = F.concat(F.col("_sup"), F.lit(FRACTION_SLASH), F.col("_sub"))
     out = lookup_first(out, glyph_map, fraction_key(n, d), out_col, fallback=composed)
     return out.drop("_sup", "_sub")

@@ -4,9 +4,8 @@ Two strategies, both without a global sort and without moving a column to one ta
 
 * ``grouped_describe``: per group, count each distinct value (partial aggregation
   collapses repeats before the shuffle), then a running count over the group's
-  sorted distinct values gives every rank. Narrow groups use a window per group;
-  a group with more distinct values than one task should hold is range partitioned
-  into slices whose offsets come from a small table of per-slice totals.
+  sorted distinct values gives every rank. The counts are range partitioned, so a
+  large group is cut into slices; their offsets come from a small table of totals.
 * ``order_statistics``: the k-th smallest values of one column. An approximate
   quantile sketch (mergeable, partial aggregation) brackets each target rank; the
   rows inside the bracket are counted and the bracket is narrowed until it is small
@@ -62,44 +61,25 @@ def _local_running_counts(keys: list[str], count_col: str):
     return run
 
 
-WINDOW_LIMIT = 2_000_000
-
-
 def grouped_describe(values: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
     """All summary statistics of ``value`` per group: ``(*keys, n, n_miss, mean, stddev, min,
     p25, median, p75, max)``; NULL values count as missing.
 
     The input is read once: its rows collapse into (group, value) counts by partial
     aggregation, and those counts are written to the work folder, so every later pass
-    is small. The largest group's number of distinct values is bounded (by the table's
-    row count, else measured exactly). Up to ``WINDOW_LIMIT`` one windowed pass per group
-    gives every statistic (one task per group, of proven size; the deviation is still
-    two-pass, from the group mean the window carries). Beyond it the counts are range
-    partitioned, which splits a large group across many tasks, and a small table of
-    per-task group totals gives each slice its offset; moments are then partial
-    aggregates with each group's mean joined back. No task ever holds more than the
-    bound.
+    is small. The counts are range partitioned, which splits a large group across many
+    tasks, and a small table of per-task group totals gives each slice its offset;
+    moments are partial aggregates with each group's mean joined back.
     """
     from tabulo.session import fresh_dir
 
     spark = values.sparkSession
     v = F.col(value)
-    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")).withColumn(
-        "_cv", F.when(v.isNotNull(), F.col("_c")).otherwise(F.lit(0)).cast("long"))
+    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     path = fresh_dir(spark, "scratch", "value_counts")
     counts.write.parquet(path)
     counts = spark.read.parquet(path)
 
-    # The written table's row count (read from file footers) bounds every group's distinct
-    # values; only above the limit is the widest group measured exactly.
-    total = counts.count()
-    if total > WINDOW_LIMIT:
-        widest = counts.groupBy(*keys).agg(F.count(v).alias("_d")).agg(F.max("_d")).collect()[0][0] or 0
-    else:
-        widest = total
-    if widest <= WINDOW_LIMIT:
-        return _describe_by_window(counts, keys, value)
-
     valid = F.when(v.isNotNull(), F.col("_c"))
     first = counts.groupBy(*keys).agg(
         F.coalesce(F.sum(valid), F.lit(0)).alias("n"),
@@ -127,31 +107,9 @@ def _quartile_aggs(v: Column) -> list[Column]:
     return aggs
 
 
-def _describe_by_window(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """All statistics in one pass over the counts, for groups of bounded width: a whole-group
-    window gives each row its group's size and mean, a running window its rank, and the
-    group's aggregate (on the same partitioning, so no further shuffle) the deviations from
-    that mean, the extremes and the quartiles."""
-    v = F.col(value)
-    valid = F.when(v.isNotNull(), F.col("_c"))
-    group = Window.partitionBy(*keys)
-    running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select(
-        *keys, value, "_c", F.sum("_cv").over(running).alias("_cum"), F.sum("_cv").over(group).alias("_m"),
-        F.try_divide(F.sum(valid * v).over(group), F.sum(valid).over(group).cast("double")).alias("_mean"))
-    n = F.coalesce(F.sum(valid), F.lit(0))
-    ss = F.sum(valid * (v - F.col("_mean")) ** 2)
-    out = ranked.groupBy(*keys).agg(
-        n.cast("bigint").alias("n"),
-        F.coalesce(F.sum(F.when(v.isNull(), F.col("_c"))), F.lit(0)).cast("bigint").alias("n_miss"),
-        F.max("_mean").alias("mean"), F.when(n > 1, F.sqrt(ss / (n - 1))).alias("stddev"),
-        F.min(v).alias("min"), *_quartile_aggs(v), F.max(v).alias("max"))
-    return out.select(*keys, "n", "n_miss", "mean", "stddev", "min", "p25", "median", "p75", "max")
-
-
 def _ranked_by_slices(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """``(*keys, value, _c, _cum, _m)`` for groups too wide for one task: range-partitioned
-    slices keep running counts, and per-slice offsets come from a small totals table."""
+    """``(*keys, value, _c, _cum, _m)`` from range-partitioned
+    slices that keep running counts; per-slice offsets come from a small totals table."""
     from tabulo.session import fresh_dir, ship_package
 
     spark = counts.sparkSession

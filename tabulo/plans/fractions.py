@@ -61,8 +61,8 @@ def quantity_digits_transliterate(spark: SparkSession, base_dir: str) -> DataFra
     """``(qty_id, sup_numer, sub_denom)`` from the cleaned glyph map's P and B glyphs."""
     gm = glyph_map(spark, base_dir)
     q = quantities(spark, base_dir).select("qty_id", "numer", "denom")
-    out = glyphs.transliterate(q, F.col("numer").cast("string"), gm, "P", "sup_numer")
-    out = glyphs.transliterate(out, F.col("denom").cast("string"), gm, "B", "sub_denom")
+    out = glyphs.transliterate(q, F.col("numer").cast("string"), gm, "P", "sup_numer", glyphs.NUMBER_CHARACTERS)
+    out = glyphs.transliterate(out, F.col("denom").cast("string"), gm, "B", "sub_denom", glyphs.NUMBER_CHARACTERS)
     return out.select("qty_id", "sup_numer", "sub_denom")
 
 

@@ -73,20 +73,12 @@ def test_format_fraction_builtin_glyphs(spark):
     assert got == ["²⁄₄", "⁷⁄₄", "⁰⁄₅", "½", None, None, None]
 
 
-def test_lookup_and_transliterate_fall_back_to_a_join_for_large_maps(spark, sf001, monkeypatch):
-    lit_version = fractions.quantity_digits_transliterate(spark, sf001).collect()
-    lookup_lit = fractions.quantity_glyph_lookup(spark, sf001).collect()
-    monkeypatch.setattr(glyphs, "MAP_LITERAL_LIMIT", 1)
-    assert sorted(fractions.quantity_digits_transliterate(spark, sf001).collect()) == sorted(lit_version)
-    assert sorted(fractions.quantity_glyph_lookup(spark, sf001).collect()) == sorted(lookup_lit)
-
-
 def test_bubble_radius_range(spark, sf001):
     rows = fractions.fraction_bubble_points(spark, sf001).collect()
     assert min(r["radius"] for r in rows) == 3.0 and max(r["radius"] for r in rows) == 12.0
 
 
-def test_transliteration_paths_agree(spark, monkeypatch):
+def test_transliteration_with_and_without_an_alphabet(spark):
     # A small made-up glyph map: duplicates, an empty glyph, a NULL glyph, a non-BMP key.
     gm = spark.createDataFrame(
         [(1, "1", "¹", "P"), (2, "2", "²", "P"), (3, "1", "X", "P"), (4, "-", "⁻", "P"), (5, "0", "", "P"),
@@ -96,11 +88,19 @@ def test_transliteration_paths_agree(spark, monkeypatch):
                                 "id long, s string")
     want = {0: "¹²", 1: "⁻²¹", 2: "¹", 3: None, 4: None, 5: "", 6: None, 7: "𝟙¹"}
 
-    def run(gmap):
-        return {r["id"]: r["t"] for r in glyphs.transliterate(src, "s", gmap, "P", "t").collect()}
+    def run(gmap, alphabet=None):
+        return {r["id"]: r["t"] for r in glyphs.transliterate(src, "s", gmap, "P", "t", alphabet).collect()}
 
-    assert run(gm) == want
+    assert run(gm) == run(gm, glyphs.NUMBER_CHARACTERS + "𝟙") == want
+    assert run(gm, glyphs.NUMBER_CHARACTERS) == {**want, 7: None}
     multi = gm.unionByName(spark.createDataFrame([(9, "z", "zz", "P")], gm.schema))
-    assert run(multi) == want
-    monkeypatch.setattr(glyphs, "MAP_LITERAL_LIMIT", 1)
-    assert run(gm) == want
+    assert run(multi) == run(multi, glyphs.NUMBER_CHARACTERS + "𝟙z") == want
+
+
+def test_lookup_takes_the_earliest_row(spark):
+    gm = spark.createDataFrame([(2, "1/2", "late", "F"), (1, "1/2", "½", "P"), (3, None, "x", "F"), (4, "0", None, "P")],
+                               "row_no long, ascii string, utf8 string, kind string")
+    keys = spark.createDataFrame([("1/2",), ("1/2",), ("7",), ("0",), (None,)], "key string")
+    out = glyphs.lookup_first(keys, gm, "key", "glyph", fallback=keys["key"], flag_col="found").collect()
+    assert sorted(map(tuple, out), key=str) == sorted(
+        [("1/2", True, "½"), ("1/2", True, "½"), ("7", False, "7"), ("0", True, None), (None, False, None)], key=str)

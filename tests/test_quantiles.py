@@ -24,9 +24,7 @@ def test_linear_quantiles_interpolate(spark):
     assert quantiles.linear_quantiles(df, "v", [0.0, 0.25, 0.5, 1.0]) == [1.0, 1.75, 2.5, 4.0]
 
 
-@pytest.mark.parametrize("window_limit", [quantiles.WINDOW_LIMIT, 1])
-def test_grouped_quartiles_average_rule(spark, monkeypatch, window_limit):
-    monkeypatch.setattr(quantiles, "WINDOW_LIMIT", window_limit)
+def test_grouped_quartiles_average_rule(spark):
     rows = [("a", float(y)) for y in (3, 4, 8, 9, 6, 9, 10, 15)] + [("b", 1.0), ("b", 2.0), ("b", 3.0)]
     df = spark.createDataFrame(rows, "g string, value double")
     out = {r["g"]: (r["p25"], r["median"], r["p75"]) for r in quantiles.grouped_describe(df, ["g"]).collect()}
@@ -35,9 +33,7 @@ def test_grouped_quartiles_average_rule(spark, monkeypatch, window_limit):
     assert not any(math.isnan(x) for x in out["a"])
 
 
-@pytest.mark.parametrize("window_limit", [quantiles.WINDOW_LIMIT, 100])
-def test_grouped_describe_splits_a_hot_group_across_tasks(spark, monkeypatch, window_limit):
-    monkeypatch.setattr(quantiles, "WINDOW_LIMIT", window_limit)
+def test_grouped_describe_splits_a_hot_group_across_tasks(spark):
     import statistics
 
     rnd = random.Random(3)
@@ -66,9 +62,7 @@ def test_ties_never_reach_the_driver(spark, monkeypatch):
     assert quantiles.order_statistics(df, "v", [1, 50, 101, 200_000]) == {1: 0.0, 50: 49.0, 101: 500.0, 200_000: 500.0}
 
 
-@pytest.mark.parametrize("window_limit", [quantiles.WINDOW_LIMIT, 1])
-def test_null_group_is_described_at_any_size(spark, monkeypatch, window_limit):
-    monkeypatch.setattr(quantiles, "WINDOW_LIMIT", window_limit)
+def test_null_group_is_described_at_any_size(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 2.0), (None, 3.0), ("a", 4.0)], "g string, value double")
     row = next(r for r in quantiles.grouped_describe(df, ["g"]).collect() if r["g"] is None)
     assert (row["stddev"], row["p25"], row["median"], row["p75"]) == (1.0, 1.0, 2.0, 3.0)
