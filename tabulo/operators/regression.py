@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +41,7 @@ class LinearModel:
     ss_resid: float | None = None
     ss_total: float | None = None
     dep_mean: float | None = None
+    factors: tuple[tuple[str, tuple[str, ...]], ...] = ()   # text columns with their levels, baseline first
     extra: dict = field(default_factory=dict, compare=False)
 
     # ----------------------------------------------------------------- basics
@@ -143,14 +144,30 @@ class LinearModel:
 
     # ---------------------------------------------------------------- scoring
     def prediction(self) -> Column:
-        """Predicted label; NULL when a used feature is NULL or NaN."""
-        used = [(f, e) for f, e in zip(self.features, self.estimates[1:]) if e is not None]
+        """Predicted label; NULL when a used feature is NULL or NaN, or a factor has a level the fit never saw."""
         if self.estimates[0] is None:
             return F.lit(None).cast("double")
+        indicators = self._indicators()
+        known = F.lit(True)
+        for column, levels in self.factors:
+            known = known & F.col(column).isin(*levels)
         expr = F.lit(float(self.estimates[0]))
-        for f, e in used:
-            expr = expr + F.lit(float(e)) * F.col(f).cast("double")
-        return F.when(all_present(*[f for f, _ in used]), expr)
+        for f, e in self._used():
+            if f in indicators:
+                column, level = indicators[f]
+                value = (F.col(column) == level).cast("double")
+            else:
+                value = F.col(f).cast("double")
+                known = known & present(f)
+            expr = expr + F.lit(float(e)) * value
+        return F.when(known, expr)
+
+    def _used(self) -> list[tuple[str, float]]:
+        return [(f, e) for f, e in zip(self.features, self.estimates[1:]) if e is not None]
+
+    def _indicators(self) -> dict[str, tuple[str, str]]:
+        """The factor column and level behind each indicator term."""
+        return {indicator_name(c, level): (c, level) for c, levels in self.factors for level in levels[1:]}
 
     def score(self, df: DataFrame, residual: bool = False) -> DataFrame:
         """Add ``P_<label>`` (and ``residual = label - P_<label>``)."""
@@ -165,18 +182,26 @@ class LinearModel:
         """Score code: one SQL expression over the feature columns giving the prediction.
 
         Coefficients are written with 17 significant digits so they parse back to the
-        same doubles; the expression is NULL when a used feature is NULL or NaN.
+        same doubles; the expression is NULL where ``prediction`` is.
         """
-        used = [(f, e) for f, e in zip(self.features, self.estimates[1:]) if e is not None]
+        indicators = self._indicators()
         lines = [f"-- score code: predicted {self.label}",
                  "CASE"]
-        for f, _ in used:
-            q = _quote(f)
-            lines.append(f"  WHEN {q} IS NULL OR isnan({q}) THEN CAST(NULL AS DOUBLE)")
+        for column, levels in self.factors:
+            q = _quote(column)
+            lines.append(f"  WHEN {q} IS NULL OR {q} NOT IN ({', '.join(map(_text, levels))}) THEN CAST(NULL AS DOUBLE)")
+        for f, _ in self._used():
+            if f not in indicators:
+                q = _quote(f)
+                lines.append(f"  WHEN {q} IS NULL OR isnan({q}) THEN CAST(NULL AS DOUBLE)")
         lines.append("  ELSE")
         lines.append(f"    CAST({_lit(self.estimates[0])} AS DOUBLE)")
-        for f, e in used:
-            lines.append(f"    + CAST({_lit(e)} AS DOUBLE) * CAST({_quote(f)} AS DOUBLE)")
+        for f, e in self._used():
+            value = _quote(f)
+            if f in indicators:
+                column, level = indicators[f]
+                value = f"({_quote(column)} = {_text(level)})"
+            lines.append(f"    + CAST({_lit(e)} AS DOUBLE) * CAST({value} AS DOUBLE)")
         lines.append("END")
         return "\n".join(lines)
 
@@ -184,7 +209,8 @@ class LinearModel:
     def to_rows(self) -> list[tuple]:
         meta = json.dumps({"label": self.label, "features": list(self.features), "n": self.n,
                            "df_resid": self.df_resid, "ss_resid": self.ss_resid,
-                           "ss_total": self.ss_total, "dep_mean": self.dep_mean})
+                           "ss_total": self.ss_total, "dep_mean": self.dep_mean,
+                           "factors": self.factors})
         se = self.std_errors or (None,) * len(self.terms)
         return [(i, t, e, s, meta) for i, (t, e, s) in enumerate(zip(self.terms, self.estimates, se))]
 
@@ -204,7 +230,8 @@ class LinearModel:
                            estimates=tuple(r["estimate"] for r in rows),
                            std_errors=se if any(s is not None for s in se) else (),
                            n=meta["n"], df_resid=meta["df_resid"], ss_resid=meta["ss_resid"],
-                           ss_total=meta["ss_total"], dep_mean=meta["dep_mean"])
+                           ss_total=meta["ss_total"], dep_mean=meta["dep_mean"],
+                           factors=tuple((c, tuple(levels)) for c, levels in meta.get("factors", [])))
 
     @staticmethod
     def load(spark: SparkSession, table: str) -> "LinearModel":
@@ -218,6 +245,11 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _text(value: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _lit(v: float) -> str:
     return format(float(v), ".16e")
 
@@ -284,12 +316,23 @@ def solve_moments(label: str, features: list[str], n: int, means: list[float | N
     return LinearModel(label, tuple(features), tuple(est), tuple(se), n, df_resid, sse, sst, float(y_mean))
 
 
-def fit_ols(df: DataFrame, label: str, features: list[str]) -> LinearModel:
-    """Least squares with intercept over rows where label and features are all present."""
+def fit_ols(df: DataFrame, label: str, features: list[str], factors: tuple[str, ...] = ()) -> LinearModel:
+    """Least squares with intercept over rows where label, features and factors are all present.
+
+    Each of ``factors``, a text column, enters as indicators against its first sorted level.
+    The model keeps the levels, so it scores the same raw columns.
+    """
+    df = df.where(all_present(label, *features)) if factors else df
+    features, kept = list(features), []
+    for column in factors:
+        levels = factor_levels(df, column)
+        df, names = encode_factor(df.where(F.col(column).isNotNull()), column, levels)
+        features += names
+        kept.append((column, tuple(levels)))
     cols = [label, *features]
     data = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).where(all_present(*cols))
     row = data.agg(*moment_columns(label, features)).collect()[0]
-    return _model_from_row(label, features, row.asDict())
+    return replace(_model_from_row(label, features, row.asDict()), factors=tuple(kept))
 
 
 def _model_from_row(label: str, features: list[str], row: dict) -> LinearModel:
@@ -335,6 +378,10 @@ def fit_ols_by(df: DataFrame, label: str, features: list[str], by: list[str]) ->
     return moments.mapInPandas(solve, out_schema)
 
 
+def indicator_name(column: str, level: str) -> str:
+    return f"{column}_{level}"
+
+
 def encode_factor(df: DataFrame, column: str, levels: list[str], name: str | None = None) -> tuple[DataFrame, list[str]]:
     """Indicator columns for every level but the first (the baseline).
 
@@ -344,7 +391,7 @@ def encode_factor(df: DataFrame, column: str, levels: list[str], name: str | Non
     names = []
     known = F.col(column).isin(*levels)
     for lvl in levels[1:]:
-        ind = f"{name or column}_{lvl}"
+        ind = indicator_name(name or column, lvl)
         df = df.withColumn(ind, F.when(known, (F.col(column) == lvl).cast("double")))
         names.append(ind)
     return df, names

@@ -62,10 +62,7 @@ def pupil_weight_trend_band(spark: SparkSession, base_dir: str) -> DataFrame:
 def pupil_weight_factor_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weight on height and sex (indicator against the first sorted level):
     ``(term, estimate, std_error, t_value, p_value)``."""
-    data = pupils_by_sex(spark, base_dir).where(all_present("height", "weight"))
-    levels = regression.factor_levels(data, "sex")
-    data, indicators = regression.encode_factor(data, "sex", levels)
-    model = regression.fit_ols(data, "weight", ["height", *indicators])
+    model = regression.fit_ols(pupils_by_sex(spark, base_dir), "weight", ["height"], factors=("sex",))
     return model.coefficients(spark)
 
 

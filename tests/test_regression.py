@@ -238,3 +238,18 @@ def test_mileage_jobs_match_numpy(spark, sf001):
     assert acc["r2_corr"] == pytest.approx(np.corrcoef(a, pred)[0, 1] ** 2, rel=1e-8)
     assert acc["rmse"] == pytest.approx(np.sqrt(((a - pred) ** 2).mean()), rel=1e-8)
     assert acc["r2_sse"] == pytest.approx(1 - ((a - pred) ** 2).sum() / ((a - a.mean()) ** 2).sum(), rel=1e-8)
+
+
+def test_model_with_a_factor_scores_raw_rows(spark):
+    """weight = 2 height + 5 for the quoted level; saved and SQL forms score the same raw columns."""
+    rows = [(float(h), sex, 2.0 * h + 5.0 * (sex == "o'\\M")) for h in range(1, 9) for sex in ("F", "o'\\M")]
+    df = spark.createDataFrame(rows + [(1.0, None, 7.0)], "height double, sex string, weight double")
+    model = regression.fit_ols(df, "weight", ["height"], factors=("sex",))
+    assert model.n == 16 and model.estimates == pytest.approx((0.0, 2.0, 5.0), abs=1e-9)
+    model = regression.LinearModel.from_frame(model.to_frame(spark))
+    raw = spark.createDataFrame([(1, 10.0, "F"), (2, 10.0, "o'\\M"), (3, 10.0, "X"), (4, 10.0, None), (5, None, "F")],
+                                "id long, height double, sex string")
+    scored = model.score(raw).selectExpr("P_weight", f"{model.to_sql().split(chr(10), 1)[1]} AS by_sql", "id").orderBy("id").collect()
+    assert [r["P_weight"] for r in scored[:2]] == pytest.approx([20.0, 25.0])
+    assert [r["by_sql"] for r in scored[:2]] == pytest.approx([20.0, 25.0])
+    assert all(r["P_weight"] is None and r["by_sql"] is None for r in scored[2:])
