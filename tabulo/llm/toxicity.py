@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ FEATURES = 300
 FOLDS = 5
 STEMS = (5, 7)
 LEAST_DOCS = 5
+LEAST_SCORE = 6.0
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]
     """Fit a chain on ``docs(doc_id, text)`` labelled 0 or 1 per category in ``labels(doc_id, ...)``.
 
     About ``fit_rows`` labelled documents are used, picked by hash of their id. Features are words and the
-    first 5 and 7 bytes of words (so that endings don't matter); the 300 whose share differs most
-    between a category's documents and the others stay. Each later model is trained with probabilities
+    first 5 and 7 bytes of words (so that endings don't matter). Those stay whose share of a category's documents
+    is 6 standard deviations or more from what chance would give, at most the 300 furthest; a lower bar lets in words
+    that a few labelled documents share by accident. Each later model is trained with probabilities
     that earlier models gave to documents they had not seen (5 folds), as it will get them in use.
 
     Rows with a NULL label or id are left out, NULL texts are empty. Without labelled rows every probability is 0.5.
@@ -57,8 +59,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]
     counts = sample.mapInArrow(_feature_counts(categories), f"feature bigint, docs double, {sums}").groupBy("feature").agg(
         F.sum("docs").alias("docs"), *[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(categories))]).where(F.col("docs") >= LEAST_DOCS)
     totals = sample.agg(F.count("*"), *[F.sum(c) for c in categories]).first()
-    gaps = [F.abs(F.col(f"c{i}") - F.col("docs") * (positive or 0) / max(1, totals[0])) / F.sqrt("docs") for i, positive in enumerate(totals[1:])]
-    best = counts.select("feature", F.greatest(*gaps, F.lit(0.0)).alias("gap")).orderBy(F.desc("gap"), "feature").limit(FEATURES).collect()
+    scores = [_score(F.col(f"c{i}"), F.col("docs"), (positive or 0) / max(1, totals[0])) for i, positive in enumerate(totals[1:])]
+    best = counts.select("feature", F.greatest(*scores, F.lit(0.0)).alias("score")).where(F.col("score") >= LEAST_SCORE).orderBy(
+        F.desc("score"), "feature").limit(FEATURES).collect()
     features = np.sort(np.array([r["feature"] for r in best], dtype=np.int64))
     rows = sample.select("text", *categories, F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)).alias("fold")).mapInArrow(
         _indicators(features, categories), "present array<int>, fold bigint, labels array<double>").collect()
@@ -94,6 +97,11 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
     return docs.mapInArrow(score, schema)
 
 
+def _score(positive: Column, docs: Column, share: float) -> Column:
+    """Standard deviations between a feature's positive documents and the number that ``share`` predicts."""
+    return F.abs(positive - docs * share) / F.sqrt(docs * max(share * (1 - share), 1e-12))
+
+
 def _codes(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all words and word starts, and the text of each."""
     words = find_words(texts, PUNCTUATION)
