@@ -14,7 +14,7 @@ from tabulo.llm.textarrays import BYTE_CODES, TextSlice, Words, find_words, mix,
 from tabulo.session import ship_package
 
 REACH_WORDS = 4
-LEAST_WORDS = 10
+LEAST_WORDS = 20
 GEAR_BYTES = 16
 
 _BASE = 0xA0761D6478BD642F
@@ -30,8 +30,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
       average, and depend on nearby text only: an insertion changes the chunks around it and no others.
     * Chunks are compared by a digest of their words; white space and the case of A-Z don't count. The copy
       with the smallest ``doc_id`` stays, the first in its text.
-    * Repeated chunks are removed where neighbours together have 10 words or more. A passage of over 50
-      words loses a few words less than its length, as its first and last chunk may reach into other text.
+    * Repeated chunks are removed where neighbours together have 20 words or more, so common short lines stay.
+      A passage of over 50 words is found: it loses some 14 words less than its length, as its first and last
+      chunk may reach into other text.
 
     A text left without words becomes empty. NULL stays NULL. Rows that repeat both id and text count as one
     document: all of them keep what it keeps. Rows without an id come first. Other columns are ignored.
