@@ -142,14 +142,15 @@ def mixed_blocks(docs: DataFrame) -> DataFrame:
     blanks; the last block of a source may be shorter. Shards can be written or read one by one.
     """
     placed, targets = _placed(docs)
-    texts = docs.select("doc_id", "text", F.md5("text").alias("text_key")).dropDuplicates(["doc_id", "text_key"])
-    same = placed["text_key"].eqNullSafe(texts["text_key"]) & placed["doc_id"].eqNullSafe(texts["doc_id"])
+    key = F.md5(F.concat_ws(":", "doc_id", "text_key")).alias("doc_key")  # one key for both steps, so texts are shuffled once
+    texts = docs.withColumn("text_key", F.md5("text")).select(key, "text").dropDuplicates(["doc_key"])
     words = let(split_words(F.col("text"), _SPACE), lambda w: F.transform(_blocks(), lambda b: let(
         F.greatest(b * BLOCK_WORDS - F.col("first_word"), F.lit(0)), lambda start: F.struct(
             b.alias("block"), F.array_join(F.slice(w, (start + 1).cast("int"), ((b + 1) * BLOCK_WORDS - F.col("first_word") - start).cast("int")), " ").alias("text")))))
-    pieces = placed.where("size > 0").join(texts, same).select(placed["doc_id"], "source_no", "source", "first_word", F.explode(words).alias("at"))
-    blocks = pieces.groupBy("source_no", "source", "at.block").agg(
-        F.array_sort(F.collect_list(F.struct("first_word", "doc_id", "at.text"))).alias("parts"))
+    pieces = placed.where("size > 0").select("*", key).join(texts, "doc_key").select(
+        "doc_id", "source_no", "source", "first_word", F.explode(words).alias("at"))
+    blocks = pieces.groupBy("source_no", "at.block").agg(
+        F.first("source").alias("source"), F.array_sort(F.collect_list(F.struct("first_word", "doc_id", "at.text"))).alias("parts"))
     return drawn_slots(targets).join(blocks, ["source_no", "block"]).select(
         "shard", "slot", "source", F.col("parts.doc_id").alias("doc_ids"), F.array_join("parts.text", " ").alias("text"))
 
