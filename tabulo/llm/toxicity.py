@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ FIT_ROWS = 20_000
 FEATURES = 300
 FOLDS = 5
 STEMS = (5, 7)
-LEAST_DOCS = 5
-LEAST_SCORE = 6.0
+LEAST_DOCS = 2
+BARS = (3.0, 4.0, 5.0, 6.0, 9.0, float("inf"))
 
 
 @dataclass(frozen=True)
@@ -43,10 +44,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]
     """Fit a chain on ``docs(doc_id, text)`` labelled 0 or 1 per category in ``labels(doc_id, ...)``.
 
     About ``fit_rows`` labelled documents are used, picked by hash of their id. Features are words and the
-    first 5 and 7 bytes of words (so that endings don't matter). Those stay whose share of a category's documents
-    is 6 standard deviations or more from what chance would give, at most the 300 furthest; a lower bar lets in words
-    that a few labelled documents share by accident. Each later model is trained with probabilities
-    that earlier models gave to documents they had not seen (5 folds), as it will get them in use.
+    first 5 and 7 bytes of words (so that endings don't matter) that 2 labelled documents or more hold. Those stay whose
+    share of a category's documents is far enough from what chance would give, at most the 300 furthest. How far is
+    enough depends on the labels: a low bar lets in words that a few documents share by accident, a high one shuts out
+    rare toxic words. So of several bars, in standard deviations, the one is taken whose words, picked without a fifth of the
+    documents, best predict that fifth (log loss over 5 folds). Each later model is trained with probabilities
+    that earlier models gave to documents they had not seen (the same folds), as it will get them in use.
 
     Rows with a NULL label or id are left out, NULL texts are empty. Without labelled rows every probability is 0.5.
     """
@@ -54,22 +57,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]
     known = labels.select("doc_id", *[F.col(c).cast("double") for c in categories]).dropna().dropDuplicates(["doc_id"])
     share = int(1_000_000 * min(1.0, fit_rows / max(1, known.count())))
     known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
-    sample = stored(docs.select("doc_id", "text").join(known, "doc_id"), "toxicity-sample")
-    sums = ", ".join(f"c{i} double" for i in range(len(categories)))
-    counts = sample.mapInArrow(_feature_counts(categories), f"feature bigint, docs double, {sums}").groupBy("feature").agg(
-        F.sum("docs").alias("docs"), *[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(categories))]).where(F.col("docs") >= LEAST_DOCS)
-    totals = sample.agg(F.count("*"), *[F.sum(c) for c in categories]).first()
-    scores = [_score(F.col(f"c{i}"), F.col("docs"), (positive or 0) / max(1, totals[0])) for i, positive in enumerate(totals[1:])]
-    best = counts.select("feature", F.greatest(*scores, F.lit(0.0)).alias("score")).where(F.col("score") >= LEAST_SCORE).orderBy(
-        F.desc("score"), "feature").limit(FEATURES).collect()
-    features = np.sort(np.array([r["feature"] for r in best], dtype=np.int64))
-    rows = sample.select("text", *categories, F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)).alias("fold")).mapInArrow(
-        _indicators(features, categories), "present array<int>, fold bigint, labels array<double>").collect()
-    columns = np.zeros((len(rows), len(features)))
+    fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)).alias("fold")
+    sample = stored(docs.select("doc_id", "text").join(known, "doc_id").select("text", *categories, fold), "toxicity-sample")
+    best = _best_features(sample, categories)
+    candidates = np.unique(np.concatenate([codes for codes, _ in best]))
+    rows = sample.mapInArrow(_indicators(candidates, categories), "present array<int>, fold bigint, labels array<double>").collect()
+    present = np.zeros((len(rows), len(candidates)), dtype=bool)
     for i, row in enumerate(rows):
-        columns[i, row["present"]] = 1
+        present[i, row["present"]] = True
     truth = np.array([r["labels"] for r in rows]).reshape(len(rows), len(categories))
     fold, weights = np.array([r["fold"] for r in rows]), []
+    codes, scores = best[FOLDS]
+    features = np.sort(codes[scores >= _best_bar(present, truth, fold, [(np.searchsorted(candidates, c), s) for c, s in best[:FOLDS]])])
+    columns = present[:, np.searchsorted(candidates, features)].astype(float)
     for i in range(len(categories)):
         weights.append(_fit(columns, truth[:, i]))
         unseen = np.zeros(len(rows))
@@ -97,9 +97,49 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
     return docs.mapInArrow(score, schema)
 
 
+def _best_features(sample: DataFrame, categories: tuple[str, ...]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The furthest features and their scores, furthest first: without the documents of each fold in turn, then over all."""
+    marks = ["docs", *(f"c{i}" for i in range(len(categories)))]
+    totals = np.zeros((FOLDS + 1, len(marks)))
+    for row in sample.groupBy("fold").agg(F.count("*"), *[F.sum(c) for c in categories]).collect():
+        totals[row[0]] = row[1:]
+    counts = sample.mapInArrow(_feature_counts(categories), f"feature bigint, fold bigint, {', '.join(f'{m} double' for m in marks)}")
+    counts = counts.repartition("feature").groupBy("feature").agg(
+        *[F.sum(F.when(F.col("fold") != k, F.col(m)).otherwise(0.0)).alias(f"{m}_{k}") for k in range(FOLDS + 1) for m in marks])
+    scores = []
+    for k in range(FOLDS + 1):
+        docs, *positives = totals.sum(axis=0) - totals[k]
+        far = [_score(F.col(f"c{i}_{k}"), F.col(f"docs_{k}"), float(positive / max(1, docs))) for i, positive in enumerate(positives)]
+        scores.append(F.when(F.col(f"docs_{k}") >= LEAST_DOCS, F.greatest(*far, F.lit(0.0))).otherwise(0.0).alias(f"score_{k}"))
+    scored = stored(counts.select("feature", *scores).where(F.greatest(*[f"score_{k}" for k in range(FOLDS + 1)]) >= BARS[0]), "toxicity-words")
+    tops = [scored.select(F.lit(k).alias("part"), "feature", F.col(f"score_{k}").alias("score")).where(F.col("score") >= BARS[0])
+            .orderBy(F.desc("score"), "feature").limit(FEATURES) for k in range(FOLDS + 1)]
+    found = reduce(DataFrame.unionByName, tops).collect()
+    return [(np.array([r["feature"] for r in found if r["part"] == k], dtype=np.int64), np.array([r["score"] for r in found if r["part"] == k]))
+            for k in range(FOLDS + 1)]
+
+
+def _best_bar(present: np.ndarray, truth: np.ndarray, fold: np.ndarray, best: list[tuple[np.ndarray, np.ndarray]]) -> float:
+    """The bar whose features, picked and weighed without a fold, predict that fold best."""
+    losses = np.zeros(len(BARS))
+    for k, (places, scores) in enumerate(best):
+        unseen, known = fold == k, {}
+        for at, bar in enumerate(BARS):
+            used = np.sort(places[scores >= bar])
+            if len(used) not in known:
+                columns = present[:, used].astype(float)
+                known[len(used)] = sum(_loss(labels[unseen], _predict(columns[unseen], _fit(columns[~unseen], labels[~unseen]))) for labels in truth.T)
+            losses[at] += known[len(used)]
+    return BARS[int(losses.argmin())]
+
+
+def _loss(truth: np.ndarray, p: np.ndarray) -> float:
+    return -float(np.log(np.where(truth > 0.5, p, 1 - p)).sum())
+
+
 def _score(positive: Column, docs: Column, share: float) -> Column:
     """Standard deviations between a feature's positive documents and the number that ``share`` predicts."""
-    return F.abs(positive - docs * share) / F.sqrt(docs * max(share * (1 - share), 1e-12))
+    return F.abs(positive - docs * share) / F.sqrt(F.greatest(docs, F.lit(1.0)) * max(share * (1 - share), 1e-12))
 
 
 def _codes(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +166,7 @@ def _present(texts: TextSlice, features: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _feature_counts(categories: tuple[str, ...]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per slice and feature: how many documents have it, in all and per category."""
+    """Per slice, feature and fold: how many documents have it, in all and per category."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column("text")):
@@ -135,10 +175,14 @@ def _feature_counts(categories: tuple[str, ...]) -> Callable[[Iterator[pa.Record
                 codes, owner = codes[order], owner[order]
                 fresh = np.ones(len(codes), dtype=bool)
                 fresh[1:] = (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1])
-                feature, at = np.unique(codes[fresh], return_inverse=True)
-                marks = [np.ones(len(texts)), *(batch.column(c).to_numpy()[texts.first:texts.first + len(texts)] for c in categories)]
-                sums = [np.bincount(at, weights=mark[owner[fresh]], minlength=len(feature)) for mark in marks]
-                yield pa.RecordBatch.from_arrays([pa.array(feature), *map(pa.array, sums)], ["feature", "docs", *(f"c{i}" for i in range(len(categories)))])
+                codes, owner = codes[fresh], owner[fresh]
+                folds, *labels = (batch.column(c).to_numpy()[texts.first:texts.first + len(texts)] for c in ("fold", *categories))
+                for fold in np.unique(folds):
+                    mine = folds[owner] == fold
+                    feature, at = np.unique(codes[mine], return_inverse=True)
+                    sums = [np.bincount(at, weights=mark[owner[mine]], minlength=len(feature)) for mark in (np.ones(len(texts)), *labels)]
+                    yield pa.RecordBatch.from_arrays([pa.array(feature), pa.array(np.full(len(feature), fold)), *map(pa.array, sums)],
+                                                     ["feature", "fold", "docs", *(f"c{i}" for i in range(len(categories)))])
     return count
 
 
