@@ -14,9 +14,9 @@ from tabulo.llm.toxicity import score_toxicity, toxicity_chain
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity chain, fitted on the labelled documents of ``sf_dir``, lets pass."""
+    """Documents that the toxicity chain, fitted on the labelled documents of ``sf_dir``, lets pass; without labels, all."""
     _, chain = toxicity_chain(spark, sf_dir)
-    return score_toxicity(docs, chain).where("p_toxic < 0.5").select(docs.columns)
+    return score_toxicity(docs, chain).where("p_toxic IS NULL OR p_toxic < 0.5").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,7 +33,9 @@ class ToxicityChain:
     weights: tuple[np.ndarray, ...]
 
     def probabilities(self, present: np.ndarray) -> np.ndarray:
-        """Probability of each category for rows of feature indicators."""
+        """Probability of each category for rows of feature indicators; NaN if no labelled document taught the chain."""
+        if not self.weights:
+            return np.full((len(present), len(self.categories)), np.nan)
         columns = present
         for weights in self.weights:
             columns = np.column_stack([columns, _predict(columns, weights)])
@@ -51,7 +53,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]
     documents, best predict that fifth (log loss over 5 folds). Each later model is trained with probabilities
     that earlier models gave to documents they had not seen (the same folds), as it will get them in use.
 
-    Rows with a NULL label or id are left out, NULL texts are empty. Without labelled rows every probability is 0.5.
+    Rows with a NULL label or id are left out, NULL texts are empty. Without labelled rows every probability is NULL.
     """
     ship_package(docs.sparkSession)
     known = labels.select("doc_id", *[F.col(c).cast("double") for c in categories]).dropna().dropDuplicates(["doc_id"])
@@ -59,6 +61,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]
     known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
     fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)).alias("fold")
     sample = stored(docs.select("doc_id", "text").join(known, "doc_id").select("text", *categories, fold), "toxicity-sample")
+    if sample.isEmpty():
+        return ToxicityChain(categories, np.zeros(0, dtype=np.int64), ())
     best = _best_features(sample, categories)
     candidates = np.unique(np.concatenate([codes for codes, _ in best]))
     rows = sample.mapInArrow(_indicators(candidates, categories), "present array<int>, fold bigint, labels array<double>").collect()
@@ -93,7 +97,8 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
                 present = np.zeros((len(texts), len(chain.features)))
                 present[owner, place] = 1
                 rows = batch.slice(texts.first, len(texts))
-                yield pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, chain.probabilities(present).T)], [*rows.schema.names, *names])
+                found = [pa.array(p, from_pandas=True) for p in chain.probabilities(present).T]
+                yield pa.RecordBatch.from_arrays([*rows.columns, *found], [*rows.schema.names, *names])
     return docs.mapInArrow(score, schema)
 
 
@@ -220,9 +225,10 @@ def _fit(columns: np.ndarray, truth: np.ndarray, penalty: float = 0.1, steps: in
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Toxicity of every document, from a chain over the labelled ones: poor quality, then toxic."""
+    """Toxicity of every document, from a chain over the labelled ones: poor quality, then toxic. Without labels none is toxic."""
     docs, chain = toxicity_chain(spark, base_dir)
-    return score_toxicity(docs.select("doc_id", "text"), chain).select("doc_id", "p_poor", "p_toxic", (F.col("p_toxic") >= 0.5).alias("toxic"))
+    return score_toxicity(docs.select("doc_id", "text"), chain).select(
+        "doc_id", "p_poor", "p_toxic", F.coalesce(F.col("p_toxic") >= 0.5, F.lit(False)).alias("toxic"))
 
 
 def toxicity_chain(spark: SparkSession, base_dir: str) -> tuple[DataFrame, ToxicityChain]:
