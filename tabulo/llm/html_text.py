@@ -233,11 +233,17 @@ def _extractor(model: BlockModel) -> Callable[[Iterator[pd.Series]], Iterator[pd
 
 
 def fitted_on(pages: DataFrame, fit_pages: int = FIT_PAGES) -> BlockModel:
-    """A model fitted on about ``fit_pages`` pages, picked by hash, that mark their main text; longer ones than 20,000 characters teach nothing more."""
-    marked = pages.select("html").where(F.col("html").rlike("(?i)<(article|main)[ >]") & (F.length("html") <= 20_000))
-    share = int(1_000_000 * min(1.0, fit_pages / max(1, marked.count())))
-    sample = marked.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < share).orderBy(F.xxhash64("html")).limit(2 * fit_pages)
-    return fit_block_model(training_pages([r[0] for r in sample.collect()]))
+    """A model fitted on the ``fit_pages`` pages with the smallest hash that mark their main text.
+
+    Pages of over 20,000 characters teach nothing more, so they are taken only where shorter ones run out. Raises
+    ``ValueError`` if there are pages, but none marks its main text.
+    """
+    marked = pages.select("html").where(F.col("html").rlike("(?i)<(article|main)[ >]"))
+    sample = [r[0] for r in marked.orderBy(F.length("html") > 20_000, F.xxhash64("html")).limit(fit_pages).collect()]
+    labelled = training_pages(sample)
+    if len(labelled) == len(sample) and not pages.isEmpty():  # every page with main text adds one
+        raise ValueError("no page marks its main text as <article> or <main>, so there is nothing to learn from")
+    return fit_block_model(labelled)
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 import math
 import random
 
+import pytest
+
 from tabulo.llm.components import connected_components
-from tabulo.llm.html_text import extract_text, fit_block_model, main_text, training_pages
+from tabulo.llm.html_text import extract_text, fit_block_model, fitted_on, main_text, training_pages
 from tabulo.llm.preferences import format_preferences, gathered
 from tabulo.llm.url_filter import judge_urls
 from tabulo.llm.vector_links import linked_vectors
@@ -54,6 +56,16 @@ def test_main_text(spark):
     assert [len(r["text"]) > 0 for r in extract_text(rows, model).orderBy("page_id").collect()] == [False, False, True]
 
 
+def test_long_pages_teach_where_there_are_no_short_ones(spark):
+    story = [f"Sentence {k} of the story goes on for a while, as stories do." for k in range(400)]
+    page = f"<html><body><nav><a href='/'>Home</a></nav><article>{''.join(f'<p>{s}</p>' for s in story)}</article><footer><a href='/'>Legal</a></footer></body></html>"
+    pages = spark.createDataFrame([(i, page.replace("story goes", f"story {i} goes")) for i in range(6)], "page_id long, html string")
+    texts = [r["text"] for r in extract_text(pages, fitted_on(pages)).collect()]
+    assert len(page) > 20_000 and all(len(t.split("\n\n")) == 400 for t in texts)
+    with pytest.raises(ValueError, match="no page marks its main text"):
+        fitted_on(spark.createDataFrame([(1, "<p>A page without marks</p>")], "page_id long, html string"))
+
+
 def test_url_rules_and_trees(spark):
     urls = ["http://WWW.Example.com/en/a?x=1", "https://a.example.com/en/b", "http://b.com/q", "http://b.com", "ftp://x.net/es/1#t", None, "no scheme", "http://y.org/z"]
     urls += [f"http://h{i}.example.com/en/{i}" for i in range(60)] + [f"http://shop{i}.com/item-{i}" for i in range(60)]
