@@ -19,6 +19,9 @@ GEAR_BYTES = 16
 CONTEXT_WORDS = 64
 
 _BASE = 0xA0761D6478BD642F
+_FOLDED = np.arange(256, dtype=np.uint8)
+_FOLDED[:33] = 32
+_FOLDED[65:91] += 32
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -97,7 +100,7 @@ def _short_hashes(texts: TextSlice, words: Words) -> np.ndarray:
 
 def chunk_ends(texts: TextSlice, words: Words) -> np.ndarray:
     """Whether a chunk ends with each word; the last word of a text always ends one."""
-    code = BYTE_CODES[np.where(texts.data < 33, np.uint8(32), texts.data)]
+    code = BYTE_CODES[_FOLDED[texts.data]]
     for width in (1, 2, 4, 8):
         shifted = np.zeros_like(code)
         shifted[width:] = code[:-width] << np.uint64(width)
