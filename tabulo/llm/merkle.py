@@ -17,16 +17,17 @@ RUN = 16
 TOP = "^"   # the tree over all sources; trees of sources are named "" (NULL) or "=" and the source
 
 CLIMB = """
-WITH RECURSIVE climb (node, leaves, folds, above, subroot, root) AS (
-  SELECT id, leaves, folds, '', CAST(NULL AS STRING), CAST(NULL AS STRING) FROM {runs}
+WITH RECURSIVE climb (node, run, folds, above, subroot, root) AS (
+  SELECT id, id, folds, X'', CAST(NULL AS STRING), CAST(NULL AS STRING) FROM {runs}
   UNION ALL
-  SELECT n.parent, c.leaves,
-         CASE WHEN n.parent IS NULL THEN c.folds ELSE transform(c.folds, f -> sha2(concat(n.before, f, n.after), 256)) END,
+  SELECT n.parent, c.run,
+         CASE WHEN n.parent IS NULL THEN c.folds
+              ELSE transform(c.folds, f -> unhex(sha2(lower(hex(concat(n.before, f, n.after))), 256))) END,
          concat(c.above, n.before, n.after),
          coalesce(c.subroot, CASE WHEN n.tops_source THEN n.hash END),
          CASE WHEN n.parent IS NULL THEN n.hash END
   FROM climb c JOIN {nodes} n ON c.node = n.id)
-SELECT leaves, folds, above, subroot, root FROM climb WHERE node IS NULL
+SELECT run AS id, folds, above, subroot, root FROM climb WHERE node IS NULL
 """
 
 
@@ -52,7 +53,7 @@ def verified(docs: DataFrame, found: dict[str, Column] | None = None) -> DataFra
     now = {f: F.col(f) for f in FIELDS}
     later = {**now, **(found or {})}
     tree = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    leaves = stored(docs.select("doc_id", tree.alias("tree"), row_digest(now).alias("leaf"), row_digest(later).alias("found")), "leaves")
+    leaves = stored(docs.select("doc_id", tree.alias("tree"), row_digest(now).alias("leaf"), row_digest(later).alias("found")).withColumn("found", F.expr("nullif(found, leaf)")), "leaves")
     runs = stored(_leaf_runs(_numbered(leaves, ["doc_id", "leaf"])), "leaf-runs")
     return _climbed(runs, stored(_linked_nodes(runs), "nodes"))
 
@@ -72,6 +73,10 @@ def _by(*columns: str):
     return Window.partitionBy(*columns)
 
 
+def _hex(digest: Column) -> Column:
+    return F.lower(F.hex(digest))
+
+
 def _joined(hashes: Column) -> Column:
     return F.array_join(hashes, "")
 
@@ -89,16 +94,17 @@ def _leaf_runs(leaves: DataFrame) -> DataFrame:
     digests = F.col("leaves.leaf")
 
     def fold(leaf: Column, i: Column) -> Column:
-        return F.sha2(F.concat(_joined(F.slice(digests, 1, i)), leaf["found"], _joined(F.slice(digests, i + 2, RUN))), 256)
+        found = F.coalesce(leaf["found"], leaf["leaf"])
+        return F.unhex(F.sha2(F.concat(_joined(F.slice(digests, 1, i)), found, _joined(F.slice(digests, i + 2, RUN))), 256))
     return runs.select("tree", "at", _node_id(F.col("tree"), 1, F.col("at")).alias("id"), "leaves",
                        F.when(lone, digests[0]).otherwise(F.sha2(_joined(digests), 256)).alias("hash"),
-                       F.when(lone, F.col("leaves.found")).otherwise(F.transform("leaves", fold)).alias("folds"))
+                       F.when(lone, F.transform("leaves", lambda leaf: F.unhex(F.coalesce(leaf["found"], leaf["leaf"])))).otherwise(F.transform("leaves", fold)).alias("folds"))
 
 
 def _levels(first: DataFrame, level: int) -> DataFrame:
     """All nodes ``(tree, level, at, hash, before, after, last)`` from ``first(tree, at, hash)`` up.
 
-    ``before`` and ``after`` are the digests of a node's siblings; ``last`` marks the node that its tree ends in.
+    ``before`` and ``after`` are the digests of a node's siblings, in bytes; ``last`` marks the node that its tree ends in.
     """
     found, nodes = None, first.select("tree", "at", "hash")
     while True:
@@ -107,8 +113,8 @@ def _levels(first: DataFrame, level: int) -> DataFrame:
         last = (F.col("up") == 0) & (F.size("run") == 1)
         hashes = F.col("run.hash")
         rows = runs.select("tree", last.alias("last"), F.inline(F.transform("run", lambda node, i: F.struct(
-            node["at"].alias("at"), node["hash"].alias("hash"), _joined(F.slice(hashes, 1, i)).alias("before"),
-            _joined(F.slice(hashes, i + 2, RUN)).alias("after"))))).withColumn("level", F.lit(level))
+            node["at"].alias("at"), node["hash"].alias("hash"), F.unhex(_joined(F.slice(hashes, 1, i))).alias("before"),
+            F.unhex(_joined(F.slice(hashes, i + 2, RUN))).alias("after"))))).withColumn("level", F.lit(level))
         found = rows if found is None else found.unionByName(rows)
         nodes = runs.where(~last).select("tree", F.col("up").alias("at"), F.sha2(_joined(hashes), 256).alias("hash"))
         if nodes.isEmpty():
@@ -134,20 +140,20 @@ def _linked_nodes(runs: DataFrame) -> DataFrame:
 
 def _climbed(runs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Climb from all leaves to the root, one level a step. The leaves of a run share every sibling above it, so they
-    climb in one row, each folding its own digest."""
+    climb in one row, each folding its own digest. Rows carry digests as bytes and leave the leaves behind until the end."""
     spark = runs.sparkSession
     limit = "spark.sql.cteRecursionRowLimit"
     before = spark.conf.get(limit)
     spark.conf.set(limit, "-1")   # the climb has as many rows as the corpus asks for
     try:
-        done = stored(spark.sql(CLIMB, runs=runs, nodes=nodes), "climb")
+        done = stored(spark.sql(CLIMB, runs=runs.select("id", "folds"), nodes=nodes), "climb")
     finally:
         spark.conf.set(limit, before)
     digests = F.col("leaves.leaf")
 
     def outcome(leaf: Column, i: Column) -> Column:
-        siblings = F.concat(_joined(F.slice(digests, 1, i)), _joined(F.slice(digests, i + 2, RUN)), F.col("above"))
+        siblings = F.concat(_joined(F.slice(digests, 1, i)), _joined(F.slice(digests, i + 2, RUN)), _hex(F.col("above")))
         return F.struct(leaf["doc_id"].alias("doc_id"), leaf["leaf"].alias("leaf"), F.sha2(siblings, 256).alias("proof_sha256"),
-                        F.get("folds", i).alias("folded_root"))
-    rows = done.select("subroot", "root", F.inline(F.transform("leaves", outcome)))
+                        _hex(F.get("folds", i)).alias("folded_root"))
+    rows = runs.select("id", "leaves").join(done, "id").select("subroot", "root", F.inline(F.transform("leaves", outcome)))
     return rows.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
