@@ -405,19 +405,20 @@ def factor_levels(df: DataFrame, column: str, max_levels: int = 1000) -> list[st
     return sorted(r[0] for r in rows)
 
 
-def evaluate(df: DataFrame, actual: str, predicted: str) -> DataFrame:
-    """Holdout accuracy ``(n, r2_corr, r2_sse, rmse)`` over rows where both are present.
+def evaluate(df: DataFrame, actual: str, predicted: str, by: list[str] | None = None) -> DataFrame:
+    """Holdout accuracy ``(*by, n, r2_corr, r2_sse, rmse)`` over rows where both are present.
 
     ``r2_corr`` is the squared Pearson correlation of actual and predicted; ``r2_sse``
     is ``1 - SSE/SST``. A zero denominator gives NULL.
     """
+    by = by or []
     ok = df.where(present(actual) & present(predicted)).select(
-        F.col(actual).alias("a"), F.col(predicted).alias("p"))
+        *by, F.col(actual).alias("a"), F.col(predicted).alias("p"))
     n = F.count(F.lit(1))
     sse = F.sum((F.col("a") - F.col("p")) ** 2)
     sst = F.var_pop("a") * n
     r = F.try_divide(F.covar_pop("a", "p"), F.stddev_pop("a") * F.stddev_pop("p"))
-    return ok.agg(
+    return ok.groupBy(*by).agg(
         n.cast("bigint").alias("n"),
         (r * r).alias("r2_corr"),
         (F.lit(1.0) - F.try_divide(sse, F.when(sst != 0, sst))).alias("r2_sse"),
