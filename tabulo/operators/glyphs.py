@@ -83,18 +83,21 @@ def char_map(glyph_map: DataFrame, kind: str) -> DataFrame:
 
 
 def transliterate(df: DataFrame, source: str | Column, glyph_map: DataFrame, kind: str,
-                  out_col: str, alphabet: str | None = None) -> DataFrame:
+                  out_col: str, alphabet: str | None = None, on_missing: str = "null") -> DataFrame:
     """Add ``out_col``: every character of ``source`` replaced by its cleaned glyph of ``kind``.
 
-    NULL when ``source`` is NULL or a character has no glyph; an empty glyph maps to nothing.
+    NULL when ``source`` is NULL; an empty glyph maps to nothing. If a character has no glyph, ``on_missing`` says
+    what happens: ``null`` gives NULL, ``keep`` leaves the character as it is, ``error`` fails and names it.
     With an ``alphabet``, only its characters have glyphs: their few map rows are read
     first and spelling needs no join.
     """
+    if on_missing not in ("null", "keep", "error"):
+        raise ValueError(f"on_missing must be null, keep or error, not {on_missing}")
     mapping = char_map(glyph_map, kind)
     src = col(source)
     if alphabet:
         rows = mapping.where(F.col("ascii").isin(*alphabet) & F.col("utf8").isNotNull()).collect()
-        return df.withColumn(out_col, _spelled(src, {r["ascii"]: r["utf8"] for r in rows}))
+        return df.withColumn(out_col, _spelled(src, {r["ascii"]: r["utf8"] for r in rows}, on_missing))
     # Spell each distinct source text once by exploding its characters, joining
     # them to the map and reassembling them in order, then join the spellings back by text.
     base = df.withColumn("_src", src)
@@ -102,17 +105,30 @@ def transliterate(df: DataFrame, source: str | Column, glyph_map: DataFrame, kin
     chars = texts.select("_src", F.posexplode(code_points("_src")).alias("_pos", "_ch"))
     joined = chars.join(mapping.withColumnRenamed("ascii", "_ch"), "_ch", "left")
     rebuilt = joined.groupBy("_src").agg(
-        F.array_sort(F.collect_list(F.struct("_pos", F.col("utf8").alias("_g")))).alias("_parts"),
+        F.array_sort(F.collect_list(F.struct("_pos", F.col("utf8").alias("_g"), "_ch"))).alias("_parts"),
         F.count(F.when(F.col("utf8").isNull(), 1)).alias("_miss"))
-    spelled = rebuilt.select("_src", F.when(F.col("_miss") == 0, F.array_join(
-        F.transform("_parts", lambda p: p["_g"]), "")).alias("_spelled"))
+    whole = F.array_join(F.transform("_parts", lambda p: F.coalesce(p["_g"], p["_ch"])), "")
+    if on_missing != "keep":
+        lacking = F.filter("_parts", lambda p: p["_g"].isNull())[0]["_ch"]
+        whole = F.when(F.col("_miss") == 0, whole).otherwise(_no_glyph(lacking) if on_missing == "error" else F.lit(None))
+    spelled = rebuilt.select("_src", whole.alias("_spelled"))
     out = base.join(spelled, "_src", "left").withColumn(
         out_col, F.when(F.col("_src") == "", F.lit("")).otherwise(F.col("_spelled")))
     return out.drop("_src", "_spelled")
 
 
-def _spelled(src: Column, glyphs: dict[str, str]) -> Column:
-    """``src`` with each character replaced by its glyph; NULL if one has none."""
+def _no_glyph(character: Column) -> Column:
+    return F.raise_error(F.concat(F.lit("no glyph for "), character)).cast("string")
+
+
+def _spelled(src: Column, glyphs: dict[str, str], on_missing: str = "null") -> Column:
+    """``src`` with each character replaced by its glyph; NULL, the character or an error if one has none."""
+    if on_missing != "null":
+        pairs = F.create_map(*[F.lit(x) for pair in glyphs.items() for x in pair]) if glyphs else F.create_map().cast("map<string,string>")
+        missing = F.filter(code_points(src), lambda c: F.try_element_at(pairs, c).isNull())
+        if on_missing == "error":
+            return F.when(src.isNotNull() & (F.size(missing) > 0), _no_glyph(missing[0])).otherwise(_spelled(src, glyphs))
+        return F.array_join(F.transform(code_points(src), lambda c: F.coalesce(F.try_element_at(pairs, c), c)), "")
     if not glyphs:
         return F.when(src == "", F.lit(""))
     if any(len(g) > 1 for g in glyphs.values()):
@@ -137,6 +153,36 @@ def spell_fractions(df: DataFrame, glyph_map: DataFrame, n: str = "n", d: str =
     return out.drop("_sup", "_sub")
 
 
+# Digits, a slash and digits that stand alone: no part of a word, a longer number, a decimal or a date.
+TEXT_FRACTION = r"(?<![\p{L}\p{Nd}/.,])[0-9]+/[0-9]+(?![\p{L}\p{Nd}/])"
+
+
+def spell_text(df: DataFrame, glyph_map: DataFrame, text: str, count_col: str, on_missing: str = "keep") -> DataFrame:
+    """Spell the fractions inside free text: replace ``text`` and add ``count_col``, how many were spelled.
+
+    A fraction becomes the glyph of the earliest map row whose ascii equals it, else its digits' superscript and subscript
+    glyphs around U+2044. Map rows with a NULL or empty field are ignored. If a digit has no glyph, the fraction stays as written, or
+    with ``on_missing="error"`` the job fails and names the digit. Spelling a text again changes nothing. The map's
+    rows for fractions and digits, a short list, become part of the plan.
+    """
+    filled = glyph_map.where("ascii <> '' AND utf8 <> '' AND kind <> ''")
+    whole = {r["ascii"]: r["utf8"] for r in first_wins(filled, ("ascii",)).where(F.col("ascii").rlike("^[0-9]+/[0-9]+$")).collect()}
+    digits: dict[str, dict[str, str]] = {"P": {}, "B": {}}
+    for row in first_wins(filled).where(F.col("kind").isin(*digits) & F.col("ascii").rlike("^[0-9]$")).collect():
+        digits[row["kind"]][row["ascii"]] = row["utf8"]
+    glyphs = F.create_map(*[F.lit(x) for pair in whole.items() for x in pair]) if whole else F.create_map().cast("map<string,string>")
+    missing = "null" if on_missing == "keep" else on_missing
+
+    def spelled(fraction: Column) -> Column:
+        parts = [_spelled(F.substring_index(fraction, "/", side), digits[kind], missing) for side, kind in ((1, "P"), (-1, "B"))]
+        return F.coalesce(F.try_element_at(glyphs, fraction), F.concat(parts[0], F.lit(FRACTION_SLASH), parts[1]))
+    found = df.withColumn("_found", F.regexp_extract_all(text, F.lit(TEXT_FRACTION), 0)).withColumn("_glyphs", F.transform("_found", spelled))
+    shown = F.zip_with("_glyphs", "_found", lambda glyph, written: F.coalesce(glyph, written))
+    gaps = F.split(text, TEXT_FRACTION, -1)
+    pieces = F.zip_with(gaps, shown, lambda gap, fraction: F.concat(gap, F.coalesce(fraction, F.lit(""))))
+    return found.withColumn(text, F.array_join(pieces, "")).withColumn(count_col, F.size(F.array_compact("_glyphs"))).drop("_found", "_glyphs")
+
+
 def fraction_pairs(spark: SparkSession, max_denominator: int, partitions: int | None = None) -> DataFrame:
     """Every ``(n, d)`` with ``1 <= n < d <= D``, generated on the executors in even slices.
 

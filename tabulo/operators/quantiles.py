@@ -71,14 +71,25 @@ def grouped_describe(values: DataFrame, keys: list[str], value: str = "value") -
     tasks, and a small table of per-task group totals gives each slice its offset;
     moments are partial aggregates with each group's mean joined back.
     """
-    from tabulo.session import fresh_dir
+    from tabulo.session import ensure_checkpoint_dir, fresh_dir
+    from tabulo.sources.catalog import delete_path
 
+    spark = values.sparkSession
+    ensure_checkpoint_dir(spark)
+    folders = [fresh_dir(spark, "scratch", name) for name in ("value_counts", "ranks")]
+    try:
+        return _grouped_describe(values, keys, value, *folders).checkpoint()
+    finally:
+        for folder in folders:
+            delete_path(spark, folder)
+
+
+def _grouped_describe(values: DataFrame, keys: list[str], value: str, counts_path: str, ranks_path: str) -> DataFrame:
     spark = values.sparkSession
     v = F.col(value)
     counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    path = fresh_dir(spark, "scratch", "value_counts")
-    counts.write.parquet(path)
-    counts = spark.read.parquet(path)
+    counts.write.parquet(counts_path)
+    counts = spark.read.parquet(counts_path)
 
     valid = F.when(v.isNotNull(), F.col("_c"))
     first = counts.groupBy(*keys).agg(
@@ -90,7 +101,7 @@ def grouped_describe(values: DataFrame, keys: list[str], value: str = "value") -
                     .groupBy(*keys).agg(F.sum(F.col("_c") * (v - F.col("_mean")) ** 2).alias("_ss")))
     moments = _joined(first, spread, keys, "left").withColumn(
         "stddev", F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1)))).drop("_ss")
-    quart = _ranked_by_slices(counts.where(v.isNotNull()), keys, value).groupBy(*keys).agg(*_quartile_aggs(v))
+    quart = _ranked_by_slices(counts.where(v.isNotNull()), keys, value, ranks_path).groupBy(*keys).agg(*_quartile_aggs(v))
     return _joined(moments, quart, keys, "left").select(
         *keys, F.col("n").cast("bigint").alias("n"), F.col("n_miss").cast("bigint").alias("n_miss"),
         "mean", "stddev", "min", "p25", "median", "p75", "max")
@@ -107,10 +118,10 @@ def _quartile_aggs(v: Column) -> list[Column]:
     return aggs
 
 
-def _ranked_by_slices(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
+def _ranked_by_slices(counts: DataFrame, keys: list[str], value: str, path: str) -> DataFrame:
     """``(*keys, value, _c, _cum, _m)`` from range-partitioned
     slices that keep running counts; per-slice offsets come from a small totals table."""
-    from tabulo.session import fresh_dir, ship_package
+    from tabulo.session import ship_package
 
     spark = counts.sparkSession
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -120,7 +131,6 @@ def _ranked_by_slices(counts: DataFrame, keys: list[str], value: str) -> DataFra
     ship_package(spark)
     local = ordered.mapInPandas(_local_running_counts(keys, "_c"), schema)
     # Writing the slices fixes their task ids, so later passes see one consistent order.
-    path = fresh_dir(spark, "scratch", "ranks")
     local.write.parquet(path)
     sliced = spark.read.parquet(path)
     totals = sliced.groupBy("_pid", *keys).agg(F.max("_lcum").alias("_t"))
@@ -212,6 +222,61 @@ def _in(lo, hi) -> Column:
     return (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
 
 
+def describe_columns(df: DataFrame, columns: list[str]) -> list[tuple]:
+    """``(column, n, n_miss, mean, stddev, min, p25, median, p75, max)`` of double columns without NaN, in two passes.
+
+    The first pass gathers moments and a sketch that puts a narrow bracket around each quartile. The second counts
+    the values below and at the ends of each bracket and collects those strictly inside, about ``8 / 10,000`` of the
+    rows whatever the ties. Longer columns, or a bracket that misses, are left to ``order_statistics``.
+    """
+    margin = 4.0 / _ACCURACY
+    probs = [p + side for p in (0.25, 0.5, 0.75) for side in (-margin, margin)]
+    long = df.unpivot([], columns, "variable", "value")
+    v = F.col("value")
+    stats = {r["variable"]: r for r in long.groupBy("variable").agg(
+        F.count(v).alias("n"), (F.count(F.lit(1)) - F.count(v)).alias("n_miss"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
+        F.min(v).alias("min"), F.max(v).alias("max"), F.percentile_approx(v, probs, _ACCURACY).alias("bounds")).collect()}
+    short = [(c, r["bounds"]) for c, r in stats.items() if 0 < r["n"] <= _SMALL * _ACCURACY // 10]
+    inside = {}
+    if short:
+        # One row per column, which the Spark driver holds already.
+        bounds = F.broadcast(df.sparkSession.createDataFrame(short, "variable string, bounds array<double>"))
+        aggs = []
+        for i in range(0, len(probs), 2):
+            low, high = F.col("bounds")[i], F.col("bounds")[i + 1]
+            aggs.append(F.struct(F.count(F.when(v < low, 1)), F.count(F.when(v == low, 1)), F.collect_list(F.when((v > low) & (v < high), v)),
+                                 F.count(F.when((v == high) & (low < high), 1))).alias(f"q{i // 2}"))
+        inside = {r["variable"]: r for r in long.join(bounds, "variable").groupBy("variable").agg(*aggs).collect()}
+    out = []
+    for c in columns:
+        r = stats.get(c)
+        if r is None:
+            out.append((c, 0, 0, *[None] * 7))
+            continue
+        ranks = [_quartile_ranks(r["n"], q) for q in (1, 2, 3)] if r["n"] else []
+        found = {t: _in_bracket(t, r["bounds"][2 * q:2 * q + 2], *inside[c][f"q{q}"]) if c in inside else None for q, pair in enumerate(ranks) for t in pair}
+        if missed := [t for t, x in found.items() if x is None]:
+            found |= order_statistics(df, c, missed)
+        quartiles = [found[a] if a == b else (found[a] + found[b]) / 2 for a, b in ranks] or [None] * 3
+        out.append((c, r["n"], r["n_miss"], r["mean"], r["stddev"], r["min"], *quartiles, r["max"]))
+    return out
+
+
+def _in_bracket(rank: int, ends: list[float], below: int, at_low: int, between: list[float], at_high: int) -> float | None:
+    """The value of a rank, if it lies in a bracket of which the contents are known."""
+    place = rank - below
+    if place < 1 or place > at_low + len(between) + at_high:
+        return None
+    if place <= at_low:
+        return ends[0]
+    return sorted(between)[place - at_low - 1] if place <= at_low + len(between) else ends[1]
+
+
+def _quartile_ranks(m: int, q: int) -> tuple[int, int]:
+    """``quartile_rank_exprs`` for a number."""
+    return (q * m // 4, q * m // 4 + 1) if q * m % 4 == 0 else (-(-q * m // 4),) * 2
+
+
 def linear_quantiles(df: DataFrame, value: str, probs: list[float]) -> list[float | None]:
     """Quantiles interpolating linearly at position ``1 + p(n-1)`` of the sorted values."""
     n = df.where(F.col(value).isNotNull()).count()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabulo.functions.numeric import present, safe_ratio
 from tabulo.functions.text import normalised_key
-from tabulo.operators import profile, regression, trends
+from tabulo.operators import profile, regression, summaries, trends
 from tabulo.operators.dedupe import distinct_by, with_copy_count
 from tabulo.operators.quality import flag_runs, merge_new
 from tabulo.operators.regression import LinearModel
@@ -27,6 +27,7 @@ SPLIT_FRACTION, SPLIT_SEED = 0.7, 42
 CORR_MEASURES = ["mpg", "cyl", "disp", "hp", "drat", "wt", "qsec"]
 MILEAGE_NAMESPACE = "tabulo_mileage"
 PUBLISH_NAMESPACE = "tabulo_cars"
+PROFILE_NAMESPACE = "tabulo_cars_profile"
 RUN_COLUMNS = [f.name for f in CAR_RUNS.fields]
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -222,6 +223,29 @@ def car_runs_describe_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.describe(distinct_runs(spark, base_dir), list(CAR_MEASURES), exact=False)
 
 
+def store_load_months(runs: DataFrame, table: str, month: str | None = None) -> None:
+    """Store one summary of the car measures per UTC month of loading in ``table``. With ``month``, its first day, only
+    that month's runs are read and its summary is added or replaced; without it the table is built anew."""
+    loaded = F.col("loaded_at")
+    if month:
+        first = F.lit(f"{month} 00:00:00+00:00").cast("timestamp")
+        runs = runs.where((loaded >= first) & (loaded < first + F.expr("INTERVAL 32 DAYS"))).where(_utc_month("loaded_at") == F.lit(month).cast("date"))
+    new = summaries.summarise(distinct_by(runs, "run_id").withColumn("month", _utc_month("loaded_at")), "month", list(CAR_MEASURES))
+    if month:
+        runs.sparkSession.sql(f"INSERT OVERWRITE {table} PARTITION (month = DATE '{month}') SELECT * FROM {{new}}", new=new.drop("month"))
+    else:
+        new.write.mode("overwrite").partitionBy("month").saveAsTable(table)
+
+
+def car_runs_profile_to_date(spark: SparkSession, base_dir: str, namespace: str = PROFILE_NAMESPACE) -> DataFrame:
+    """The car measures as known at the end of each load month, merged from stored monthly summaries:
+    ``(month, variable, n, n_miss, mean, stddev, min, p25, median, p75, max)``."""
+    catalog.ensure_namespace(spark, namespace)
+    table = f"{namespace}.car_load_months"
+    store_load_months(car_runs(spark, base_dir), table)
+    return summaries.profile_to_date(spark.table(table), "month")
+
+
 def _keyed_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     runs = distinct_runs(spark, base_dir)
     return runs.withColumn("model", normalised_key("model")).where(F.col("model").isNotNull())

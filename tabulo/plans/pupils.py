@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 from tabulo.functions.numeric import all_present
 from tabulo.functions.text import byte_length, char_length, edge_blanks, sex_group
 from tabulo.operators import profile, regression, trends
+from tabulo.operators.dedupe import merge_reentries
 from tabulo.plans.cars import describe_sql, heatmap_sql
 from tabulo.session import ensure_checkpoint_dir
-from tabulo.sources import catalog, jdbc
+from tabulo.sources import catalog, jdbc, textfiles
 from tabulo.sources.tables import PUPILS, read_table
 
 PUPIL_MEASURES = ["age", "height", "weight"]
 PROFILE_NAMESPACE = "tabulo_pupils"
 SAVE_NAMESPACE = "tabulo_pupils_saved"
 EXTERNAL_NAMESPACE = "tabulo_pupils_external"
+REENTRY_NAMESPACE = "tabulo_pupils_merged"
+FACTOR_NAMESPACE = "tabulo_pupils_factor"
 JDBC_NAMESPACE = "tabulo_pupils_jdbc"
 PUPIL_COLUMNS = [f.name for f in PUPILS.fields]
 
@@ -103,6 +106,33 @@ def pupils_publish_external(spark: SparkSession, base_dir: str, namespace: str =
     return spark.table(f"{namespace}.{name}")
 
 
+REENTRIES_MERGED_SQL = """
+SELECT min(pupil_id) AS pupil_id, name, sex, age, height, weight, measured_at, count(*) AS n_entries
+FROM pupils GROUP BY ALL
+"""
+
+
+def pupil_reentries_merge(spark: SparkSession, base_dir: str, namespace: str = REENTRY_NAMESPACE) -> DataFrame:
+    """Pupil records with those entered again under a new id merged into the first: all columns and ``n_entries``.
+    Replaced ids go to ``<namespace>.pupils_replaced`` with the kept one."""
+    merged, replaced = merge_reentries(pupils(spark, base_dir), "pupil_id")
+    catalog.ensure_namespace(spark, namespace)
+    catalog.save_managed(replaced, f"{namespace}.pupils_replaced", mode="overwrite")
+    return merged.select(*PUPIL_COLUMNS, "n_entries")
+
+
+def pupil_weight_factor_score(spark: SparkSession, base_dir: str, namespace: str = FACTOR_NAMESPACE) -> DataFrame:
+    """Fit weight on height and sex, save the model with its factor levels, and score the raw table with the saved
+    model: ``(pupil_id, weight, P_weight, residual)``. The score code is exported beside it and reads the same columns."""
+    model = regression.fit_ols(pupils_by_sex(spark, base_dir), "weight", ["height"], factors=("sex",))
+    catalog.ensure_namespace(spark, namespace)
+    model.save(spark, f"{namespace}.pupil_weight_model")
+    loaded = regression.LinearModel.load(spark, f"{namespace}.pupil_weight_model")
+    textfiles.write_lines(spark, loaded.to_sql().split("\n"), f"{catalog.namespace_location(spark, namespace)}/score_code/weight")
+    raw = pupils(spark, base_dir).withColumn("sex", F.upper(F.trim("sex")))
+    return loaded.score(raw, residual=True).select("pupil_id", "weight", "P_weight", "residual")
+
+
 def pupil_profile_publish(spark: SparkSession, base_dir: str, namespace: str = PROFILE_NAMESPACE) -> DataFrame:
     """Profile age, height and weight; publish pupils as a managed and an external table,
     describe both, and store the height histogram and the trend per sex as side tables."""

@@ -114,16 +114,18 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 # -------------------------------------------------------------------- sinks
-def save_managed(df: DataFrame, name: str, temporary: bool = False) -> DataFrame:
+def save_managed(df: DataFrame, name: str, temporary: bool = False, mode: str = "error") -> DataFrame:
     """Save ``df`` as managed table ``name`` (or as a scratch view of this session).
 
-    Fails, leaving the existing table unchanged, when the name is taken.
+    Mode ``error`` fails, leaving the existing table unchanged, when the name is taken; ``overwrite`` replaces it.
     """
+    if mode not in ("error", "overwrite"):
+        raise ValueError(f"mode must be error or overwrite, not {mode}")
     spark = df.sparkSession
     if temporary:
-        df.createTempView(name)
+        (df.createOrReplaceTempView if mode == "overwrite" else df.createTempView)(name)
         return spark.table(name)
-    df.write.mode("errorifexists").saveAsTable(name)
+    df.write.mode(mode).saveAsTable(name)
     return spark.table(name)
 
 
