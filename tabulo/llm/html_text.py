@@ -233,13 +233,15 @@ def _extractor(model: BlockModel) -> Callable[[Iterator[pd.Series]], Iterator[pd
 
 
 def fitted_on(pages: DataFrame, fit_pages: int = FIT_PAGES) -> BlockModel:
-    """A model fitted on the ``fit_pages`` pages with the smallest hash that mark their main text.
+    """A model fitted on the ``fit_pages`` different pages with the smallest hash that mark their main text.
 
-    Pages of over 20,000 characters teach nothing more, so they are taken only where shorter ones run out. Raises
+    Only hashes are ordered; the chosen pages are then read by hash, so no more than these reach the Spark driver. Pages of over 20,000 characters teach nothing more, so they are taken only where shorter ones run out. Raises
     ``ValueError`` if there are pages, but none marks its main text.
     """
-    marked = pages.select("html").where(F.col("html").rlike("(?i)<(article|main)[ >]"))
-    sample = [r[0] for r in marked.orderBy(F.length("html") > 20_000, F.xxhash64("html")).limit(fit_pages).collect()]
+    marked = pages.select("html", F.xxhash64("html").alias("hash")).where(F.col("html").rlike("(?i)<(article|main)[ >]"))
+    chosen = marked.select((F.length("html") > 20_000).alias("long"), "hash").distinct().orderBy("long", "hash").limit(fit_pages)
+    hashes = [r["hash"] for r in chosen.collect()]
+    sample = [r["html"] for r in marked.where(F.col("hash").isin(hashes)).groupBy("hash").agg(F.first("html").alias("html")).orderBy("hash").collect()]
     labelled = training_pages(sample)
     if len(labelled) == len(sample) and not pages.isEmpty():  # every page with main text adds one
         raise ValueError("no page marks its main text as <article> or <main>, so there is nothing to learn from")
