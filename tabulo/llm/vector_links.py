@@ -30,7 +30,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     ``component_id`` (the smallest ``vec_id`` reachable) and ``kept`` (whether it is that one).
 
     * Equal vectors are compared once and counted with their number.
-    * At most 4,096 centres, drawn from the table, split the space into cells; larger cells
+    * About 4,096 centres at most, drawn from the table, split the space into cells; larger cells
       are split into blocks of about 4,096 vectors. A vector visits the blocks of another
       cell only if its distance to that centre is within the cell's covering radius plus
       the link distance, so no link is lost whatever the centres.
@@ -70,9 +70,7 @@ def _compare(distinct: DataFrame, reach: float, cosine: float) -> DataFrame:
     parts = []
     for size in [r[0] for r in distinct.select(F.size("embedding")).distinct().collect()]:
         same = distinct.where(F.size("embedding") == size)
-        cells = min(MAX_CELLS, -(-same.count() // BLOCK_VECTORS))
-        centres = np.array([r[0] for r in same.orderBy(F.xxhash64("vec_key")).limit(cells).select("embedding").collect()])
-        centres = _unit(centres)
+        centres = _unit(_centres(same))
         placed = stored(same.mapInArrow(_nearest(centres), "vec_key string, weight bigint, unit array<double>, cell int, away double"), "cells")
         stats = {r["cell"]: r for r in placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("radius")).collect()}
         radii = np.array([stats[c]["radius"] if c in stats else -np.inf for c in range(len(centres))])
@@ -93,6 +91,15 @@ def _compare(distinct: DataFrame, reach: float, cosine: float) -> DataFrame:
     return whole
 
 
+def _centres(vectors: DataFrame) -> np.ndarray:
+    """About one vector in ``BLOCK_VECTORS``, or ``MAX_CELLS`` of them, picked by hash without an order: no more reach the Spark driver."""
+    count = vectors.count()
+    share = min(MAX_CELLS, -(-count // BLOCK_VECTORS)) / count
+    picked = vectors.where(F.xxhash64("vec_key") <= F.lit(min(2**63 - 1, int(share * 2**64) - 2**63))) if share < 1 else vectors
+    rows = picked.select("embedding").collect() or vectors.select("embedding").limit(1).collect()
+    return np.array([r[0] for r in rows])
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # keeps squares of extreme values finite
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
