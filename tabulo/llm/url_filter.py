@@ -44,11 +44,12 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, fit_rows: int
 
     The longest rule that fits decides (``rule`` names it). URLs that a rule decides are the labelled
     examples: trees are fitted on about ``fit_rows`` distinct ones, picked by hash, and judge the URLs
-    that no rule fits (``p_block`` is their probability to be blocked, NULL where a rule decided).
+    that no rule fits (``p_block`` is their probability to be blocked, NULL where a rule decided). Other columns
+    are kept as they are, whatever their names; columns named like a result are replaced.
 
     Features are length, path depth, digit ratio, character entropy, counts of parameters, hyphens and
-    host labels, and how often the host's last label and last two labels are blocked and occur. Those
-    shares come from examples that the fit doesn't use, so it can't learn its own labels from them.
+    host labels, and how often the host's last label and last two labels are blocked and occur. For an
+    example these shares come from the other half of the examples, so the fit can't learn its own labels from them.
 
     The host is what follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, with A-Z lower-cased;
     both host and path are empty for NULL and for URLs without ``://``. If no rule decides any URL, or all
@@ -64,21 +65,23 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, fit_rows: int
     by_rule = F.coalesce(F.lit(None).cast("string"), *[F.when(F.col("rule") == r.place, r.verdict) for r in longest])
     ruled = ruled.withColumn("verdict", by_rule)
     examples = stored(_sample(ruled.where("verdict IS NOT NULL").select("url", "host", "path", (F.col("verdict") == "block").cast("double").alias("label"))
-                              .distinct(), 2 * fit_rows), "labelled-urls")
+                              .distinct(), fit_rows), "labelled-urls")
     labels = [r[0] for r in examples.select("label").distinct().collect()]
     if len(labels) < 2:
         only = "block" if labels == [1.0] else "allow"
         return ruled.withColumns({"verdict": F.coalesce("verdict", F.lit(only)), "p_block": F.lit(None).cast("double")})
-    aside = F.pmod(F.xxhash64("url", F.lit("aside")), F.lit(2)) == 0
-    suffixes = [stored(_shares(examples.where(aside), key, name), f"{name}-shares") for key, name in ((_last(1), "suffix"), (_last(2), "domain"))]
+    half = F.pmod(F.xxhash64("url", F.lit("half")), F.lit(2))
+    first, second = (_featured(examples.where(half == side), _suffix_shares(examples.where(half != side))) for side in (0, 1))
     assemble = VectorAssembler(inputCols=[f"f_{name}" for name in FEATURES], outputCol="f_all")
-    fit_on = stored(_featured(examples.where(~aside), suffixes).select("label", *[f"f_{name}" for name in FEATURES]), "url-features")
+    fit_on = stored(first.unionByName(second).select("label", *[f"f_{name}" for name in FEATURES]), "url-features")
     trees = GBTClassifier(labelCol="label", featuresCol="f_all", maxIter=TREES, maxDepth=DEPTH, seed=1,
                           predictionCol="f_class").fit(assemble.transform(fit_on)).setRawPredictionCol("f_raw").setProbabilityCol("f_probability")
-    judged = trees.transform(assemble.transform(_featured(ruled.where("verdict IS NULL"), suffixes)))
+    # The row travels in one column, so that no feature can take the place of a column with its name.
+    open_rows = ruled.where("verdict IS NULL").select(F.struct(*[F.col(f"`{c}`") for c in ruled.columns]).alias("row"), "url", "host", "path")
+    judged = trees.transform(assemble.transform(_featured(open_rows, _suffix_shares(examples))))
     p_block = vector_to_array("f_probability")[1]
-    judged = judged.withColumns({"p_block": p_block, "verdict": F.when(p_block >= 0.5, "block").otherwise("allow")})
-    columns = [*ruled.columns, "p_block"]
+    judged = judged.select("row.*", p_block.alias("p_block")).withColumn("verdict", F.when(F.col("p_block") >= 0.5, "block").otherwise("allow"))
+    columns = [*[f"`{c}`" for c in ruled.columns], "p_block"]
     return ruled.where("verdict IS NOT NULL").withColumn("p_block", F.lit(None).cast("double")).select(columns).unionByName(judged.select(columns))
 
 
@@ -92,6 +95,10 @@ def _last(labels: int) -> Column:
     return F.substring_index("host", ".", -labels)
 
 
+def _suffix_shares(examples: DataFrame) -> list[DataFrame]:
+    return [stored(_shares(examples, key, name), f"{name}-shares") for key, name in ((_last(1), "suffix"), (_last(2), "domain"))]
+
+
 def _shares(examples: DataFrame, key: Column, name: str) -> DataFrame:
     """Per suffix: the share of blocked examples, drawn towards one half, and the suffix's own share (log)."""
     return examples.groupBy(key.alias(f"f_{name}")).agg(

@@ -88,3 +88,20 @@ def test_preference_pair(spark):
     assert [one["chosen"][s["start"]:s["end"]] for s in one["chosen_mask"]] == ["Hé!<|end|>\n"]
     assert [one["rejected"][s["start"]:s["end"]] for s in one["rejected_mask"]] == ["<|end|>\n"]
     assert (same["chosen"], same["rejected"], same["prompt_turns"]) == ("", "", 2) and (none["prompt"], none["chosen"]) == ("", "")
+
+
+@pytest.mark.parametrize("urls", [[], ["http://a.com/x"], ["http://a.com/x", "http://b.net/es/1"], ["http://a.com/x", "http://b.net/es/1", "http://c.net/fr/2"]])
+def test_few_labelled_urls_and_clashing_columns(spark, urls):
+    rows = [(u, 7.0, i) for i, u in enumerate([*urls, *(["http://x.org/1", "http://y.org/es/2", None] if urls else [])])]
+    found = judge_urls(spark.createDataFrame(rows, "url string, f_length double, label int")).collect()
+    assert sorted((str(r["url"]), r["f_length"], r["label"]) for r in found) == sorted((str(u), n, i) for u, n, i in rows)
+    assert all(r["verdict"] in ("allow", "block") for r in found)
+    assert {r["url"]: r["verdict"] for r in found if r["rule"]} == {u: "allow" if ".com" in u else "block" for u in urls}
+
+
+def test_copies_of_one_page_leave_room_for_others(spark):
+    # Made-up pages: one comes a thousand times.
+    pages = [f"<nav>Menu {i}</nav><article><h1>Title {i}</h1><p>{'Words of a longer story. ' * (5 + i % 7)}</p></article><footer>End {i}</footer>" for i in range(30)]
+    docs = spark.createDataFrame([(p,) for p in pages + pages[:1] * 1000], "html string").repartition(20)
+    model = fitted_on(docs, 30)
+    assert all(main_text(p, model).startswith(f"Title {i}\n\nWords") and "Menu" not in main_text(p, model) for i, p in enumerate(pages))
