@@ -12,6 +12,8 @@ from tabulo.llm.source_mix import mixed_blocks
 from tabulo.llm.stages import growing, stored
 from tabulo.llm.toxicity import score_toxicity, toxicity_chain
 
+SEQUENCE_WORDS = 512
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity chain, fitted on the labelled documents of ``sf_dir``, lets pass; without labels, all."""
@@ -44,8 +46,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blocks of words in shards, with each source at its target weight."""
-    return mixed_blocks(docs)
+    """Blocks of text, about a training sequence each, in shards, with each source at its target weight."""
+    return mixed_blocks(docs, SEQUENCE_WORDS)
 
 
 STAGES = [

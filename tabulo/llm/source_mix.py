@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulo.llm.expressions import let, split_words
+from tabulo.llm.expressions import let
 from tabulo.llm.stages import stored
 from tabulo.llm.textarrays import find_words, mix, text_slices
 from tabulo.session import ship_package
@@ -21,7 +21,8 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 REPEATS = 2
 
-_SPACE = r"[\x20\x09-\x0D]+"
+# A word with the white space after it; the first word also has what stands before it.
+_SPACED_WORD = r"(?:^[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, repeats: int = REPEATS) -> DataFrame:
@@ -49,7 +50,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 
 def packed_blocks(docs: DataFrame) -> DataFrame:
-    """Lay each source's documents end to end and cut the words into blocks of ``BLOCK_WORDS``.
+    """Lay each source's documents end to end, so that their words can be cut into blocks.
 
     Takes ``docs(source, size, ...)``; each document gains ``first_word`` and ``last_word``, its place in its source
     (end exclusive). Documents are dealt by hash into chunks of a few thousand; places are summed
@@ -69,7 +70,7 @@ def packed_blocks(docs: DataFrame) -> DataFrame:
                                              (F.col("offset") + F.col("upto")).alias("last_word"))
 
 
-def drawn_slots(targets: DataFrame, seed: int = 7) -> DataFrame:
+def drawn_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 7) -> DataFrame:
     """Draw the blocks of the mix: ``(shard, slot, source_no, block)``.
 
     Every output shard has ``SHARD_SLOTS`` slots. How many of them each source gets is a multinomial draw
@@ -79,7 +80,7 @@ def drawn_slots(targets: DataFrame, seed: int = 7) -> DataFrame:
     Both permutations are computed from the number alone; there is nothing to sort, store or send.
     """
     ship_package(targets.sparkSession)
-    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
+    blocks = F.ceil(F.col("source_size") / block_words)
     quota = F.round(F.col("target") / F.col("source_size") * blocks).cast("long")
     rows = targets.where("source_size > 0").select("source_no", blocks.alias("blocks"), quota.alias("quota")).orderBy("source_no").toPandas()
     numbers, sizes, quotas = (rows[c].to_numpy(dtype=np.int64) for c in ("source_no", "blocks", "quota"))
@@ -119,7 +120,7 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray, rounds: int =
     return value.astype(np.int64)
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """How much of each document the mix takes: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``text_key``.
 
     A word is a run of characters other than ASCII white space. ``taken`` counts words with repeats, at
@@ -127,32 +128,34 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     have target 0. Rows that repeat are separate documents. Reruns give the same mix.
     """
     placed, targets = _placed(docs)
-    uses = stored(drawn_slots(targets).groupBy("source_no", "block").agg(F.count("*").alias("uses")), "block-uses")
-    pieces = placed.where("size > 0").select("row_key", "source_no", "first_word", "last_word", F.explode(_blocks()).alias("block"))
-    words = F.least("last_word", (F.col("block") + 1) * BLOCK_WORDS) - F.greatest("first_word", F.col("block") * BLOCK_WORDS)
+    uses = stored(drawn_slots(targets, block_words).groupBy("source_no", "block").agg(F.count("*").alias("uses")), "block-uses")
+    pieces = placed.where("size > 0").select("row_key", "source_no", "first_word", "last_word", F.explode(_blocks(block_words)).alias("block"))
+    words = F.least("last_word", (F.col("block") + 1) * block_words) - F.greatest("first_word", F.col("block") * block_words)
     taken = stored(pieces.join(uses, ["source_no", "block"]).groupBy("row_key").agg(F.sum(words * F.col("uses")).alias("taken")), "taken")
     return placed.join(taken, "row_key", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "text_key")
 
 
-def mixed_blocks(docs: DataFrame) -> DataFrame:
+def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The mix itself: ``shard``, ``slot``, ``source``, ``doc_ids`` and ``text``, one row per block drawn.
 
-    A block holds the words of up to ``BLOCK_WORDS`` words from one or more documents of one source, joined by
-    blanks; the last block of a source may be shorter. Shards can be written or read one by one.
+    A block holds ``block_words`` words from one or more documents of one source; the last block of a source may be
+    shorter. Each document's part is a piece of its text as stored, line ends and indentation included; parts are
+    joined by two line feeds. Longer blocks keep more of a document together; shorter ones come nearer to the targets of
+    small sources. Shards can be written or read one by one.
     """
     placed, targets = _placed(docs)
     key = F.md5(F.concat_ws(":", "doc_id", "text_key")).alias("doc_key")  # one key for both steps, so texts are shuffled once
     texts = docs.withColumn("text_key", F.md5("text")).select(key, "text").dropDuplicates(["doc_key"])
-    words = let(split_words(F.col("text"), _SPACE), lambda w: F.transform(_blocks(), lambda b: let(
-        F.greatest(b * BLOCK_WORDS - F.col("first_word"), F.lit(0)), lambda start: F.struct(
-            b.alias("block"), F.array_join(F.slice(w, (start + 1).cast("int"), ((b + 1) * BLOCK_WORDS - F.col("first_word") - start).cast("int")), " ").alias("text")))))
+    words = let(F.regexp_extract_all("text", F.lit(_SPACED_WORD), 0), lambda w: F.transform(_blocks(block_words), lambda b: let(
+        F.greatest(b * block_words - F.col("first_word"), F.lit(0)), lambda start: F.struct(
+            b.alias("block"), F.array_join(F.slice(w, (start + 1).cast("int"), ((b + 1) * block_words - F.col("first_word") - start).cast("int")), "").alias("text")))))
     pieces = placed.where("size > 0").select("*", key).join(texts, "doc_key").select(
         "doc_id", "source_no", "source", "first_word", F.explode(words).alias("at"))
     blocks = pieces.groupBy("source_no", "at.block").agg(
         F.first("source").alias("source"), F.array_sort(F.collect_list(F.struct("first_word", "doc_id", "at.text"))).alias("parts"))
-    return drawn_slots(targets).join(blocks, ["source_no", "block"]).select(
-        "shard", "slot", "source", F.col("parts.doc_id").alias("doc_ids"), F.array_join("parts.text", " ").alias("text"))
+    return drawn_slots(targets, block_words).join(blocks, ["source_no", "block"]).select(
+        "shard", "slot", "source", F.col("parts.doc_id").alias("doc_ids"), F.array_join("parts.text", "\n\n").alias("text"))
 
 
 def _placed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -174,9 +177,9 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "source", "text_key", "size"])
 
 
-def _blocks() -> Column:
+def _blocks(words: int) -> Column:
     """The blocks that a document with words lies in."""
-    return F.sequence(F.floor(F.col("first_word") / BLOCK_WORDS), F.floor((F.col("last_word") - 1) / BLOCK_WORDS))
+    return F.sequence(F.floor(F.col("first_word") / words), F.floor((F.col("last_word") - 1) / words))
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
