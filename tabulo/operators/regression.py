@@ -434,12 +434,12 @@ def residual_drift(scored: DataFrame, keys: list[str | Column], sigma: float | N
     exceeds ``z_limit`` model sigmas are counted as outliers and left out of the mean and
     deviation, so a few impossible readings do not pass for drift. ``drift_z`` is the
     inlier mean in units of its standard error under the model (``sigma / sqrt(m)``);
-    NULL without inliers or without a sigma. Grouping uses partial aggregation, so a
+    NULL without inliers, without a sigma, or after an exact fit (sigma 0), where every residual but 0 is an outlier. Grouping uses partial aggregation, so a
     group holding most rows costs one partial row per task.
     """
     r = F.col(residual)
     scored = scored.where(present(r))
-    if sigma:
+    if sigma is not None:
         outlier = F.abs(r) > F.lit(z_limit * sigma)
     else:
         outlier = F.lit(False)
@@ -448,5 +448,5 @@ def residual_drift(scored: DataFrame, keys: list[str | Column], sigma: float | N
         F.count(F.lit(1)).alias("n"), F.count(F.when(outlier, F.lit(1))).alias("n_outliers"),
         F.avg(inlier).alias("mean_residual"), F.stddev_samp(inlier).alias("sd_residual"),
         F.count(inlier).alias("_m"))
-    se = F.lit(sigma) / F.sqrt(F.col("_m").cast("double")) if sigma else F.lit(None).cast("double")
-    return out.withColumn("drift_z", F.when(F.col("_m") > 0, F.col("mean_residual") / se)).drop("_m")
+    se = F.try_divide(F.lit(sigma).cast("double"), F.sqrt(F.col("_m").cast("double")))
+    return out.withColumn("drift_z", F.when(F.col("_m") > 0, F.try_divide(F.col("mean_residual"), se))).drop("_m")

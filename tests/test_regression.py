@@ -253,3 +253,10 @@ def test_model_with_a_factor_scores_raw_rows(spark):
     assert [r["P_weight"] for r in scored[:2]] == pytest.approx([20.0, 25.0])
     assert [r["by_sql"] for r in scored[:2]] == pytest.approx([20.0, 25.0])
     assert all(r["P_weight"] is None and r["by_sql"] is None for r in scored[2:])
+
+
+def test_drift_after_an_exact_fit(spark):
+    from tabulo.operators.regression import residual_drift
+    scored = spark.createDataFrame([("a", 0.0), ("a", 2.0), ("b", 1.0)], "g string, residual double")
+    found = {r["g"]: (r["n"], r["n_outliers"], r["drift_z"]) for r in residual_drift(scored, ["g"], 0.0).collect()}
+    assert found == {"a": (2, 1, None), "b": (1, 1, None)}
