@@ -6,7 +6,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulo.functions.numeric import col
@@ -41,6 +42,17 @@ def normalised_key(s: str | Column) -> Column:
     return F.lower(F.regexp_replace(F.trim(col(s)), " {2,}", " "))
 
 
+def composed(df: DataFrame, s: str) -> DataFrame:
+    """Bring column ``s`` to Unicode normalisation form C, in which a letter and its accent are one character.
+
+    ASCII text is in that form already and doesn't leave the JVM.
+    """
+    @F.pandas_udf("string")
+    def form_c(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFC")
+    return df.withColumn(s, F.when(F.octet_length(s) == F.char_length(s), F.col(s)).otherwise(form_c(s)))
+
+
 def sex_group(s: str | Column) -> Column:
     """Sex trimmed and upper-cased, kept only when it is F or M."""
     g = F.upper(F.trim(col(s)))

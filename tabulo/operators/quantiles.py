@@ -141,6 +141,29 @@ def _ranked_by_slices(counts: DataFrame, keys: list[str], value: str, path: str)
                   .select(*keys, value, "_c", (F.col("_off") + F.col("_lcum")).alias("_cum"), "_m"))
 
 
+def standings(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Where each distinct ``value`` stands in its group: ``(*keys, value, n, percentile, z)``, to join on.
+
+    ``percentile`` is 100 times the share of rows with a smaller value plus half of those with an equal one; the
+    percentiles of a group's rows average 50. ``z`` is the distance from the mean in sample deviations, NULL where
+    these are 0 or missing. A group of any size is ranked in slices. ``value`` must be filled.
+    """
+    from tabulo.session import ensure_checkpoint_dir, fresh_dir
+    from tabulo.sources.catalog import delete_path
+
+    ensure_checkpoint_dir(df.sparkSession)
+    path = fresh_dir(df.sparkSession, "scratch", "standings")
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    spread = df.groupBy(*keys).agg(F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd"))
+    try:
+        ranked = _joined(_ranked_by_slices(counts, keys, value, path), spread, keys)
+        return ranked.select(
+            *keys, value, F.col("_m").cast("bigint").alias("n"), (100 * (F.col("_cum") - F.col("_c") / 2) / F.col("_m")).alias("percentile"),
+            F.try_divide(F.col(value) - F.col("_mean"), F.col("_sd")).alias("z")).checkpoint()
+    finally:
+        delete_path(df.sparkSession, path)
+
+
 def _joined(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys``, where NULL is a group like any other."""
     right = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tabulo.functions.fractions import fraction_key, format_fraction, ratio, reduce_fraction
 from tabulo.functions.text import byte_length, char_length
 from tabulo.operators import glyphs, profile
+from tabulo.operators.totals import sum_fractions
 from tabulo.sources import catalog, delimited, textfiles
 from tabulo.sources.tables import QUANTITIES, read_table
 from tabulo.session import fresh_dir
@@ -123,6 +124,22 @@ def item_label_measures(spark: SparkSession, base_dir: str) -> DataFrame:
         "item", "n_rows", byte_length("item").alias("bl"), char_length("item").alias("ul"))
 
 
+def item_totals_print(spark: SparkSession, base_dir: str, namespace: str = FRACTIONS_NAMESPACE) -> DataFrame:
+    """The exact total of every item and unit, printed as a mixed number with fraction glyphs: ``(item, unit, n, total, amount)``.
+
+    Items that differ in case or outer blanks are one. Quantities without an item or a usable fraction go to
+    ``<namespace>.quantities_left_out``. ``amount`` is NULL if the glyph map can't spell its fraction.
+    """
+    q = quantities(spark, base_dir)
+    usable = F.coalesce(F.col("item").isNotNull() & (F.col("numer") >= 0) & (F.col("denom") > 0), F.lit(False))
+    catalog.ensure_namespace(spark, namespace)
+    catalog.save_managed(q.where(~usable), f"{namespace}.quantities_left_out", mode="overwrite")
+    sums = sum_fractions(q.where(usable).withColumn("item", F.lower(F.trim("item"))), ["item", "unit"], "numer", "denom")
+    whole = F.when((F.col("whole") != "0") | (F.col("n") == 0), F.col("whole")).otherwise("")
+    return sums.join(reduced_fractions_list(spark, base_dir), ["n", "d"], "left").select(
+        "item", "unit", F.col("n_rows").alias("n"), "total", F.concat(whole, F.when(F.col("n") == 0, "").otherwise(F.col("f"))).alias("amount"))
+
+
 def quantities_delimited_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write quantities as ';'-separated UTF-8 files with a header and read them back with the
     declared schema."""

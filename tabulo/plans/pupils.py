@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulo.functions.numeric import all_present
-from tabulo.functions.text import byte_length, char_length, edge_blanks, sex_group
+from tabulo.functions.text import byte_length, char_length, composed, edge_blanks, sex_group
 from tabulo.operators import profile, regression, trends
 from tabulo.operators.dedupe import merge_reentries
+from tabulo.operators.quantiles import standings
 from tabulo.plans.cars import describe_sql, heatmap_sql
 from tabulo.session import ensure_checkpoint_dir
 from tabulo.sources import catalog, jdbc, textfiles
@@ -25,6 +26,7 @@ EXTERNAL_NAMESPACE = "tabulo_pupils_external"
 REENTRY_NAMESPACE = "tabulo_pupils_merged"
 FACTOR_NAMESPACE = "tabulo_pupils_factor"
 JDBC_NAMESPACE = "tabulo_pupils_jdbc"
+NAMES_NAMESPACE = "tabulo_pupils_names"
 PUPIL_COLUMNS = [f.name for f in PUPILS.fields]
 
 
@@ -121,6 +123,43 @@ def pupil_reentries_merge(spark: SparkSession, base_dir: str, namespace: str = R
     return merged.select(*PUPIL_COLUMNS, "n_entries")
 
 
+GROWTH_SCORES_SQL = f"""
+WITH merged AS ({REENTRIES_MERGED_SQL}),
+used AS (
+  SELECT pupil_id, upper(trim(sex)) AS sex, age, CASE WHEN height > {CM_THRESHOLD} THEN height / 2.54 ELSE height END AS height
+  FROM merged WHERE upper(trim(sex)) IN ('F', 'M') AND age IS NOT NULL AND NOT isnan(age) AND height IS NOT NULL AND NOT isnan(height))
+SELECT pupil_id, sex, age, height, count(*) OVER g AS n,
+       100.0 * ((rank() OVER (PARTITION BY sex, age ORDER BY height)) - 1 + count(*) OVER (PARTITION BY sex, age, height) / 2) / count(*) OVER g AS percentile,
+       CASE WHEN stddev_samp(height) OVER g > 0 THEN (height - avg(height) OVER g) / stddev_samp(height) OVER g END AS z
+FROM used WINDOW g AS (PARTITION BY sex, age)
+"""
+
+
+def pupil_growth_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each pupil's height among pupils of the same sex and age, to find unusual growth: ``(pupil_id, sex, age, height, n,
+    percentile, z)``. Repeated entries are merged first, and heights in centimetres converted to inches."""
+    merged, _ = merge_reentries(pupils(spark, base_dir), "pupil_id")
+    height = F.when(F.col("height") > CM_THRESHOLD, F.col("height") / 2.54).otherwise(F.col("height"))
+    used = merged.where(all_present("age", "height")).select("pupil_id", sex_group("sex").alias("sex"), "age", height.alias("height")).where("sex IS NOT NULL")
+    return used.join(standings(used, ["sex", "age"], "height"), ["sex", "age", "height"]).select(
+        "pupil_id", "sex", "age", "height", "n", "percentile", "z")
+
+
+def pupil_names_unify(spark: SparkSession, base_dir: str, namespace: str = NAMES_NAMESPACE) -> DataFrame:
+    """Pupils per given name as people read it: ``(name_key, name, n_pupils, n_spellings)``.
+
+    Spellings that differ only in case, outer blanks or Unicode form are one name, shown in its most frequent spelling.
+    Each stored spelling goes to ``<namespace>.pupil_spellings`` with its ``name_key``.
+    """
+    stored = pupils(spark, base_dir).groupBy("name").agg(F.count(F.lit(1)).alias("n_pupils"))
+    spellings = composed(stored.withColumn("shown", F.trim("name")), "shown").withColumn("name_key", F.lower("shown"))
+    catalog.ensure_namespace(spark, namespace)
+    spellings = catalog.save_managed(spellings, f"{namespace}.pupil_spellings", mode="overwrite")
+    shown = spellings.groupBy("name_key", "shown").agg(F.sum("n_pupils").alias("n"), F.count(F.lit(1)).alias("n_stored"))
+    return shown.groupBy("name_key").agg(
+        F.min(F.struct(-F.col("n"), "shown"))["shown"].alias("name"), F.sum("n").alias("n_pupils"), F.sum("n_stored").alias("n_spellings"))
+
+
 def pupil_weight_factor_score(spark: SparkSession, base_dir: str, namespace: str = FACTOR_NAMESPACE) -> DataFrame:
     """Fit weight on height and sex, save the model with its factor levels, and score the raw table with the saved
     model: ``(pupil_id, weight, P_weight, residual)``. The score code is exported beside it and reads the same columns."""
