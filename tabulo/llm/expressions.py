@@ -33,3 +33,25 @@ def split_words(text: Column, separators: str) -> Column:
         count = F.size(parts) - head.cast("int") - tail.cast("int")
         return F.slice(parts, F.when(head, 2).otherwise(1), F.greatest(count, F.lit(0)))
     return let(F.split(F.coalesce(text, F.lit("")), separators), inner)
+
+
+def blocks_of(values: Column, size: int = 256) -> Column:
+    """An array cut into arrays of ``size``."""
+    return F.transform(indexes(0, F.ceil(F.size(values) / size).cast("int") - 1), lambda b: F.slice(values, b * size + 1, size))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array, all before it combined, from 0 on.
+
+    A fold copies what it has so far at every step. So blocks are folded one by one, each from
+    where those before it ended, and the time grows with the array's length, not its square.
+    """
+    def fold(array: Column, first: Column) -> Column:
+        start = F.struct(first.alias("last"), F.array().cast("array<int>").alias("out"))
+        return F.aggregate(array, start, lambda seen, v: F.struct(
+            combine(seen["last"], v).alias("last"), F.concat(seen["out"], F.array(seen["last"])).alias("out")), lambda seen: seen["out"])
+
+    def joined(blocks: Column) -> Column:
+        whole = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine))
+        return F.flatten(F.zip_with(blocks, fold(whole, F.lit(0)), fold))
+    return let(blocks_of(values), joined)

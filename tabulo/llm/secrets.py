@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulo.llm.expressions import LOWER, UPPER, let
+from tabulo.llm.expressions import LOWER, UPPER, blocks_of, let, running
 from tabulo.llm.stages import stored
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -49,22 +49,37 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         _tokens(text).alias("tokens")), "secret-candidates")
     tokens = found.select("text_key", F.explode("tokens").alias("at")).distinct()
     random = _random_tokens(tokens.select("at.token").distinct())
-    added = stored(tokens.select("text_key", "at.*").join(random, "token").groupBy("text_key").agg(
-        F.collect_set(F.struct("start", F.lit(3).alias("kind_no"), "end", F.lit(KINDS[3]).alias("kind"))).alias("added")), "random-tokens")
-    known = F.col("base")
-    fresh = F.filter("added", lambda a: ~F.exists(known, lambda b: (a.start < b.end) & (b.start < a.end)))
-    return found.join(added, "text_key", "left").select(
-        "doc_id", "base", F.when(F.col("added").isNull(), known).otherwise(F.array_sort(F.concat(known, fresh))).alias("spans"), "text_key")
+    known = found.select("text_key", F.explode("base").alias("s")).select("text_key", "s.start", "s.end", F.lit(True).alias("known")).distinct()
+    places = tokens.select("text_key", "at.*").join(random, "token").select("text_key", "start", "end", F.lit(False).alias("known"))
+    added = stored(_apart(places.unionByName(known)).groupBy("text_key").agg(
+        F.collect_list(F.struct("start", F.lit(3).alias("kind_no"), "end", F.lit(KINDS[3]).alias("kind"))).alias("added")), "random-tokens")
+    spans = F.when(F.col("added").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "added")))
+    return found.join(added, "text_key", "left").select("doc_id", "base", spans.alias("spans"), "text_key")
+
+
+def _apart(places: DataFrame) -> DataFrame:
+    """The places of each text that are not ``known`` and overlap no known one; sorted passes over the text's places, no pairs."""
+    text = Window.partitionBy("text_key")
+    known_end = F.max(F.when(F.col("known"), F.col("end"))).over(text.orderBy("start"))
+    known_start = F.min(F.when(F.col("known"), F.col("start"))).over(text.orderBy(F.desc("start")))
+    return places.select("*", known_end.alias("known_end"), known_start.alias("known_start")).where(
+        "NOT known AND coalesce(known_end <= start, true) AND coalesce(known_start >= end, true)")
 
 
 def mask(text: Column, spans: Column, label: str = "[secret]") -> Column:
-    """``text`` with every span replaced by ``label``; overlapping spans become one."""
-    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("upto"))
-    done = F.aggregate(spans, start, lambda seen, s: F.struct(
-        F.when(s.start < seen.upto, seen.parts).otherwise(
-            F.concat(seen.parts, F.array(F.substring(text, seen.upto + 1, s.start - seen.upto)))).alias("parts"),
-        F.greatest(s.end, seen.upto).alias("upto")))
-    return let(done, lambda d: F.array_join(F.concat(d.parts, F.array(F.substring(text, d.upto + 1, F.length(text)))), label))
+    """``text`` with every span replaced by ``label``; overlapping spans become one. ``spans`` are sorted by start."""
+    def cut(block: Column) -> Column:
+        first, last = F.get(block, F.lit(0)).since, F.element_at(block, -1).start
+        return let(F.substring(text, first + 1, last - first), lambda piece: F.transform(
+            block, lambda s: F.substring(piece, s.since - first + 1, s.start - s.since)))
+
+    def masked(since: Column) -> Column:
+        gaps = F.filter(F.zip_with(spans, since, lambda s, at: F.struct(at.alias("since"), s.start.alias("start"))), lambda s: s.since <= s.start)
+        end = F.greatest(F.array_max(F.transform(spans, lambda s: s.end)), F.lit(0))
+        # Blocks of gaps are cut out first, so that no gap is searched for from the text's start.
+        pieces = F.flatten(F.transform(blocks_of(gaps), cut))
+        return F.array_join(F.concat(pieces, F.array(F.substring(text, end + 1, F.length(text)))), label)
+    return F.when(F.size(spans) == 0, text).otherwise(let(running(F.transform(spans, lambda s: s.end), lambda a, b: F.greatest(a, b)), masked))
 
 
 def _located(text: Column, pattern: str, value_group: int) -> Column:
@@ -72,12 +87,13 @@ def _located(text: Column, pattern: str, value_group: int) -> Column:
     whole = F.lit(rf"(?s)(.*?)({pattern}|\z)")
     parts = F.arrays_zip(*[F.regexp_extract_all(text, whole, F.lit(group)).alias(name)
                            for group, name in ((1, "gap"), (2, "match"), (value_group, "value"))])
-    start = F.struct(F.lit(0).alias("upto"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("out"))
-    return F.aggregate(parts, start, lambda seen, p: let(seen.upto + F.length(p["gap"]), lambda at: F.struct(
-        (at + F.length(p["match"])).alias("upto"),
-        F.when(p["match"] == "", seen.out).otherwise(F.concat(seen.out, F.array(F.struct(
-            at.alias("start"), (at + F.length(p["match"])).alias("end"), p["value"].alias("value"))))).alias("out"))),
-        lambda seen: seen.out)
+
+    def placed(found: Column) -> Column:
+        before = running(F.transform(found, lambda p: F.length(p["gap"]) + F.length(p["match"])), lambda a, b: a + b)
+        places = F.zip_with(found, before, lambda p, at: F.struct(
+            (at + F.length(p["gap"])).alias("start"), (at + F.length(p["gap"]) + F.length(p["match"])).alias("end"), p["value"].alias("value")))
+        return F.filter(places, lambda m: m.start < m.end)
+    return let(parts, placed)
 
 
 def _spans(text: Column, pattern: str, kind: int, least_value: int = 0) -> Column:
