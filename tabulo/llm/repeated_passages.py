@@ -16,7 +16,10 @@ from tabulo.session import ship_package
 REACH_WORDS = 4
 LEAST_WORDS = 20
 GEAR_BYTES = 16
+# More words than any chunk holds, so that growth always reaches the passage's end.
 CONTEXT_WORDS = 64
+# Every period of up to REACH_WORDS words fits into this many.
+EVEN_WORDS = 12
 
 _BASE = 0xA0761D6478BD642F
 _FOLDED = np.arange(256, dtype=np.uint8)
@@ -31,7 +34,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     * A gear hash rolls over the last 16 bytes at each word end. A chunk ends where that hash is the
       smallest among the 4 words before and after, so chunks have at least 5 words, about 9 on
-      average, and depend on nearby text only: an insertion changes the chunks around it and no others.
+      average, and depend on nearby text only: an insertion changes the chunks around it and no others. Where the same
+      few words repeat over and over, hashes tie, and a chunk ends every 12 words instead.
     * Chunks are compared by a digest of their words; white space and the case of A-Z don't count. The copy
       with the smallest ``doc_id`` stays, the first in its text.
     * The first and last chunk of a passage may reach into other text. So each run of repeated chunks grows word by
@@ -114,10 +118,20 @@ def chunk_ends(texts: TextSlice, words: Words) -> np.ndarray:
         near = owner[step:] == owner[:-step]
         smallest[step:] &= ~near | (gear[step:] < gear[:-step])
         smallest[:-step] &= ~near | (gear[:-step] <= gear[step:])
+    smallest |= _even_ends(gear, owner)
     smallest[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = True
     return smallest
 
 
+def _even_ends(gear: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Every 12th word of stretches in which words repeat within 4 words: no hash is the smallest there."""
+    tied = np.zeros(len(gear), dtype=bool)
+    for step in range(1, min(REACH_WORDS, len(gear) - 1) + 1):
+        tied[step:] |= (owner[step:] == owner[:-step]) & (gear[step:] == gear[:-step])
+    place = np.arange(1, len(gear) + 1)
+    return tied & ((place - np.maximum.accumulate(np.where(tied, 0, place))) % EVEN_WORDS == 0)
+
+
 def _chunk_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in text_slices(batch.column("text")):
