@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulo.llm.components import connected_components
+from tabulo.llm.set_links import blocks_needed, link_tasks, links_in_large_groups
 from tabulo.llm.stages import growing, stored
 from tabulo.llm.textarrays import mix, shingle_sets, text_slices
 from tabulo.session import ship_package
 
 SHINGLE_WORDS = 5
-SIMILARITY_PERCENT = 75
 BANDS = 48
 BAND_ROWS = 5
-BLOCK_DOCS = 256
-BLOCK_SHINGLES = 250_000
 
 _BINS = BANDS * BAND_ROWS
 # For each bin, the order in which it looks for a filled bin to copy from.
@@ -38,8 +36,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
       a pair at the threshold shares none with probability 2e-6.
     * Each bucket adds edges from its members to one member, so edges never outnumber bucket
       entries. All pairs that share a bucket end up in the same connected group.
-    * Groups are cut into blocks of bounded size. Each task compares two blocks on full sets
-      and returns one edge per linked member, never the pairs.
+    * Small groups are compared on full sets in one task each. In larger ones each set is first
+      compared with the member it shares most buckets with; then only sets that are still apart
+      and share one of their rarest shingles are compared, block by block (see ``set_links``).
+      Tasks return one edge per linked member, never the pairs.
 
     Equal sets are compared as one. NULL or blank texts have no shingles and link with nothing.
     Rows with a NULL ``doc_id`` take part; they get their group's smallest id, and are kept
@@ -124,19 +124,19 @@ def _star_edges(sets: DataFrame) -> DataFrame:
 
 
 def _confirmed_links(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Compare all sets of each group, block against block; edges ``(a, b)`` that span the linked sets."""
+    """Compare the sets of each group on their full shingles; edges ``(a, b)`` that span the linked sets."""
     sizes = stored(groups.join(sets, "set_key").groupBy("group").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")),
-        "group-sizes")
+        blocks_needed(F.count("*"), F.sum("n_shingles")).alias("blocks")), "group-sizes")
     members = stored(groups.join(sizes, "group").join(sets.select("set_key", "text_key"), "set_key"), "members")
     texts = docs.select("text", "text_key").join(growing(members), "text_key").select("set_key", "group", "blocks", "text")
     full = texts.mapInArrow(_full_sets, "set_key binary, group binary, blocks int, shingles binary")
     full = stored(full.groupBy("set_key", "group", "blocks").agg(F.first("shingles").alias("shingles")), "full-sets")
-    own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = full.withColumn("own", own).withColumn("other", other).select(
-        "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "set_key", "shingles")
-    return pairs.groupBy("group", "low", "high").applyInArrow(_link_blocks, "a binary, b binary")
+    whole = full.where("blocks = 1").select(F.xxhash64("group").alias("task"), F.lit(0).alias("low"), F.lit(0).alias("high"),
+                                            F.lit(0).alias("own"), "set_key", "shingles")
+    links, large = link_tasks(whole), members.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    return links.unionByName(links_in_large_groups(sets.join(growing(large.select("set_key", "group")), "set_key"), full.where("blocks > 1")))
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,54 +149,6 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["set_key", "group", "blocks", "shingles"])
 
 
-def _link_blocks(table: pa.Table) -> pa.Table:
-    """Link the sets of two blocks (or within one); returns each linked set with one of its cluster."""
-    own = table["own"].to_numpy()
-    sets = [np.frombuffer(s, dtype=np.uint64) for s in table["shingles"].to_pylist()]
-    left = np.flatnonzero(own == table["low"][0].as_py())
-    right = np.flatnonzero(own == table["high"][0].as_py())
-    sizes = np.array([len(s) for s in sets], dtype=np.int64)
-    shared = _intersections([sets[i] for i in left], [sets[i] for i in right])
-    union = sizes[left][:, None] + sizes[right][None, :] - shared
-    linked = 100 * shared >= SIMILARITY_PERCENT * union
-    label, before = np.arange(len(sets)), None
-    while before is None or (label != before).any():
-        before = label.copy()
-        if len(left) and len(right):
-            label[left] = np.minimum(label[left], np.where(linked, label[right][None, :], len(sets)).min(axis=1))
-            label[right] = np.minimum(label[right], np.where(linked, label[left][:, None], len(sets)).min(axis=0))
-    moved = np.flatnonzero(label != np.arange(len(sets)))
-    keys = table["set_key"].combine_chunks()
-    return pa.table({"a": keys.take(pa.array(moved)), "b": keys.take(pa.array(label[moved]))})
-
-
-def _intersections(left: list[np.ndarray], right: list[np.ndarray], columns: int = 8192) -> np.ndarray:
-    """Sizes of the intersections of all sets of ``left`` with all of ``right``, by products of membership matrices."""
-    total = np.zeros((len(left), len(right)), dtype=np.int64)
-    if not left or not right:
-        return total
-    a, b = np.concatenate(left), np.concatenate(right)
-    common = np.intersect1d(a, b)
-    if not len(common):
-        return total
-    cells = []
-    for side, values in ((left, a), (right, b)):
-        owner = np.repeat(np.arange(len(side)), [len(s) for s in side])
-        place = np.minimum(np.searchsorted(common, values), len(common) - 1)
-        hit = common[place] == values
-        by = np.argsort(place[hit], kind="stable")
-        cells.append((owner[hit][by], place[hit][by]))
-    for start in range(0, len(common), columns):
-        parts = []
-        for (owner, place), side in zip(cells, (left, right), strict=True):
-            lo, hi = np.searchsorted(place, [start, start + columns])
-            matrix = np.zeros((len(side), min(columns, len(common) - start)), dtype=np.float32)
-            matrix[owner[lo:hi], place[lo:hi] - start] = 1
-            parts.append(matrix)
-        total += (parts[0] @ parts[1].T).astype(np.int64)
-    return total
-
-
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate group of every document, and whether it is the one to keep."""
     return near_duplicates(spark.read.parquet(f"{base_dir}/documents.parquet"))
