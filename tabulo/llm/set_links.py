@@ -18,6 +18,7 @@ from tabulo.llm.textarrays import mix
 SIMILARITY_PERCENT = 75
 BLOCK_DOCS = 256
 BLOCK_SHINGLES = 250_000
+COPIES_BEFORE_SPLIT = 16  # splitting parts costs about as much as comparing each set with this many blocks
 
 
 def blocks_needed(sets: Column, shingles: Column) -> Column:
@@ -36,16 +37,18 @@ def links_in_large_groups(sets: DataFrame, full: DataFrame) -> DataFrame:
     ``sets`` has ``(set_key, group, n_shingles, bands)``, ``full`` the ``shingles`` of each set as bytes.
 
     1. Each set is compared with the member that it shares most buckets with. A family of near-copies,
-       however large, mostly becomes one cluster here, at one comparison a set.
+       however large, mostly becomes one cluster here, at one comparison a set: a linked set belongs to its
+       centre's centre, if that is linked, or else to its centre.
     2. Groups with several clusters are split. Two linked sets always share one of the rarest quarter of
        their shingles (prefix filter), so sets that share none with another cluster are done, and the rest
        falls apart into parts. Passages that all pages of a site carry are not rare and hold nothing together.
-       This is repeated as long as it halves the work.
+       This is repeated as long as it halves the work; where few blocks meet, it is left out.
     3. What is left is compared block by block, but never the largest cluster of a part with itself.
     """
     full = full.select("set_key", "shingles")
     stars = stored(link_tasks(_with_shingles(_star_roles(sets), full)), "star-links")
-    clusters = connected_components(stars).withColumnsRenamed({"node": "set_key"})
+    further = stars.select(F.col("a").alias("b"), F.col("b").alias("further"))
+    clusters = growing(stars).join(growing(further), "b", "left").select(F.col("a").alias("set_key"), F.coalesce("further", "b").alias("label"))
     parts = stored(sets.select("set_key", "group", "n_shingles").join(growing(clusters), "set_key", "left").select(
         "set_key", "n_shingles", F.xxhash64("group").alias("part"), F.xxhash64(F.coalesce("label", "set_key")).alias("cluster")), "parts")
     before = None
@@ -54,7 +57,7 @@ def links_in_large_groups(sets: DataFrame, full: DataFrame) -> DataFrame:
         size, copies = parts.agg(F.sum("n_shingles"), F.sum(F.col("n_shingles") * _partners())).first()
         if size is None:
             return stars
-        if copies <= 4 * size or (before and 2 * copies > before):
+        if copies <= COPIES_BEFORE_SPLIT * size or (before and 2 * copies > before):
             break
         before, parts = copies, stored(_split(parts, full), "parts")
     other = F.explode(F.sequence(F.when(F.col("own") < F.col("main"), F.col("main")).otherwise(0), F.col("blocks") - 1))
@@ -155,7 +158,8 @@ def _rarest_shingles(sets: pa.Table, common: pa.Table) -> pa.Table:
 
 
 def _link_blocks(table: pa.Table) -> pa.Table:
-    """Link the sets of two blocks (or within one); returns each linked set with one of its cluster."""
+    """Link the sets of two blocks (or within one); returns each linked set with one of its cluster, of block ``low``."""
+    table = table.take(pa.array(np.argsort(table["own"].to_numpy(), kind="stable")))
     own = table["own"].to_numpy()
     sets = [np.frombuffer(s, dtype=np.uint64) for s in table["shingles"].to_pylist()]
     left = np.flatnonzero(own == table["low"][0].as_py())
