@@ -18,6 +18,8 @@ from tabulo.session import ship_package
 COSINE = 0.95
 BLOCK_VECTORS = 4096
 MAX_CELLS = 4096
+SHELF_COMPONENTS = 2**22  # 65,536 vectors of 64 dimensions
+LEAST_SHELVES = 8
 RADII = (1.0, 0.5, 0.25, 0.125)
 
 _SLACK = 1e-4  # more than rounding can move a single-precision distance
@@ -34,12 +36,13 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
       are split into blocks of about 4,096 vectors. A vector visits the blocks of another
       cell only if its distance to that centre is within the cell's covering radius plus
       the link distance, so no link is lost whatever the centres.
-    * Each block is a tree of nested nets with radii halving from 1 to 1/8. Tasks walk down two
-      trees together, drop node pairs that the covering radii keep apart, take pairs that lie
-      within reach as a whole, and compare the rest in double precision.
+    * Each block is a tree of nested nets with radii halving from 1 to 1/8. Neighbouring blocks stand on
+      one shelf, and a task takes two shelves, so a vector is sent once per shelf, not once per block.
+      Tasks walk down the trees of both together, drop node pairs that the covering radii keep apart,
+      take pairs that lie within reach as a whole, and compare the rest in double precision.
 
-    Only counts and one edge per linked vector leave a task. The work is quadratic where
-    nothing can be pruned, as for unrelated vectors of many dimensions.
+    Only counts and one edge per linked vector leave a task. Where nothing can be pruned, as for unrelated
+    vectors of many dimensions, all their nodes are compared, by matrix products: that work is quadratic.
 
     Vectors that are NULL, empty, zero, or hold NULL, NaN or infinite components link with nothing,
     nor do vectors of different lengths with each other. Rows with a NULL ``vec_id`` take part and are
@@ -66,7 +69,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
 
 def _compare(distinct: DataFrame, reach: float, cosine: float) -> DataFrame:
-    """Per block pair and vector: the number of vectors linked, and one of its cluster."""
+    """Per pair of shelves and vector: the number of vectors linked, and one of its cluster."""
     parts = []
     for size in [r[0] for r in distinct.select(F.size("embedding")).distinct().collect()]:
         same = distinct.where(F.size("embedding") == size)
@@ -76,12 +79,13 @@ def _compare(distinct: DataFrame, reach: float, cosine: float) -> DataFrame:
         radii = np.array([stats[c]["radius"] if c in stats else -np.inf for c in range(len(centres))])
         blocks = np.array([-(-stats[c]["n"] // BLOCK_VECTORS) if c in stats else 0 for c in range(len(centres))])
         first = np.concatenate([[0], np.cumsum(blocks)])
+        shelves = _shelves(np.array([stats[c]["n"] if c in stats else 0 for c in range(len(centres))]), blocks, size)
         count = F.element_at(F.lit(blocks.tolist()), F.col("cell") + 1)
         block = F.element_at(F.lit(first.tolist()), F.col("cell") + 1) + F.pmod(F.xxhash64("vec_key"), count)
         trees = placed.withColumn("block", block.cast("int")).groupBy("block").applyInArrow(
-            _tree(centres, radii, first, reach), "vec_key string, weight bigint, unit array<double>, block int, path array<int>, visits array<int>")
+            _tree(centres, radii, first, shelves, reach), "vec_key string, weight bigint, unit array<double>, shelf int, path array<int>, visits array<int>")
         pairs = stored(trees, "trees").withColumn("other", F.explode("visits")).select(
-            F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "vec_key", "weight", "unit", "path")
+            F.least("shelf", "other").alias("low"), F.greatest("shelf", "other").alias("high"), "shelf", "vec_key", "weight", "unit", "path")
         parts.append(pairs.groupBy("low", "high").applyInArrow(_dual_walk(reach, cosine), "vec_key string, links bigint, near_key string"))
     if not parts:
         return distinct.select("vec_key", F.col("weight").alias("links"), F.col("vec_key").alias("near_key"))
@@ -91,6 +95,14 @@ def _compare(distinct: DataFrame, reach: float, cosine: float) -> DataFrame:
     return whole
 
 
+def _shelves(rows: np.ndarray, blocks: np.ndarray, dimensions: int) -> np.ndarray:
+    """The shelf of each block, given the rows and blocks of each cell. Shelves hold a bounded number of components, and are
+    several also for small tables, so that their pairs keep many tasks busy."""
+    each = np.repeat(rows / np.maximum(blocks, 1), blocks)
+    most = max(BLOCK_VECTORS, min(SHELF_COMPONENTS // dimensions, -(-int(rows.sum()) // LEAST_SHELVES)))
+    return np.unique((np.cumsum(each) - each) // most, return_inverse=True)[1]
+
+
 def _centres(vectors: DataFrame) -> np.ndarray:
     """About one vector in ``BLOCK_VECTORS``, or ``MAX_CELLS`` of them, picked by hash without an order: no more reach the Spark driver."""
     count = vectors.count()
@@ -133,16 +145,19 @@ def _nearest(centres: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     return place
 
 
-def _tree(centres: np.ndarray, radii: np.ndarray, first: np.ndarray, reach: float) -> Callable[[pa.Table], pa.Table]:
-    """Give each vector of a block its node at every level, and the blocks it has to visit."""
+def _tree(centres: np.ndarray, radii: np.ndarray, first: np.ndarray, shelves: np.ndarray, reach: float) -> Callable[[pa.Table], pa.Table]:
+    """Give each vector of a block its path (the block, then its node at every level), and the shelves it has to visit."""
+    starts = np.flatnonzero(np.diff(shelves, prepend=-1))
+
     def build(table: pa.Table) -> pa.Table:
-        unit = _matrix(table["unit"], table.num_rows)
+        unit, block = _matrix(table["unit"], table.num_rows), table["block"][0].as_py()
         near = _distances(unit, centres) <= radii + reach + _SLACK
-        near[:, np.searchsorted(first, table["block"][0].as_py(), side="right") - 1] = True
-        visits = near[:, np.repeat(np.arange(len(centres)), np.diff(first))]
+        near[:, np.searchsorted(first, block, side="right") - 1] = True
+        visits = np.logical_or.reduceat(near[:, np.repeat(np.arange(len(centres)), np.diff(first))], starts, axis=1)
         ends = np.concatenate([[0], np.cumsum(visits.sum(axis=1))]).astype(np.int32)
-        return pa.table({"vec_key": table["vec_key"], "weight": table["weight"], "unit": table["unit"], "block": table["block"],
-                         "path": _lists(_nested_nets(unit)),
+        return pa.table({"vec_key": table["vec_key"], "weight": table["weight"], "unit": table["unit"],
+                         "shelf": pa.array(np.full(len(unit), shelves[block], dtype=np.int32)),
+                         "path": _lists(np.insert(_nested_nets(unit), 0, block, axis=1)),
                          "visits": pa.ListArray.from_arrays(ends, np.nonzero(visits)[1].astype(np.int32))})
     return build
 
@@ -195,9 +210,9 @@ class _Level:
 
 
 def _levels(unit: np.ndarray, path: np.ndarray) -> list[_Level]:
-    """The levels of a tree over rows sorted by ``path``; the last level is the rows themselves."""
+    """The levels of the trees over rows sorted by ``path``; the last level is the rows themselves."""
     size = len(unit)
-    changed = np.logical_or.accumulate(path[1:] != path[:-1], axis=1)
+    changed = np.logical_or.accumulate(path[1:] != path[:-1], axis=1)[:, 1:]
     starts = [np.flatnonzero(np.concatenate([[True], new])) for new in changed.T] + [np.arange(size)]
     levels = []
     for depth, start in enumerate(starts):
@@ -211,7 +226,7 @@ def _levels(unit: np.ndarray, path: np.ndarray) -> list[_Level]:
 
 
 class _Side:
-    """One block in a walk: sorted vectors, their tree, and what has been found for them."""
+    """One shelf in a walk: sorted vectors, their trees, and what has been found for them."""
 
     def __init__(self, rows: np.ndarray, unit: np.ndarray, path: np.ndarray, weight: np.ndarray) -> None:
         order = np.lexsort(path[rows].T[::-1])
@@ -259,14 +274,14 @@ def _join(label: np.ndarray, u: np.ndarray, v: np.ndarray) -> None:
 
 
 def _dual_walk(reach: float, cosine: float) -> Callable[[pa.Table], pa.Table]:
-    """Count the links between two blocks (or within one) and join linked vectors into clusters."""
+    """Count the links between two shelves (or within one) and join linked vectors into clusters."""
     def walk(table: pa.Table) -> pa.Table:
-        size, block = table.num_rows, table["block"].to_numpy()
+        size, shelf = table.num_rows, table["shelf"].to_numpy()
         unit, path = _matrix(table["unit"], size), _matrix(table["path"], size)
         low, high = table["low"][0].as_py(), table["high"][0].as_py()
         label, links = np.arange(size), np.zeros(size, dtype=np.int64)
-        if low == high or len(np.unique(block)) == 2:
-            a, b = (_Side(np.flatnonzero(block == side), unit, path, table["weight"].to_numpy()) for side in (low, high))
+        if low == high or len(np.unique(shelf)) == 2:
+            a, b = (_Side(np.flatnonzero(shelf == side), unit, path, table["weight"].to_numpy()) for side in (low, high))
             _walk_down(a, b, low != high, reach, cosine, label)
             for side in (a, b):
                 links[side.rows] += np.cumsum(side.change)[:-1]
@@ -277,20 +292,18 @@ def _dual_walk(reach: float, cosine: float) -> Callable[[pa.Table], pa.Table]:
 
 
 def _walk_down(a: _Side, b: _Side, both: bool, reach: float, cosine: float, label: np.ndarray, step: int = 50_000) -> None:
-    top_a, top_b = a.levels[0], b.levels[0]
-    away = _distances(a.unit[top_a.start].astype(np.float32), b.unit[top_b.start].astype(np.float32))
-    x, y = np.nonzero(away <= (top_a.radius[:, None] + top_b.radius[None, :] + (reach + 0.001)).astype(np.float32))
-    for depth, (of_a, of_b) in enumerate(zip(a.levels, b.levels, strict=True)):
-        below = [(x[:0], y[:0])]
+    """Link what lies within reach, depth first, so that few pairs wait at a time."""
+    def visit(depth: int, x: np.ndarray, y: np.ndarray) -> None:
+        of_a, of_b = a.levels[depth], b.levels[depth]
         for i, j in ((x[at:at + step], y[at:at + step]) for at in range(0, len(x), step)):
             close = np.einsum("ij,ij->i", a.unit[of_a.start[i]], b.unit[of_b.start[j]])
             if depth == len(a.levels) - 1:
-                whole = close >= cosine
+                whole, part = close >= cosine, np.zeros(len(i), dtype=bool)
             else:
                 away, spread = np.sqrt(np.maximum(0, 2 - 2 * close)), of_a.radius[i] + of_b.radius[j]
                 whole = away + spread <= reach - _SLACK
                 part = ~whole & (away - spread <= reach + _SLACK)
-                below.append(_child_pairs(of_a, i[part], of_b, j[part]))
+            p, q = i[part], j[part]
             i, j = i[whole], j[whole]
             a.add(of_a, i, b, of_b, j)
             if both:
@@ -298,7 +311,40 @@ def _walk_down(a: _Side, b: _Side, both: bool, reach: float, cosine: float, labe
             _join(label, a.rows[of_a.start[i]], b.rows[of_b.start[j]])
             _join(label, *a.glued(of_a, i))
             _join(label, *b.glued(of_b, j))
-        x, y = (np.concatenate(part) for part in zip(*below, strict=True))
+            if len(p):
+                below = np.cumsum((of_a.children[p + 1] - of_a.children[p]) * (of_b.children[q + 1] - of_b.children[q]))
+                cuts = np.unique(np.searchsorted(below, np.arange(20 * step, below[-1], 20 * step)))
+                for some, others in zip(np.split(p, cuts), np.split(q, cuts), strict=True):
+                    visit(depth + 1, *_child_pairs(of_a, some, of_b, others))
+
+    # Where coarse nodes hold few vectors each, they are hardly fewer than finer ones and keep less apart.
+    pairs = [len(of_a.start) * len(of_b.start) for of_a, of_b in zip(a.levels, b.levels, strict=True)]
+    top = max(depth for depth, count in enumerate(pairs) if count <= 4 * pairs[0])
+    for x, y in _near_nodes(a, b, top, reach, step):
+        visit(top, x, y)
+
+
+def _near_nodes(a: _Side, b: _Side, depth: int, reach: float, enough: int, tile: int = 2048) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of nodes of one level that may hold links, in portions. Nodes are taken by radius, so that one bound fits a tile of them."""
+    (x, far_x, unit_x), (y, far_y, unit_y) = (
+        (order, level.radius[order], side.unit[level.start[order]].astype(np.float32))
+        for side in (a, b) for level in (side.levels[depth],) for order in (np.argsort(level.radius),))
+    found, count = [], 0
+    for i in range(0, len(x), tile):
+        for j in range(0, len(y), tile):
+            bound = far_x[i:i + tile][-1] + far_y[j:j + tile][-1] + reach + 0.001
+            close = unit_x[i:i + tile] @ unit_y[j:j + tile].T
+            row, column = np.divmod(np.flatnonzero(close >= (1 - bound * bound / 2 if bound < 2 else -np.inf)), close.shape[1])
+            near = np.sqrt(np.maximum(0, 2 - 2 * close[row, column])) <= far_x[i + row] + far_y[j + column] + (reach + 0.001)
+            row, column = row[near], column[near]
+            if len(row):
+                found.append((x[i + row], y[j + column]))
+                count += len(row)
+            if count >= enough:
+                yield tuple(np.concatenate(part) for part in zip(*found, strict=True))
+                found, count = [], 0
+    if found:
+        yield tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
 
 def embedding_links(spark: SparkSession, base_dir: str) -> DataFrame:

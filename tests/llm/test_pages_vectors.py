@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from tabulo.llm import vector_links
 from tabulo.llm.components import connected_components
 from tabulo.llm.html_text import extract_text, fit_block_model, fitted_on, main_text, training_pages
 from tabulo.llm.preferences import format_preferences, gathered
@@ -41,6 +42,18 @@ def test_links_match_all_pairs(spark):
     assert all(r["kept"] for r in found if not r["n_links"]) and {r["component_id"] for r in found if r["vec_id"] in (0, 900, 901)} == {0}
 
 
+def test_vectors_travel_once_per_shelf(spark, monkeypatch):
+    """Unrelated vectors can't be kept apart, yet the number of times each is sent does not grow with the number of blocks."""
+    rnd, kept = random.Random(7), {}
+    rows = [(i, [rnd.gauss(0, 1) for _ in range(24)]) for i in range(600)]
+    rows += [(1000 + i, [x + rnd.gauss(0, 0.05) for x in v]) for i, v in rows[:200]]
+    monkeypatch.setattr(vector_links, "BLOCK_VECTORS", 20)
+    monkeypatch.setattr(vector_links, "stored", lambda df, name, store=vector_links.stored: kept.setdefault(name, store(df, name)))
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert found == {i: (int(i % 1000 < 200), i % 1000) for i, _ in rows}
+    assert kept["trees"].selectExpr("max(size(visits))").first()[0] <= vector_links.LEAST_SHELVES + 1
+
+
 def test_main_text(spark):
     # Made-up pages.
     rnd = random.Random(2)
