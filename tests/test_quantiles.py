@@ -19,6 +19,21 @@ def test_order_statistics_match_sorting(spark, monkeypatch):
     assert got == {r: ordered[r - 1] for r in ranks}
 
 
+def test_long_columns_are_ranked_together(spark, monkeypatch):
+    """However long the columns are, they share the passes, and none is searched rank by rank."""
+    monkeypatch.setattr(quantiles, "_SMALL", 0)
+    monkeypatch.setattr(quantiles, "_ACCURACY", 100)
+    monkeypatch.setattr(quantiles, "order_statistics", lambda *_: pytest.fail("a column was searched on its own"))
+    rnd = random.Random(9)
+    rows = [(rnd.gauss(0, 1), float(rnd.randint(0, 3)), None if k % 3 else float(k), None) for k in range(4_000)]
+    found = quantiles.describe_columns(spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(5), ["a", "b", "c", "d"])
+    for column, (_, n, _, _, _, _, *quartiles, _) in zip(zip(*rows), found, strict=True):
+        ordered = sorted(x for x in column if x is not None)
+        assert n == len(ordered)
+        ranks = [quantiles._quartile_ranks(n, q) for q in (1, 2, 3)] if n else []
+        assert quartiles == ([(ordered[i - 1] + ordered[j - 1]) / 2 for i, j in ranks] or [None] * 3)
+
+
 def test_linear_quantiles_interpolate(spark):
     df = spark.createDataFrame([(float(x),) for x in (1, 2, 3, 4)], "v double")
     assert quantiles.linear_quantiles(df, "v", [0.0, 0.25, 0.5, 1.0]) == [1.0, 1.75, 2.5, 4.0]
